@@ -4,6 +4,7 @@ from sortroute.functions.columns import (
     ISO_INSTANT_PATTERN,
     hour_floor,
     iso_text,
+    parse_instant,
     routing_code,
     to_local_iso,
     to_utc,
@@ -14,6 +15,7 @@ __all__ = [
     "ISO_INSTANT_PATTERN",
     "hour_floor",
     "iso_text",
+    "parse_instant",
     "routing_code",
     "to_local_iso",
     "to_utc",

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortroute.functions.columns import parse_instant, routing_code
 from sortroute.jobs.inputs import Inputs
+from sortroute.operators import state as st
+from sortroute.operators.runs import locate
 from sortroute.plans import history
 from sortroute.sources import ledger as lg
 
@@ -30,3 +33,194 @@ def publish_current_routes(spark: SparkSession, root: str) -> DataFrame:
     """The served routing cache: one port per parcel from the last-written derivation."""
     i = Inputs(spark, root)
     return history.current_routes(i.pieces, i.index).drop("pos")
+
+
+def _last_map_entries(i: Inputs) -> DataFrame:
+    m = i.last_run.select(F.col("map_ref").alias("job_ref"))
+    return i.maps.join(m, "job_ref")
+
+
+def derive_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Last known code of each parcel joined to the version in force at the last run.
+
+    Unmapped parcels vanish; a code with k entries gives k rows.
+    """
+    i = Inputs(spark, root)
+    known = st.last_known_state(i.w1, i.last_run)
+    entries = _last_map_entries(i).select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
+    run = i.last_run.select(F.col("job_ref").alias("_j"))
+    return (
+        known.join(entries, "numeration")
+        .crossJoin(run)
+        .select(F.col("_j").alias("job_ref"), "map_ref", "pos", "serial_number", "port")
+    )
+
+
+def _active_routes(i: Inputs) -> DataFrame:
+    snap = st.snapshot_at(i.w1, i.scans, i.index, i.last_run)
+    win = i.winners.join(i.last_run.select("map_ref"), "map_ref")
+    return snap.join(win, "numeration").select("serial_number", "port", "pos")
+
+
+def active_routes(spark: SparkSession, root: str) -> DataFrame:
+    """One port per still-active parcel at the last run (eviction reaches routes)."""
+    return _active_routes(Inputs(spark, root))
+
+
+def port_load(spark: SparkSession, root: str) -> DataFrame:
+    """Number of still-active parcels routed to each sorter port at the last run."""
+    return _active_routes(Inputs(spark, root)).groupBy("port").agg(F.count(F.lit(1)).alias("parcels"))
+
+
+def routing_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The routing code of every point name in the valid rows, with its row count."""
+    v = Inputs(spark, root).valid
+    return (
+        v.where(F.col("logistics_point_name").isNotNull())
+        .groupBy("logistics_point_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("logistics_point_name", routing_code("logistics_point_name").alias("code"), "rows")
+    )
+
+
+def route_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each parcel's served port as maximal stretches of runs."""
+    i = Inputs(spark, root)
+    spans = history.served_intervals(i.pieces, i.index)
+    start = i.index.select(F.col("ord").alias("from_ord"), F.col("job_ref").alias("from_job_ref"), F.col("run_at").alias("from_run_at"))
+    end = i.index.select(F.col("ord").alias("to_ord"), F.col("job_ref").alias("to_job_ref"))
+    return spans.join(start, "from_ord").join(end, "to_ord").select(
+        "serial_number", "port", "from_job_ref", "from_run_at", "to_job_ref"
+    )
+
+
+ROUTES_AS_OF = "2026-03-20T12:00:00Z"
+
+
+def routes_as_of(spark: SparkSession, root: str, at: str = ROUTES_AS_OF) -> DataFrame:
+    """Time travel: the routes the cache served at instant ``at``."""
+    i = Inputs(spark, root)
+    point = spark.range(1).select(F.lit(parse_instant(at)).alias("_t"))
+    bound = locate(point, "_t", i.index, "_bound").select("_bound")
+    pieces = i.pieces.crossJoin(bound)
+    return history.current_routes(pieces, i.index, up_to_ord=F.col("_bound")).drop("pos")
+
+
+def persistent_old_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Served routes not written by the last run, flagged if the parcel is still active."""
+    i = Inputs(spark, root)
+    cur = history.current_routes(i.pieces, i.index)
+    last = i.last_run.select(F.col("job_ref").alias("_j"))
+    active = _active_routes(i).select("serial_number", F.lit(True).alias("_a"))
+    return (
+        cur.crossJoin(last)
+        .where(F.col("job_ref") < F.col("_j"))
+        .join(active, "serial_number", "left")
+        .select("serial_number", "port", "job_ref", F.coalesce("_a", F.lit(False)).alias("in_active"))
+    )
+
+
+def reroute_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels whose port changes when the newest valid version replaces the previous one."""
+    i = Inputs(spark, root)
+    versions = lg.valid_map_versions(i.maps)
+    pair = versions.orderBy(F.col("map_ref").desc()).limit(1).select(
+        F.col("map_ref").alias("new_ref"), F.col("prev_map_ref").alias("old_ref")
+    )
+    known = st.last_known_state(i.w1, i.last_run).crossJoin(pair)
+    new = i.winners.select(F.col("map_ref").alias("new_ref"), "numeration", F.col("port").alias("new_port"))
+    old = i.winners.select(F.col("map_ref").alias("old_ref"), "numeration", F.col("port").alias("old_port"))
+    both = known.join(new, ["new_ref", "numeration"], "left").join(old, ["old_ref", "numeration"], "left")
+    return both.where(~F.col("old_port").eqNullSafe(F.col("new_port"))).select(
+        "serial_number", "numeration", "old_port", "new_port"
+    )
+
+
+def _code_ports(maps: DataFrame) -> DataFrame:
+    """Per (version, code): ports in pos order, entry count, port of the greatest pos."""
+    g = maps.groupBy(F.col("job_ref").alias("map_ref"), F.col("numeration").alias("code")).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "port"))).alias("_e"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+    return g.select(
+        "map_ref",
+        "code",
+        "entries",
+        F.transform("_e", lambda e: e["port"]).alias("ports"),
+        F.element_at("_e", -1)["port"].alias("winner_port"),
+    )
+
+
+def map_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of consecutive valid versions, codes whose ports (in pos order) changed."""
+    i = Inputs(spark, root)
+    pairs = lg.valid_map_versions(i.maps).where(F.col("prev_map_ref").isNotNull()).select(
+        F.col("prev_map_ref").alias("from_map"), F.col("map_ref").alias("to_map")
+    )
+    cp = _code_ports(i.maps)
+    new = pairs.join(cp.withColumnRenamed("map_ref", "to_map"), "to_map").select(
+        "from_map", "to_map", "code", F.col("ports").alias("new_ports")
+    )
+    old = pairs.join(cp.withColumnRenamed("map_ref", "from_map"), "from_map").select(
+        "from_map", "to_map", "code", F.col("ports").alias("old_ports")
+    )
+    empty = F.array().cast("array<int>")
+    both = old.join(new, ["from_map", "to_map", "code"], "full").select(
+        "from_map",
+        "to_map",
+        "code",
+        F.coalesce("old_ports", empty).alias("old_ports"),
+        F.coalesce("new_ports", empty).alias("new_ports"),
+    )
+    return both.where(F.col("old_ports") != F.col("new_ports"))
+
+
+def code_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Codes with several entries in a valid version, and the port the cache serves."""
+    cp = _code_ports(Inputs(spark, root).maps)
+    return cp.where(F.col("entries") >= 2).select("map_ref", "code", "ports", "winner_port")
+
+
+def unmapped_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of known parcels that the version in force at the last run does not map."""
+    i = Inputs(spark, root)
+    known = st.last_known_state(i.w1, i.last_run)
+    mapped = _last_map_entries(i).select("numeration").distinct()
+    return (
+        known.join(mapped, "numeration", "left_anti")
+        .groupBy("numeration")
+        .agg(F.count(F.lit(1)).alias("parcels"))
+    )
+
+
+def reroute_on_map_load(spark: SparkSession, root: str) -> DataFrame:
+    """Re-route every known parcel when a version is loaded, before the next ingest run.
+
+    For version V created at c, the state is the last known state of the
+    greatest run at or before c. Each parcel range is matched to the loads
+    whose run falls in it by filtering a small array of the loads' run
+    numbers, so the result is produced without pairing every range with
+    every version.
+    """
+    i = Inputs(spark, root)
+    created = i.ledger.select(F.col("id").alias("map_ref"), "created_at")
+    loads = locate(
+        lg.valid_map_versions(i.maps).join(created, "map_ref"), "created_at", i.index, "load_ord"
+    ).where(F.col("load_ord").isNotNull())
+    ords = loads.agg(F.array_sort(F.collect_set("load_ord")).alias("_ords"))
+    ranges = history.known_ranges(i.w1, i.index).crossJoin(ords)
+    hit = ranges.select(
+        "serial_number",
+        "numeration",
+        F.explode(
+            F.filter("_ords", lambda o: (o >= F.col("vis_ord")) & (o <= F.col("end_ord")))
+        ).alias("load_ord"),
+    )
+    runs = i.index.select(F.col("ord").alias("load_ord"), "job_ref")
+    entries = i.maps.select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
+    return (
+        hit.join(loads.select("load_ord", "map_ref"), "load_ord")
+        .join(entries, ["map_ref", "numeration"])
+        .join(runs, "load_ord")
+        .select("map_ref", "job_ref", "pos", "serial_number", "port")
+    )

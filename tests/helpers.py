@@ -31,11 +31,17 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "item") and not hasattr(v, "tolist") or type(v).__module__ == "numpy" and getattr(v, "ndim", 1) == 0:
+        v = v.item()
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return int(v)
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
