@@ -1,0 +1,52 @@
+"""As-of lookups within a key: for each probe, the last fact at or before it.
+
+Probes and facts are unioned and ordered per key; the last non-null fact
+seen so far is carried forward to each probe. The per-key window is only as
+large as the probes plus facts of that key, so callers reduce probes to
+distinct keys first when a key can be very hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def asof(
+    probes: DataFrame,
+    facts: DataFrame,
+    key: str,
+    probe_pos: str,
+    fact_pos: str,
+    fact_cols: list[str],
+    strict: bool = False,
+) -> DataFrame:
+    """Add to each probe the columns of the last fact with position <= probe's.
+
+    With ``strict`` the fact must lie strictly before the probe. Fact columns
+    come back under their own names (null when no fact qualifies).
+    """
+    probe_first = 0 if strict else 1
+    fact_rank = 1 - probe_first
+    p = probes.select(
+        F.col(key).alias("_k"),
+        F.col(probe_pos).alias("_pos"),
+        F.lit(probe_first).alias("_rank"),
+        F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"),
+    )
+    fact_struct = F.struct(*[F.col(c) for c in fact_cols])
+    f = facts.select(
+        F.col(key).alias("_k"),
+        F.col(fact_pos).alias("_pos"),
+        F.lit(fact_rank).alias("_rank"),
+        F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"),
+        fact_struct.alias("_fact"),
+    )
+    p = p.withColumn("_fact", F.lit(None).cast(f.schema["_fact"].dataType))
+    w = Window.partitionBy("_k").orderBy("_pos", "_rank").rowsBetween(Window.unboundedPreceding, 0)
+    both = p.unionByName(f).withColumn("_seen", F.last("_fact", ignorenulls=True).over(w))
+    out = both.where(F.col("_probe").isNotNull())
+    return out.select(
+        *[F.col("_probe")[c].alias(c) for c in probes.columns],
+        *[F.col("_seen")[c].alias(c) for c in fact_cols],
+    )
