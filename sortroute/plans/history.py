@@ -111,10 +111,15 @@ def scan_exclusions(scans: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_history(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
+def snapshot_history(
+    w1: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
+) -> DataFrame:
     """Every snapshot S(J) of every run J, equal to taking them one by one.
 
-    Columns: job_ref, serial_number, numeration, updated_at.
+    With ``since`` (one row, column ``_since``: a run number) only the
+    snapshots of runs from that number on are produced; ranges are clipped
+    before they are expanded. Columns: job_ref, serial_number, numeration,
+    updated_at.
     """
     rows = run_rows(w1, index)
     cap = locate(
@@ -130,12 +135,18 @@ def snapshot_history(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataF
         "ord",
         F.least("end_ord", F.coalesce("cap_ord", F.lit(0))).alias("carry_to"),
     )
-    fresh = ranged.select("serial_number", "numeration", "updated_at", "ord")
-    carried = ranged.where(F.col("carry_to") > F.col("ord")).select(
+    first = F.col("ord") + 1
+    fresh = ranged
+    if since is not None:
+        ranged = ranged.crossJoin(since)
+        fresh = ranged.where(F.col("ord") >= F.col("_since"))
+        first = F.greatest(first, F.col("_since"))
+    fresh = fresh.select("serial_number", "numeration", "updated_at", "ord")
+    carried = ranged.where(F.col("carry_to") >= first).select(
         "serial_number",
         "numeration",
         "updated_at",
-        F.explode(F.sequence(F.col("ord") + 1, F.col("carry_to"))).alias("ord"),
+        F.explode(F.sequence(first, F.col("carry_to"))).alias("ord"),
     )
     kept = carried.join(scan_exclusions(scans, index), ["serial_number", "ord"], "left_anti")
     runs = index.select("ord", "job_ref")
@@ -205,15 +216,23 @@ def route_pieces(w1: DataFrame, index: DataFrame, winners: DataFrame) -> DataFra
     return _raw_pieces(w1, index).join(winners, ["map_ref", "numeration"], "left")
 
 
-def route_history(w1: DataFrame, index: DataFrame, maps: DataFrame) -> DataFrame:
+def route_history(
+    w1: DataFrame, index: DataFrame, maps: DataFrame, since: DataFrame | None = None
+) -> DataFrame:
     """Every route derivation: at each run, last known state joined to its map.
 
     Duplicate codes fan out to one row per entry. Pieces are matched to the
-    (small, broadcast) map entries before they are expanded to runs, so the
-    large result is produced after the last shuffle and written as it comes.
-    Columns: job_ref, map_ref, pos, serial_number, port.
+    (small) map entries before they are expanded to runs, so the large
+    result is produced after the last shuffle and written as it comes. With
+    ``since`` (one row, column ``_since``) only runs from that number on are
+    produced. Columns: job_ref, map_ref, pos, serial_number, port.
     """
     pieces = _raw_pieces(w1, index)
+    lo = F.col("from_ord")
+    if since is not None:
+        pieces = pieces.crossJoin(since)
+        lo = F.greatest(lo, F.col("_since"))
+        pieces = pieces.where(F.col("to_ord") >= lo)
     entries = maps.select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
     matched = pieces.join(entries, ["map_ref", "numeration"])
     runs = index.select("ord", "job_ref")
@@ -223,7 +242,7 @@ def route_history(w1: DataFrame, index: DataFrame, maps: DataFrame) -> DataFrame
             "pos",
             "serial_number",
             "port",
-            F.explode(F.sequence("from_ord", "to_ord")).alias("ord"),
+            F.explode(F.sequence(lo, F.col("to_ord"))).alias("ord"),
         )
         .join(runs, "ord")
         .select("job_ref", "map_ref", "pos", "serial_number", "port")
