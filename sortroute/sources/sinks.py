@@ -16,13 +16,18 @@ import os
 from pyspark.sql import DataFrame
 
 
-def _exists(df: DataFrame, path: str) -> bool:
-    jvm = df.sparkSession.sparkContext._jvm
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local or shared)."""
+    jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
 
 
+def _exists(df: DataFrame, path: str) -> bool:
+    return path_exists(df.sparkSession, path)
+
+
 def write_version(df: DataFrame, path: str, keys: list[str]) -> None:
     """Store ``df`` under its version keys, replacing only the versions it holds."""
     (
