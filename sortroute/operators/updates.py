@@ -70,6 +70,11 @@ def valid_updates(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.select(*UPDATE_COLUMNS, routing_code("logistics_point_name").alias("code"))
 
 
+def with_code(rows: DataFrame) -> DataFrame:
+    """Landed rows taken as they are (no batch check), each with its routing code."""
+    return rows.select(*UPDATE_COLUMNS, routing_code("logistics_point_name").alias("code"))
+
+
 def latest_in_batch(valid: DataFrame) -> DataFrame:
     """Newest update of each parcel within each batch.
 
