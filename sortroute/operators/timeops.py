@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from sortroute.functions.columns import hour_floor
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
-ONE_MICRO = F.expr("INTERVAL 0.000001 SECOND")
+
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
+
+
+def _micro():
+    return F.expr("INTERVAL 0.000001 SECOND")
 
 
 def filter_window(df: DataFrame, ts: str, date_from, date_to) -> DataFrame:
@@ -22,7 +28,7 @@ def filter_window(df: DataFrame, ts: str, date_from, date_to) -> DataFrame:
 
 def _hours_touched(lo, hi):
     """UTC hour starts from the hour of lo to the hour of hi (lo <= hi)."""
-    return F.explode(F.sequence(hour_floor(lo), hour_floor(hi), ONE_HOUR))
+    return F.explode(F.sequence(hour_floor(lo), hour_floor(hi), _hour()))
 
 
 def assign_windows(rows: DataFrame, windows: DataFrame, ts: str = "updated_at") -> DataFrame:
@@ -57,10 +63,10 @@ def split_hours(ranges: DataFrame, start: str, end: str) -> DataFrame:
     """
     valid = ranges.where(F.col(start) < F.col(end))
     hours = valid.withColumn(
-        "_h", F.explode(F.sequence(hour_floor(start), hour_floor(F.col(end) - ONE_MICRO), ONE_HOUR))
+        "_h", F.explode(F.sequence(hour_floor(start), hour_floor(F.col(end) - _micro()), _hour()))
     )
     ps = F.greatest(F.col("_h"), F.col(start))
-    pe = F.least(F.col("_h") + ONE_HOUR, F.col(end))
+    pe = F.least(F.col("_h") + _hour(), F.col(end))
     pieces = hours.withColumn("piece_start", ps).withColumn("piece_end", pe)
     kind = (
         F.when(F.col("piece_start") != hour_floor("piece_start"), F.lit("leading"))
@@ -93,12 +99,12 @@ def window_coverage(
     """
     n_hours = int((last_hour - first_hour) / timedelta(hours=1)) + 1
     start = F.lit(first_hour).cast("timestamp")
-    hours = spark.range(n_hours).select((start + F.col("id") * ONE_HOUR).alias("hour_start"))
+    hours = spark.range(n_hours).select((start + F.col("id") * _hour()).alias("hour_start"))
     w = windows.where(
         F.col("date_from").isNotNull() & F.col("date_to").isNotNull() & (F.col("date_from") < F.col("date_to"))
     ).select("window_id", "date_from", "date_to", _hours_touched("date_from", "date_to").alias("hour_start"))
     lo = F.greatest("date_from", "hour_start")
-    hi = F.least("date_to", F.col("hour_start") + ONE_HOUR)
+    hi = F.least("date_to", F.col("hour_start") + _hour())
     parts = w.select("hour_start", lo.alias("lo"), hi.alias("hi")).where(F.col("hi") > F.col("lo"))
     order = Window.partitionBy("hour_start").orderBy("lo", "hi")
     reach = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
