@@ -123,3 +123,35 @@ def window_coverage(
         F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
         F.coalesce("covered_seconds", F.lit(0.0)).cast("double").alias("covered_seconds"),
     )
+
+
+def plan_windows(spark: SparkSession, ledger: DataFrame, as_of: datetime, mode: str, days: int | None = None) -> DataFrame:
+    """The windows to fetch, by mode; columns date_from, date_to, type.
+
+    * ``backfill``: the last ``days`` days (> 0) up to ``as_of``;
+    * ``catch_up``: from the end of the last registered ingest window to ``as_of``;
+    * ``hourly``: the previous whole UTC hour;
+    * ``bootstrap``: the first piece of the last two hours, only when no
+      ingest batch was registered by ``as_of``.
+    """
+    from sortroute.sources.ledger import INGEST, resume_point
+
+    end = F.lit(as_of).cast("timestamp")
+    one = spark.range(1)
+    if mode == "backfill":
+        if not days or days <= 0:
+            raise ValueError("backfill needs days > 0")
+        bounds = one.select((end - F.make_dt_interval(F.lit(days))).alias("_s"), end.alias("_e"))
+    elif mode == "catch_up":
+        bounds = resume_point(ledger).select(F.col("date_to").alias("_s"), end.alias("_e"))
+    elif mode == "hourly":
+        top = hour_floor(end)
+        bounds = one.select((top - _hour()).alias("_s"), top.alias("_e"))
+    elif mode == "bootstrap":
+        known = ledger.where((F.col("created_at") <= end) & (F.col("type") == INGEST))
+        none_yet = known.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0)
+        bounds = none_yet.select((end - F.expr("INTERVAL 2 HOURS")).alias("_s"), end.alias("_e"))
+        return plan_range(bounds).orderBy("date_from").limit(1)
+    else:
+        raise ValueError(f"unknown mode: {mode!r}")
+    return plan_range(bounds)

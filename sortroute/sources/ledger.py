@@ -173,3 +173,27 @@ def register_batches(ledger: DataFrame, windows: DataFrame, created_at) -> DataF
         payload.alias("data"),
         F.lit(created_at).cast("timestamp").alias("created_at"),
     )
+
+
+def register_map(ledger: DataFrame, entries: DataFrame, created_at) -> DataFrame:
+    """One new routing ledger row whose payload lists ``entries`` (pos, numeration, port).
+
+    The id continues the shared sequence of both batch types. Entries keep
+    their pos order in the payload array. A routing table has at most a few
+    hundred entries, so it is gathered into one payload.
+    """
+    top = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+    payload = entries.agg(
+        F.to_json(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("pos", "numeration", "port"))),
+                lambda e: F.struct(e["numeration"].alias("numeration"), e["port"].alias("port")),
+            )
+        ).alias("data")
+    )
+    return top.crossJoin(payload).select(
+        (F.col("top") + 1).cast("long").alias("id"),
+        F.lit(SORT_MAP).alias("type"),
+        "data",
+        F.lit(created_at).cast("timestamp").alias("created_at"),
+    )

@@ -35,3 +35,13 @@ def dump_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not isinstance(name, str) or name not in KNOWN_TABLES:
         raise UnknownTableError(f"unknown table: {name!r}")
     return read_table(spark, root, name)
+
+
+def select_version(df: DataFrame, version: int | None = None, key: str = "job_ref") -> DataFrame:
+    """Rows of one stored version; by default the highest one present."""
+    from pyspark.sql import functions as F
+
+    if version is not None:
+        return df.where(F.col(key) == F.lit(version))
+    top = df.agg(F.max(key).alias(key))
+    return df.join(top, key, "left_semi")
