@@ -29,15 +29,41 @@ def _exists(df: DataFrame, path: str) -> bool:
 
 
 def write_version(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Store ``df`` under its version keys, replacing only the versions it holds."""
+    """Store ``df`` under its version keys, replacing only the versions it holds.
+
+    Rows are first grouped by their keys so each version is written by one
+    task as a few files, instead of every task writing a file per version.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(path)
     )
 
 
+def write_versions_covering(df: DataFrame, path: str, keys: list[str], cover: DataFrame) -> None:
+    """Rewrite every version listed in ``cover``, even those left with no rows.
+
+    Dynamic overwrite only replaces versions that receive rows, so each
+    covered version also gets one placeholder row whose data columns are
+    null; readers drop placeholders with ``without_placeholders``.
+    """
+    from pyspark.sql import functions as F
+
+    fill = cover.select(*keys).distinct()
+    for field in df.schema.fields:
+        if field.name not in keys:
+            fill = fill.withColumn(field.name, F.lit(None).cast(field.dataType))
+    write_version(df.unionByName(fill.select(*df.columns)), path, keys)
+
+
+def without_placeholders(df: DataFrame, column: str) -> DataFrame:
+    """Stored rows minus the placeholders of ``write_versions_covering``."""
+    return df.where(df[column].isNotNull())
+
+
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet.
 
