@@ -50,17 +50,19 @@ def refresh_status(spark: SparkSession, root: str) -> DataFrame:
     """High-water marks of snapshots, maps and derivations, the pending count, and whether routes are due."""
     i = Inputs(spark, root)
     snaps = counts.snapshot_eviction_counts(i.w1, i.scans, i.index).where(F.col("total") > 0)
-    latest_snapshot = snaps.agg(F.max("job_ref").alias("latest_snapshot"))
-    latest_map = i.maps.agg(F.max("job_ref").alias("latest_map"))
     mapped = i.pieces.where(F.col("port").isNotNull())
     runs = i.index.select(F.col("ord").alias("to_ord"), "job_ref")
-    derived = mapped.join(runs, "to_ord").agg(
-        F.max("job_ref").alias("derived_snapshot"), F.max("map_ref").alias("derived_map")
+    derived = mapped.join(runs, "to_ord")
+    marks = {
+        "latest_snapshot": snaps.agg(F.max("job_ref")).scalar(),
+        "latest_map": i.maps.agg(F.max("job_ref")).scalar(),
+        "derived_snapshot": derived.agg(F.max("job_ref")).scalar(),
+        "derived_map": derived.agg(F.max("map_ref")).scalar(),
+    }
+    pending = _pending(i).agg(F.count(F.lit(1))).scalar()
+    row = spark.range(1).select(
+        *[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in marks.items()], pending.cast("long").alias("pending")
     )
-    pending = _pending(i).agg(F.count(F.lit(1)).alias("pending"))
-    row = latest_snapshot.crossJoin(latest_map).crossJoin(derived).crossJoin(pending)
-    marks = ["latest_snapshot", "latest_map", "derived_snapshot", "derived_map"]
-    row = row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in marks], F.col("pending").cast("long"))
     due = (F.col("pending") == 0) & (
         (F.col("latest_snapshot") > F.col("derived_snapshot")) | (F.col("latest_map") > F.col("derived_map"))
     )

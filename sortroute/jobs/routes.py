@@ -48,11 +48,9 @@ def derive_routes(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     known = st.last_known_state(i.w1, i.last_run)
     entries = _last_map_entries(i).select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
-    run = i.last_run.select(F.col("job_ref").alias("_j"))
-    return (
-        known.join(entries, "numeration")
-        .crossJoin(run)
-        .select(F.col("_j").alias("job_ref"), "map_ref", "pos", "serial_number", "port")
+    run = i.last_run.select("job_ref").scalar()
+    return known.join(entries, "numeration").select(
+        run.alias("job_ref"), "map_ref", "pos", "serial_number", "port"
     )
 
 
@@ -100,21 +98,19 @@ ROUTES_AS_OF = "2026-03-20T12:00:00Z"
 def routes_as_of(spark: SparkSession, root: str, at: str = ROUTES_AS_OF) -> DataFrame:
     """Time travel: the routes the cache served at instant ``at``."""
     i = Inputs(spark, root)
-    point = spark.range(1).select(F.lit(parse_instant(at)).alias("_t"))
-    bound = locate(point, "_t", i.index, "_bound").select("_bound")
-    pieces = i.pieces.crossJoin(bound)
-    return history.current_routes(pieces, i.index, up_to_ord=F.col("_bound")).drop("pos")
+    instant = F.lit(parse_instant(at)).cast("timestamp")
+    bound = i.index.where(F.col("run_at") <= instant).agg(F.max("ord")).scalar()
+    return history.current_routes(i.pieces, i.index, up_to_ord=bound).drop("pos")
 
 
 def persistent_old_routes(spark: SparkSession, root: str) -> DataFrame:
     """Served routes not written by the last run, flagged if the parcel is still active."""
     i = Inputs(spark, root)
     cur = history.current_routes(i.pieces, i.index)
-    last = i.last_run.select(F.col("job_ref").alias("_j"))
+    last = i.last_run.select("job_ref").scalar()
     active = _active_routes(i).select("serial_number", F.lit(True).alias("_a"))
     return (
-        cur.crossJoin(last)
-        .where(F.col("job_ref") < F.col("_j"))
+        cur.where(F.col("job_ref") < last)
         .join(active, "serial_number", "left")
         .select("serial_number", "port", "job_ref", F.coalesce("_a", F.lit(False)).alias("in_active"))
     )
@@ -127,7 +123,9 @@ def reroute_impact(spark: SparkSession, root: str) -> DataFrame:
     pair = versions.orderBy(F.col("map_ref").desc()).limit(1).select(
         F.col("map_ref").alias("new_ref"), F.col("prev_map_ref").alias("old_ref")
     )
-    known = st.last_known_state(i.w1, i.last_run).crossJoin(pair)
+    known = st.last_known_state(i.w1, i.last_run).select(
+        "*", pair.select("new_ref").scalar().alias("new_ref"), pair.select("old_ref").scalar().alias("old_ref")
+    )
     new = i.winners.select(F.col("map_ref").alias("new_ref"), "numeration", F.col("port").alias("new_port"))
     old = i.winners.select(F.col("map_ref").alias("old_ref"), "numeration", F.col("port").alias("old_port"))
     both = known.join(new, ["new_ref", "numeration"], "left").join(old, ["old_ref", "numeration"], "left")
@@ -207,8 +205,8 @@ def reroute_on_map_load(spark: SparkSession, root: str) -> DataFrame:
     loads = locate(
         lg.valid_map_versions(i.maps).join(created, "map_ref"), "created_at", i.index, "load_ord"
     ).where(F.col("load_ord").isNotNull())
-    ords = loads.agg(F.array_sort(F.collect_set("load_ord")).alias("_ords"))
-    ranges = history.known_ranges(i.w1, i.index).crossJoin(ords)
+    ords = loads.agg(F.array_sort(F.collect_set("load_ord"))).scalar()
+    ranges = history.known_ranges(i.w1, i.index).withColumn("_ords", ords)
     hit = ranges.select(
         "serial_number",
         "numeration",

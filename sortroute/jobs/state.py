@@ -87,17 +87,16 @@ def parcel_status_asof(spark: SparkSession, root: str) -> DataFrame:
     )
     recent = st.scanned_at(i.scans, run).withColumn("_scanned", F.lit(True))
     last_scan = st.last_scan_before(i.scans, run)
-    t = run.select(F.col("run_at").alias("_t"))
+    t = run.select("run_at").scalar()
     status = (
         F.when(F.col("_active").isNotNull(), "active")
         .when(F.col("_scanned").isNotNull(), "scanned")
-        .when(F.col("updated_at") < F.col("_t") - F.expr("INTERVAL 21 DAYS"), "expired")
+        .when(F.col("updated_at") < t - F.expr("INTERVAL 21 DAYS"), "expired")
         .otherwise("evicted")
     )
     return (
         known.join(active, "serial_number", "left")
         .join(recent, "serial_number", "left")
         .join(last_scan, "serial_number", "left")
-        .crossJoin(t)
         .select("serial_number", status.alias("status"), "numeration", "updated_at", "last_scan_at")
     )

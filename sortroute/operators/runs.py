@@ -70,17 +70,17 @@ def locate(df: DataFrame, ts: str, index: DataFrame, out: str, strict: bool = Fa
         inside = (lo < t) & (hi.isNull() | (t <= hi))
     else:
         inside = (lo <= t) & (hi.isNull() | (t < hi))
-    tail = index.where(F.col("next_run_at").isNull()).select(
-        F.col("ord").alias("_last_ord"), F.col("run_at").alias("_last_run_at")
-    )
-    after_last = (t > F.col("_last_run_at")) if strict else (t >= F.col("_last_run_at"))
+    tail = index.where(F.col("next_run_at").isNull())
+    last_ord = tail.select("ord").scalar()
+    last_at = tail.select("run_at").scalar()
+    after_last = (t > last_at) if strict else (t >= last_at)
     keyed = df.withColumn("_bucket", hour_floor(ts))
     joined = keyed.join(
         _run_buckets(index), (F.col("_bucket") == F.col("_rb_bucket")) & inside, "left"
-    ).join(tail, how="cross")
+    )
     return joined.select(
         *[keyed[c] for c in df.columns],
-        F.coalesce(F.col("_rb_ord"), F.when(after_last, F.col("_last_ord"))).alias(out),
+        F.coalesce(F.col("_rb_ord"), F.when(after_last, last_ord)).alias(out),
     )
 
 

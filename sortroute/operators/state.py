@@ -27,8 +27,8 @@ def prior_state(w1: DataFrame, scans: DataFrame, index: DataFrame, run: DataFram
     recent scan held it back (its own run always holds it).
     Columns: job_ref, serial_number, numeration, updated_at.
     """
-    at = run.select(F.col("ord").alias("at_ord"))
-    rows = run_rows(w1, index).crossJoin(at).where(F.col("ord") < F.col("at_ord"))
+    at = run.select("ord").scalar()
+    rows = run_rows(w1, index).where(F.col("ord") < at).withColumn("at_ord", at)
     latest = rows.groupBy("serial_number").agg(
         F.max(F.struct("ord", "numeration", "updated_at", "at_ord")).alias("r")
     ).select("serial_number", "r.*")
@@ -64,13 +64,9 @@ def batch_rows_at(w1: DataFrame, run: DataFrame) -> DataFrame:
 
 def scanned_at(scans: DataFrame, run: DataFrame) -> DataFrame:
     """Serials with a scan in [T - 7 days, T] for the run's time T."""
-    t = run.select("run_at")
+    t = run.select("run_at").scalar()
     return (
-        scans.crossJoin(t)
-        .where(
-            (F.col("created_at") >= F.col("run_at") - F.lit(SCAN_LOOKBACK))
-            & (F.col("created_at") <= F.col("run_at"))
-        )
+        scans.where((F.col("created_at") >= t - F.lit(SCAN_LOOKBACK)) & (F.col("created_at") <= t))
         .select("serial_number")
         .distinct()
     )
@@ -83,12 +79,8 @@ def drop_scanned(prior: DataFrame, scans: DataFrame, run: DataFrame) -> DataFram
 
 def drop_expired(prior: DataFrame, run: DataFrame) -> DataFrame:
     """Carried rows updated within 21 days of the run (exactly 21 is kept)."""
-    t = run.select("run_at")
-    return (
-        prior.crossJoin(t)
-        .where(F.col("updated_at") >= F.col("run_at") - F.lit(EXPIRY))
-        .select(*SNAPSHOT_COLUMNS)
-    )
+    t = run.select("run_at").scalar()
+    return prior.where(F.col("updated_at") >= t - F.lit(EXPIRY)).select(*SNAPSHOT_COLUMNS)
 
 
 def drop_superseded(prior: DataFrame, batch: DataFrame) -> DataFrame:
@@ -98,11 +90,9 @@ def drop_superseded(prior: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_state(carried: DataFrame, batch: DataFrame, run: DataFrame) -> DataFrame:
     """Carried rows absent from the batch plus the batch, stamped with the run."""
-    j = run.select(F.col("job_ref").alias("_j"))
+    j = run.select("job_ref").scalar()
     rows = drop_superseded(carried, batch).unionByName(batch.select(*SNAPSHOT_COLUMNS))
-    return rows.crossJoin(j).select(
-        F.col("_j").alias("job_ref"), "serial_number", "numeration", "updated_at"
-    )
+    return rows.select(j.alias("job_ref"), "serial_number", "numeration", "updated_at")
 
 
 def snapshot_at(w1: DataFrame, scans: DataFrame, index: DataFrame, run: DataFrame) -> DataFrame:
@@ -118,8 +108,8 @@ def last_known_state(w1: DataFrame, run: DataFrame) -> DataFrame:
     Scans and age remove nothing here. Columns: job_ref (the batch),
     serial_number, numeration, updated_at.
     """
-    bound = run.select(F.col("job_ref").alias("_bound"))
-    rows = w1.crossJoin(bound).where(F.col("job_ref") <= F.col("_bound"))
+    bound = run.select("job_ref").scalar()
+    rows = w1.where(F.col("job_ref") <= bound)
     best = rows.groupBy("serial_number").agg(
         F.max(F.struct("job_ref", "numeration", "updated_at")).alias("r")
     )
@@ -128,10 +118,9 @@ def last_known_state(w1: DataFrame, run: DataFrame) -> DataFrame:
 
 def last_scan_before(scans: DataFrame, run: DataFrame) -> DataFrame:
     """Greatest scan time at or before the run, per serial."""
-    t = run.select("run_at")
+    t = run.select("run_at").scalar()
     return (
-        scans.crossJoin(t)
-        .where(F.col("created_at") <= F.col("run_at"))
+        scans.where(F.col("created_at") <= t)
         .groupBy("serial_number")
         .agg(F.max("created_at").alias("last_scan_at"))
     )

@@ -56,17 +56,18 @@ def valid_updates(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed rows that count, each with its routing code.
 
     A batch counts when it is registered as ingest and none of its rows has a
-    null data value; otherwise it is rejected whole. Copies of a row (equal
-    job_ref and seq, which the landing guarantees are equal throughout) are
-    kept once; rows differing in seq are all kept.
+    null data value; otherwise it is rejected whole. Rows equal in all six
+    columns are kept once; rows differing only in seq are all kept.
 
     Plan: the rejected set is one row per batch, so Spark broadcasts it at
-    run time (adaptive execution measures it); the copy removal is a hash
-    aggregate on (job_ref, seq) with map-side combining.
+    run time (adaptive execution measures it). Copies are removed by a hash
+    aggregate over all six columns with map-side combining; because every
+    column is a grouping key, a later filter on any of them (a time range,
+    a batch) is pushed through to the Parquet scan.
     """
     rejected = rejected_batches(updates, ledger).select("job_ref")
     rows = updates.join(rejected, "job_ref", "left_anti")
-    rows = rows.dropDuplicates(["job_ref", "seq"])
+    rows = rows.select(*UPDATE_COLUMNS).distinct()
     return rows.select(*UPDATE_COLUMNS, routing_code("logistics_point_name").alias("code"))
 
 

@@ -138,9 +138,9 @@ def snapshot_history(
     first = F.col("ord") + 1
     fresh = ranged
     if since is not None:
-        ranged = ranged.crossJoin(since)
-        fresh = ranged.where(F.col("ord") >= F.col("_since"))
-        first = F.greatest(first, F.col("_since"))
+        start = since.select("_since").scalar()
+        fresh = ranged.where(F.col("ord") >= start)
+        first = F.greatest(first, start)
     fresh = fresh.select("serial_number", "numeration", "updated_at", "ord")
     carried = ranged.where(F.col("carry_to") >= first).select(
         "serial_number",
@@ -165,8 +165,8 @@ def known_ranges(w1: DataFrame, index: DataFrame) -> DataFrame:
     vis_ord, end_ord.
     """
     vis = batch_visibility(w1, index)
-    n = index.select(F.max("n_runs").alias("n_runs"))
-    rows = w1.join(vis, "job_ref").where(F.col("vis_ord").isNotNull()).crossJoin(n)
+    n = index.select(F.max("n_runs")).scalar()
+    rows = w1.join(vis, "job_ref").where(F.col("vis_ord").isNotNull()).withColumn("n_runs", n)
     nxt = F.lead("vis_ord").over(Window.partitionBy("serial_number").orderBy("job_ref"))
     return (
         rows.select(
@@ -230,8 +230,7 @@ def route_history(
     pieces = _raw_pieces(w1, index)
     lo = F.col("from_ord")
     if since is not None:
-        pieces = pieces.crossJoin(since)
-        lo = F.greatest(lo, F.col("_since"))
+        lo = F.greatest(lo, since.select("_since").scalar())
         pieces = pieces.where(F.col("to_ord") >= lo)
     entries = maps.select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
     matched = pieces.join(entries, ["map_ref", "numeration"])

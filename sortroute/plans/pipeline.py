@@ -54,13 +54,15 @@ def new_runs(ledger: DataFrame, runs: DataFrame, pages: DataFrame, maps: DataFra
     it is the failed one). Columns: job_ref, run_at, map_ref.
     """
     todo = unrun_batches(ledger, runs)
-    stop = blocking_batch(ledger, runs, pages).select(F.col("id").alias("_stop"))
-    todo = todo.crossJoin(stop).where(F.col("_stop").isNull() | (F.col("id") < F.col("_stop")))
+    stop = blocking_batch(ledger, runs, pages).select("id").scalar()
+    todo = todo.where(stop.isNull() | (F.col("id") < stop))
     if limit_one:
         first = unrun_batches(ledger, runs).agg(F.min("id").alias("id"))
         todo = todo.join(first, "id")
-    return todo.crossJoin(newest_map(maps)).select(
-        F.col("id").alias("job_ref"), F.lit(run_at).cast("timestamp").alias("run_at"), "map_ref"
+    return todo.select(
+        F.col("id").alias("job_ref"),
+        F.lit(run_at).cast("timestamp").alias("run_at"),
+        newest_map(maps).select("map_ref").scalar().alias("map_ref"),
     )
 
 

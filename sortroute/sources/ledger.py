@@ -156,7 +156,7 @@ def register_batches(ledger: DataFrame, windows: DataFrame, created_at) -> DataF
     existing rows untouched. Windows are few (hours of a catch-up), so the
     numbering window is small.
     """
-    top = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+    top = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = windows.withColumn(
         "n", F.row_number().over(Window.orderBy("date_from"))
     )
@@ -167,8 +167,8 @@ def register_batches(ledger: DataFrame, windows: DataFrame, created_at) -> DataF
             F.col("type").alias("type"),
         )
     )
-    return numbered.crossJoin(F.broadcast(top)).select(
-        (F.col("top") + F.col("n")).cast("long").alias("id"),
+    return numbered.select(
+        (top + F.col("n")).cast("long").alias("id"),
         F.lit(INGEST).alias("type"),
         payload.alias("data"),
         F.lit(created_at).cast("timestamp").alias("created_at"),
@@ -182,7 +182,7 @@ def register_map(ledger: DataFrame, entries: DataFrame, created_at) -> DataFrame
     their pos order in the payload array. A routing table has at most a few
     hundred entries, so it is gathered into one payload.
     """
-    top = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+    top = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     payload = entries.agg(
         F.to_json(
             F.transform(
@@ -191,8 +191,8 @@ def register_map(ledger: DataFrame, entries: DataFrame, created_at) -> DataFrame
             )
         ).alias("data")
     )
-    return top.crossJoin(payload).select(
-        (F.col("top") + 1).cast("long").alias("id"),
+    return payload.select(
+        (top + 1).cast("long").alias("id"),
         F.lit(SORT_MAP).alias("type"),
         "data",
         F.lit(created_at).cast("timestamp").alias("created_at"),
