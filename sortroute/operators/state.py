@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sortroute.functions.zones import EXPIRY, SCAN_LOOKBACK
 from sortroute.operators.runs import locate
-from sortroute.plans.history import merged_exclusions, run_rows
+from sortroute.plans.history import exclusion_lists, job_ref_of, run_rows
 
 SNAPSHOT_COLUMNS = ("job_ref", "serial_number", "numeration", "updated_at")
 
@@ -35,26 +35,25 @@ def prior_state(w1: DataFrame, scans: DataFrame, index: DataFrame, run: DataFram
     capped = locate(
         latest.withColumn("_expires", F.col("updated_at") + F.lit(EXPIRY)), "_expires", index, "cap_ord"
     )
-    probe = capped.withColumn(
-        "probe", F.least(F.col("at_ord") - 1, F.coalesce("cap_ord", F.lit(0)))
+    probe = F.least(F.col("at_ord") - 1, F.coalesce("cap_ord", F.lit(0)))
+    lists = exclusion_lists(scans, index)
+    hit = F.filter("excl", lambda x: (x["first_ord"] <= F.col("probe")) & (F.col("probe") <= x["last_ord"]))
+    chosen = (
+        capped.withColumn("probe", probe)
+        .join(lists, "serial_number", "left")
+        .withColumn("_hit", F.try_element_at(hit, F.lit(1)))
+        .select(
+            "serial_number",
+            "numeration",
+            "updated_at",
+            F.greatest(
+                F.col("ord"), F.when(F.col("_hit").isNotNull(), F.col("_hit.first_ord") - 1).otherwise(F.col("probe"))
+            ).alias("snap_ord"),
+        )
     )
-    excl = merged_exclusions(scans, index).alias("x")
-    hit = probe.join(
-        excl,
-        (probe.serial_number == F.col("x.serial_number"))
-        & (F.col("x.first_ord") <= probe.probe)
-        & (probe.probe <= F.col("x.last_ord")),
-        "left",
+    return chosen.select(
+        job_ref_of(index, F.col("snap_ord")).alias("job_ref"), "serial_number", "numeration", "updated_at"
     )
-    held = F.when(F.col("x.first_ord").isNotNull(), F.col("x.first_ord") - 1).otherwise(F.col("probe"))
-    chosen = hit.select(
-        probe.serial_number,
-        "numeration",
-        "updated_at",
-        F.greatest(F.col("ord"), held).alias("snap_ord"),
-    )
-    runs = index.select(F.col("ord").alias("snap_ord"), "job_ref")
-    return chosen.join(runs, "snap_ord").select(*SNAPSHOT_COLUMNS)
 
 
 def batch_rows_at(w1: DataFrame, run: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def split_hours(ranges: DataFrame, start: str, end: str) -> DataFrame:
     nothing else.
     """
     valid = ranges.where(F.col(start) < F.col(end))
-    hours = valid.withColumn(
+    n = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hours = valid.repartition(n).withColumn(
         "_h", F.explode(F.sequence(hour_floor(start), hour_floor(F.col(end) - _micro()), _hour()))
     )
     ps = F.greatest(F.col("_h"), F.col(start))

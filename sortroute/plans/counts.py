@@ -3,10 +3,11 @@
 The parcel's newest batch row before run J is its prior row at J. At J the
 prior row is dropped as scanned when J lies in one of the parcel's scan
 exclusion ranges, else as expired after its expiry run, else superseded
-when J is the parcel's next batch, else carried. Counts of whole ranges
-come from difference arrays summed over the (small) run table; only the
-scan-excluded runs, bounded by scans times the look-back, are listed one by
-one, and their prior row is found with a per-serial as-of lookup.
+when J is the parcel's next batch, else carried. Every class is a union of
+run ranges per batch row, so one pass over the batch rows (each with its
+serial's exclusion array attached) emits +1/-1 events at range ends; the
+events are summed per run, a table as small as the run calendar, and a
+running sum over the runs gives the counts.
 """
 
 from __future__ import annotations
@@ -15,96 +16,92 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortroute.functions.zones import EXPIRY
-from sortroute.operators.asof import asof
 from sortroute.operators.runs import locate
-from sortroute.plans.history import merged_exclusions, run_rows
+from sortroute.plans.history import exclusion_lists, job_ref_of, run_rows
 
+CLASSES = ["prior", "expired_all", "superseded_all", "new_rows", "scanned", "scan_expired", "scan_superseded"]
+_EMPTY = "array<struct<first_ord:int,last_ord:int>>"
 
-def _rows_with_cap(w1: DataFrame, index: DataFrame) -> DataFrame:
-    """Run rows with next_ord (null if none), prior_end and cap_ord."""
+
+def rows_with_cap(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
+    """Run rows with next_ord (null if none), prior_end, cap_ord and the serial's exclusions.
+
+    [ord + 1, prior_end] are the runs at which this row is the parcel's
+    prior row; cap_ord is the last run before its expiry.
+    """
     rows = run_rows(w1, index)
     rows = rows.withColumn(
         "next_ord", F.lead("ord").over(Window.partitionBy("serial_number").orderBy("ord"))
     ).withColumn("prior_end", F.coalesce(F.col("next_ord"), F.col("end_ord")))
     rows = locate(rows.withColumn("_exp", F.col("updated_at") + F.lit(EXPIRY)), "_exp", index, "cap_ord")
-    return rows.withColumn("cap_ord", F.coalesce("cap_ord", F.lit(0)))
+    rows = rows.withColumn("cap_ord", F.coalesce("cap_ord", F.lit(0)))
+    lists = exclusion_lists(scans, index)
+    return rows.join(lists, "serial_number", "left").withColumn(
+        "excl", F.coalesce("excl", F.array().cast(_EMPTY))
+    )
+
+
+def _event(what: str, lo, hi, when=None):
+    """Two events for the inclusive run range [lo, hi] of class ``what``."""
+    ok = lo <= hi if when is None else (when & (lo <= hi))
+    return [
+        F.struct(F.lit(what).alias("what"), lo.alias("o"), F.lit(1).alias("d"), ok.alias("ok")),
+        F.struct(F.lit(what).alias("what"), (hi + 1).alias("o"), F.lit(-1).alias("d"), ok.alias("ok")),
+    ]
 
 
 def snapshot_eviction_counts(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
     """Per run: prior_rows, dropped_scanned, dropped_expired, superseded, carried, new_rows, total."""
-    rows = _rows_with_cap(w1, index)
-    has_prior = rows.where(F.col("prior_end") > F.col("ord"))
-    prior_ev = has_prior.select(
-        F.explode(
-            F.array(
-                F.struct((F.col("ord") + 1).alias("o"), F.lit(1).alias("d")),
-                F.struct((F.col("prior_end") + 1).alias("o"), F.lit(-1).alias("d")),
-            )
-        ).alias("e")
-    ).select(F.col("e.o").alias("o"), F.lit("prior").alias("what"), F.col("e.d").alias("d"))
-    exp_lo = F.greatest(F.col("ord"), F.col("cap_ord")) + 1
-    expired_ev = has_prior.where(exp_lo <= F.col("prior_end")).select(
-        F.explode(
-            F.array(
-                F.struct(exp_lo.alias("o"), F.lit(1).alias("d")),
-                F.struct((F.col("prior_end") + 1).alias("o"), F.lit(-1).alias("d")),
-            )
-        ).alias("e")
-    ).select(F.col("e.o").alias("o"), F.lit("expired_all").alias("what"), F.col("e.d").alias("d"))
-    # Superseded ignoring scans: a point event at the next batch, then undone one run later.
-    sup_ev = rows.where(F.col("next_ord").isNotNull() & (F.col("cap_ord") >= F.col("next_ord"))).select(
+    r = rows_with_cap(w1, scans, index)
+    ord_, end, cap, nxt = F.col("ord"), F.col("prior_end"), F.col("cap_ord"), F.col("next_ord")
+    exp_lo = F.greatest(ord_, cap) + 1
+    fixed = (
+        _event("prior", ord_ + 1, end)
+        + _event("expired_all", exp_lo, end)
+        + _event("superseded_all", nxt, nxt, nxt.isNotNull() & (cap >= nxt))
+        + _event("new_rows", ord_, ord_)
+    )
+    base = r.select(F.explode(F.filter(F.array(*fixed), lambda e: e["ok"])).alias("e"))
+    # Scan-excluded runs inside this row's prior stretch, split by class.
+    overlaps = r.select(
+        "ord",
+        "prior_end",
+        "cap_ord",
+        "next_ord",
         F.explode(
-            F.array(
-                F.struct(F.col("next_ord").alias("o"), F.lit(1).alias("d")),
-                F.struct((F.col("next_ord") + 1).alias("o"), F.lit(-1).alias("d")),
-            )
-        ).alias("e")
-    ).select(F.col("e.o").alias("o"), F.lit("superseded_all").alias("what"), F.col("e.d").alias("d"))
-    new_ev = rows.select(
+            F.filter("excl", lambda x: (x["last_ord"] > F.col("ord")) & (x["first_ord"] <= F.col("prior_end")))
+        ).alias("x"),
+    )
+    lo = F.greatest(F.col("x.first_ord"), ord_ + 1)
+    hi = F.least(F.col("x.last_ord"), end)
+    in_scan = (nxt >= lo) & (nxt <= hi) & (cap >= nxt)
+    scan_ev = overlaps.select(
         F.explode(
-            F.array(
-                F.struct(F.col("ord").alias("o"), F.lit(1).alias("d")),
-                F.struct((F.col("ord") + 1).alias("o"), F.lit(-1).alias("d")),
+            F.filter(
+                F.array(
+                    *_event("scanned", lo, hi),
+                    *_event("scan_expired", F.greatest(lo, cap + 1), hi),
+                    *_event("scan_superseded", nxt, nxt, F.coalesce(in_scan, F.lit(False))),
+                ),
+                lambda e: e["ok"],
             )
         ).alias("e")
-    ).select(F.col("e.o").alias("o"), F.lit("new_rows").alias("what"), F.col("e.d").alias("d"))
-
-    excl = merged_exclusions(scans, index).select(
-        "serial_number", F.explode(F.sequence("first_ord", "last_ord")).alias("o")
     )
-    facts = rows.select("serial_number", "ord", "cap_ord", "next_ord")
-    held = asof(excl, facts, "serial_number", "o", "ord", ["cap_ord", "next_ord"], strict=True)
-    held = held.where(F.col("cap_ord").isNotNull())
-    scan_class = (
-        F.when(F.col("cap_ord") < F.col("o"), F.lit("scan_expired"))
-        .when(F.col("next_ord") == F.col("o"), F.lit("scan_superseded"))
-        .otherwise(F.lit("scan_carried"))
-    )
-    scan_pts = held.select("o", scan_class.alias("what"), F.lit(1).alias("d"))
-    scan_ev = scan_pts.select("o", "what", "d").unionByName(
-        scan_pts.select((F.col("o") + 1).alias("o"), "what", F.lit(-1).alias("d"))
-    )
-
-    events = prior_ev.unionByName(expired_ev).unionByName(sup_ev).unionByName(new_ev).unionByName(scan_ev)
-    deltas = events.groupBy("o").pivot(
-        "what",
-        ["prior", "expired_all", "superseded_all", "new_rows", "scan_expired", "scan_superseded", "scan_carried"],
-    ).agg(F.sum("d"))
-    runs = index.select("ord", "job_ref")
+    events = base.unionByName(scan_ev).select("e.what", "e.o", "e.d")
+    deltas = events.groupBy("o").pivot("what", CLASSES).agg(F.sum("d"))
+    runs = index.select("ord")
     grid = runs.join(deltas, runs.ord == deltas.o, "left")
     order = Window.orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)
-    cols = ["prior", "expired_all", "superseded_all", "new_rows", "scan_expired", "scan_superseded", "scan_carried"]
     running = grid.select(
-        "job_ref", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(order).alias(c) for c in cols]
+        "ord", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(order).alias(c) for c in CLASSES]
     )
-    scanned = F.col("scan_expired") + F.col("scan_superseded") + F.col("scan_carried")
     dropped_expired = F.col("expired_all") - F.col("scan_expired")
     superseded = F.col("superseded_all") - F.col("scan_superseded")
-    carried = F.col("prior") - scanned - dropped_expired - superseded
+    carried = F.col("prior") - F.col("scanned") - dropped_expired - superseded
     return running.select(
-        "job_ref",
+        job_ref_of(index, F.col("ord")).alias("job_ref"),
         F.col("prior").cast("long").alias("prior_rows"),
-        scanned.cast("long").alias("dropped_scanned"),
+        F.col("scanned").cast("long").alias("dropped_scanned"),
         dropped_expired.cast("long").alias("dropped_expired"),
         superseded.cast("long").alias("superseded"),
         carried.cast("long").alias("carried"),
@@ -116,28 +113,28 @@ def snapshot_eviction_counts(w1: DataFrame, scans: DataFrame, index: DataFrame)
 def reappeared_parcels(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
     """Carried snapshot rows whose parcel was absent from the previous run's snapshot.
 
-    Within one batch row's range, only a scan exclusion can open a gap, so
-    each reappearance is the run right after an exclusion range that ends
-    inside the row's carried stretch. Columns: job_ref, serial_number,
+    Within one batch row's carried stretch only a scan exclusion can open a
+    gap, so each reappearance is the run right after an exclusion range that
+    ends inside the stretch. Columns: job_ref, serial_number,
     last_seen_job_ref.
     """
-    rows = _rows_with_cap(w1, index).withColumn("carry_to", F.least("end_ord", "cap_ord"))
-    ranges = merged_exclusions(scans, index).withColumn("back", F.col("last_ord") + 1)
-    facts = rows.select("serial_number", "ord", "carry_to")
-    hit = asof(ranges, facts, "serial_number", "back", "ord", ["ord", "carry_to"], strict=True)
-    hit = hit.where(
-        F.col("ord").isNotNull() & (F.col("last_ord") > F.col("ord")) & (F.col("back") <= F.col("carry_to"))
+    r = rows_with_cap(w1, scans, index).withColumn("carry_to", F.least("end_ord", "cap_ord"))
+    back = r.select(
+        "serial_number",
+        "ord",
+        F.explode(
+            F.filter(
+                "excl",
+                lambda x: (x["last_ord"] > F.col("ord")) & (x["last_ord"] + 1 <= F.col("carry_to")),
+            )
+        ).alias("x"),
     )
-    seen = F.greatest(F.col("ord"), F.col("first_ord") - 1)
-    runs = index.select("ord", "job_ref")
-    at = runs.select(F.col("ord").alias("back"), F.col("job_ref"))
-    before = runs.select(F.col("ord").alias("seen_ord"), F.col("job_ref").alias("last_seen_job_ref"))
-    return (
-        hit.select("serial_number", "back", seen.alias("seen_ord"))
-        .join(at, "back")
-        .join(before, "seen_ord")
-        .select("job_ref", "serial_number", "last_seen_job_ref")
+    seen = F.greatest(F.col("ord"), F.col("x.first_ord") - 1)
+    return back.select(
+        job_ref_of(index, F.col("x.last_ord") + 1).alias("job_ref"),
+        "serial_number",
+        job_ref_of(index, seen).alias("last_seen_job_ref"),
     )
 
 
-__all__ = ["reappeared_parcels", "snapshot_eviction_counts"]
+__all__ = ["reappeared_parcels", "rows_with_cap", "snapshot_eviction_counts"]

@@ -111,15 +111,65 @@ def scan_exclusions(scans: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, key: str = "serial_number") -> DataFrame:
+    """Hash-spread compact rows over the session's shuffle partitions.
+
+    Used right before a row is expanded into many (one per run): the compact
+    input is small, so adaptive execution would otherwise coalesce it into a
+    few partitions and leave the expansion to a few tasks. An explicit
+    partition count is kept as is, and hashing keeps retries deterministic.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
+
+
+def job_ref_of(index: DataFrame, ord_col):
+    """The job_ref of run number ``ord_col``, read from one array of all runs.
+
+    The run table is as small as the run calendar, so it is handed to every
+    task as a scalar array instead of being joined to each result row.
+    """
+    refs = index.agg(F.array_sort(F.collect_list(F.struct("ord", "job_ref")))).scalar()
+    return F.element_at(refs, ord_col.cast("int"))["job_ref"]
+
+
+def exclusion_lists(scans: DataFrame, index: DataFrame) -> DataFrame:
+    """Per serial, its merged scan exclusion ranges as one sorted array.
+
+    Columns: serial_number, excl (array of struct first_ord, last_ord). The
+    ranges are disjoint run-number ranges, so a serial has at most as many
+    as there are runs: the array is bounded by the run calendar, not by how
+    often the parcel is scanned.
+    """
+    return merged_exclusions(scans, index).groupBy("serial_number").agg(
+        F.array_sort(F.collect_list(F.struct("first_ord", "last_ord"))).alias("excl")
+    )
+
+
+def _minus_exclusions(lo, hi, excl):
+    """Pieces (struct lo, hi) of [lo, hi] outside the sorted exclusion ranges."""
+    inside = F.filter(
+        F.coalesce(excl, F.array().cast("array<struct<first_ord:int,last_ord:int>>")),
+        lambda x: (x["last_ord"] >= lo) & (x["first_ord"] <= hi),
+    )
+    starts = F.concat(F.array(lo), F.transform(inside, lambda x: x["last_ord"] + 1))
+    ends = F.concat(F.transform(inside, lambda x: x["first_ord"] - 1), F.array(hi))
+    pieces = F.arrays_zip(starts.alias("lo"), ends.alias("hi"))
+    return F.filter(pieces, lambda p: p["lo"] <= p["hi"])
+
+
 def snapshot_history(
     w1: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
 ) -> DataFrame:
     """Every snapshot S(J) of every run J, equal to taking them one by one.
 
-    With ``since`` (one row, column ``_since``: a run number) only the
-    snapshots of runs from that number on are produced; ranges are clipped
-    before they are expanded. Columns: job_ref, serial_number, numeration,
-    updated_at.
+    A batch row enters at its own run and is carried over the following
+    runs up to its next run row and its expiry, except at runs held back by
+    a recent scan. The carried range is cut by the serial's exclusion
+    ranges before it is expanded, so the (large) result is produced after
+    the last shuffle. With ``since`` (one row, column ``_since``: a run
+    number) only the snapshots from that run on are produced. Columns:
+    job_ref, serial_number, numeration, updated_at.
     """
     rows = run_rows(w1, index)
     cap = locate(
@@ -142,16 +192,26 @@ def snapshot_history(
         fresh = ranged.where(F.col("ord") >= start)
         first = F.greatest(first, start)
     fresh = fresh.select("serial_number", "numeration", "updated_at", "ord")
-    carried = ranged.where(F.col("carry_to") >= first).select(
-        "serial_number",
-        "numeration",
-        "updated_at",
-        F.explode(F.sequence(first, F.col("carry_to"))).alias("ord"),
+    carried = (
+        ranged.where(F.col("carry_to") >= first)
+        .select("serial_number", "numeration", "updated_at", first.alias("lo"), F.col("carry_to").alias("hi"))
+        .join(exclusion_lists(scans, index), "serial_number", "left")
+        .transform(spread)
+        .select(
+            "serial_number",
+            "numeration",
+            "updated_at",
+            F.explode(_minus_exclusions(F.col("lo"), F.col("hi"), F.col("excl"))).alias("p"),
+        )
+        .select(
+            "serial_number",
+            "numeration",
+            "updated_at",
+            F.explode(F.sequence(F.col("p.lo"), F.col("p.hi"))).alias("ord"),
+        )
     )
-    kept = carried.join(scan_exclusions(scans, index), ["serial_number", "ord"], "left_anti")
-    runs = index.select("ord", "job_ref")
-    return fresh.unionByName(kept).join(runs, "ord").select(
-        "job_ref", "serial_number", "numeration", "updated_at"
+    return fresh.unionByName(carried).select(
+        job_ref_of(index, F.col("ord")).alias("job_ref"), "serial_number", "numeration", "updated_at"
     )
 
 
@@ -233,19 +293,14 @@ def route_history(
         lo = F.greatest(lo, since.select("_since").scalar())
         pieces = pieces.where(F.col("to_ord") >= lo)
     entries = maps.select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
-    matched = pieces.join(entries, ["map_ref", "numeration"])
-    runs = index.select("ord", "job_ref")
-    return (
-        matched.select(
-            "map_ref",
-            "pos",
-            "serial_number",
-            "port",
-            F.explode(F.sequence(lo, F.col("to_ord"))).alias("ord"),
-        )
-        .join(runs, "ord")
-        .select("job_ref", "map_ref", "pos", "serial_number", "port")
-    )
+    matched = spread(pieces.join(entries, ["map_ref", "numeration"]))
+    return matched.select(
+        "map_ref",
+        "pos",
+        "serial_number",
+        "port",
+        F.explode(F.sequence(lo, F.col("to_ord"))).alias("ord"),
+    ).select(job_ref_of(index, F.col("ord")).alias("job_ref"), "map_ref", "pos", "serial_number", "port")
 
 
 def current_routes(pieces: DataFrame, index: DataFrame, up_to_ord=None) -> DataFrame:
