@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroute.operators.runs import run_index
-from sortroute.operators.updates import latest_in_batch, valid_updates
+from sortroute.operators.updates import latest_in_batch, valid_batches, valid_updates
 from sortroute.plans import history
 from sortroute.session import use_utc
 from sortroute.sources.ledger import load_routing_maps, winning_entries
@@ -71,9 +71,14 @@ class Inputs:
     def index(self) -> DataFrame:
         return run_index(self.runs)
 
+    @cached_property
+    def batches(self) -> DataFrame:
+        """Ids of the batches with valid rows, from the per-batch health table."""
+        return valid_batches(self.updates, self.ledger)
+
     @cached_property
     def pieces(self) -> DataFrame:
-        return history.route_pieces(self.w1, self.index, self.winners)
+        return history.route_pieces(self.w1, self.index, self.winners, self.batches)
 
     @cached_property
     def last_run(self) -> DataFrame:

@@ -26,7 +26,7 @@ def select_map_version(spark: SparkSession, root: str) -> DataFrame:
 def derive_route_history(spark: SparkSession, root: str) -> DataFrame:
     """Every route derivation: at each run, last known state joined to its version."""
     i = Inputs(spark, root)
-    return history.route_history(i.w1, i.index, i.maps)
+    return history.route_history(i.w1, i.index, i.maps, batches=i.batches)
 
 
 def publish_current_routes(spark: SparkSession, root: str) -> DataFrame:

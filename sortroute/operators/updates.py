@@ -35,6 +35,12 @@ def batch_health(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def valid_batches(updates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ids of landed batches that count (registered, null-free, with rows): job_ref."""
+    health = batch_health(updates, ledger)
+    return health.where(F.col("registered") & (F.col("null_rows") == 0)).select("job_ref")
+
+
 def rejected_batches(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed batches rejected whole, with the reason.
 

@@ -33,13 +33,18 @@ from sortroute.functions.zones import EXPIRY, SCAN_LOOKBACK
 from sortroute.operators.runs import locate, map_segments
 
 
-def batch_visibility(w1: DataFrame, index: DataFrame) -> DataFrame:
+def batch_visibility(w1: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """For each batch with rows: the first run that sees it (job_ref >= batch).
 
-    Columns: job_ref, vis_ord (null when no run comes at or after it). Both
-    inputs are small (one row per batch), so the ordered window is cheap.
+    Columns: job_ref, vis_ord (null when no run comes at or after it).
+    ``batches`` (column job_ref) may name the batches with rows when they
+    are known from a per-batch table already; otherwise they are read off
+    ``w1``. Both sides are small (one row per batch), so the ordered window
+    is cheap.
     """
-    batches = w1.select("job_ref").distinct().select(
+    if batches is None:
+        batches = w1.select("job_ref").distinct()
+    batches = batches.select(
         "job_ref", F.lit(None).cast("int").alias("ord"), F.lit(0).alias("kind")
     )
     run_rows = index.select("job_ref", "ord", F.lit(1).alias("kind"))
@@ -215,7 +220,7 @@ def snapshot_history(
     )
 
 
-def known_ranges(w1: DataFrame, index: DataFrame) -> DataFrame:
+def known_ranges(w1: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Each parcel's last known row as a range of runs, evicted or not.
 
     The row of batch b is what the parcel's last known state holds at every
@@ -224,7 +229,7 @@ def known_ranges(w1: DataFrame, index: DataFrame) -> DataFrame:
     Columns: serial_number, numeration, updated_at, job_ref (the batch),
     vis_ord, end_ord.
     """
-    vis = batch_visibility(w1, index)
+    vis = batch_visibility(w1, index, batches)
     n = index.select(F.max("n_runs")).scalar()
     rows = w1.join(vis, "job_ref").where(F.col("vis_ord").isNotNull()).withColumn("n_runs", n)
     nxt = F.lead("vis_ord").over(Window.partitionBy("serial_number").orderBy("job_ref"))
@@ -241,14 +246,14 @@ def known_ranges(w1: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _raw_pieces(w1: DataFrame, index: DataFrame) -> DataFrame:
+def _raw_pieces(w1: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Known ranges cut where the routing version changes.
 
     A range touches a contiguous run of version stretches, found from the
     stretch numbers of its two ends; the (small) stretch table is joined by
     number, so no range join is needed.
     """
-    ranges = known_ranges(w1, index)
+    ranges = known_ranges(w1, index, batches)
     seg_of = index.select("ord", "seg")
     segs = map_segments(index)
     return (
@@ -266,18 +271,24 @@ def _raw_pieces(w1: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def route_pieces(w1: DataFrame, index: DataFrame, winners: DataFrame) -> DataFrame:
+def route_pieces(
+    w1: DataFrame, index: DataFrame, winners: DataFrame, batches: DataFrame | None = None
+) -> DataFrame:
     """Stretches of runs over which a parcel has one code and one version.
 
     Columns: serial_number, numeration, map_ref, from_ord, to_ord, and the
     winning entry (pos, port) of that code in that version, both null when
     the code is unmapped there.
     """
-    return _raw_pieces(w1, index).join(winners, ["map_ref", "numeration"], "left")
+    return _raw_pieces(w1, index, batches).join(winners, ["map_ref", "numeration"], "left")
 
 
 def route_history(
-    w1: DataFrame, index: DataFrame, maps: DataFrame, since: DataFrame | None = None
+    w1: DataFrame,
+    index: DataFrame,
+    maps: DataFrame,
+    since: DataFrame | None = None,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
     """Every route derivation: at each run, last known state joined to its map.
 
@@ -287,7 +298,7 @@ def route_history(
     ``since`` (one row, column ``_since``) only runs from that number on are
     produced. Columns: job_ref, map_ref, pos, serial_number, port.
     """
-    pieces = _raw_pieces(w1, index)
+    pieces = _raw_pieces(w1, index, batches)
     lo = F.col("from_ord")
     if since is not None:
         lo = F.greatest(lo, since.select("_since").scalar())
