@@ -53,6 +53,18 @@ def lookup_outcome_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scan_to_route_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful lookup: how long before the read the served port was derived.
+
+    Two ages are reported: since the run the read saw (how fresh the cache
+    was) and since the run that set the port the parcel still had (how long
+    the sorter's answer had been stable).
+    """
+    i = Inputs(spark, root)
+    hits = lk.lookups_as_of(i.scans, i.pieces, i.index, keep_run=True).where(F.col("status") == lk.OK)
+    return lk.route_age(hits, history.served_intervals(i.pieces, i.index), i.index)
+
+
 def export_routes(spark: SparkSession, root: str, as_of: str = LOOKUP_AS_OF) -> DataFrame:
     """The serial-to-port mapping as JSON objects, or status 'stale' or 'empty'."""
     i = Inputs(spark, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortroute.functions.columns import parse_instant, routing_code
+from sortroute.functions.columns import parse_instant, routing_code, utc_date
 from sortroute.jobs.inputs import Inputs
 from sortroute.operators import state as st
 from sortroute.operators.runs import locate
@@ -92,6 +92,32 @@ def route_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def served_port_changes_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of the runs: parcels given a first port, and ports changed.
+
+    Each served-port stretch after a parcel's first marks a change made by
+    the run that starts it. Counts are first taken per (day, parcel) and
+    then per day, so both steps combine partially before shuffling.
+    Columns: day, first_routes, port_changes, parcels_changed.
+    """
+    i = Inputs(spark, root)
+    spans = history.served_intervals(i.pieces, i.index)
+    start = i.index.select(F.col("ord").alias("from_ord"), F.col("run_at").alias("from_run_at"))
+    per_parcel = (
+        spans.join(start, "from_ord")
+        .groupBy(utc_date("from_run_at").alias("day"), "serial_number")
+        .agg(
+            F.count(F.when(F.col("stretch") == 1, 1)).alias("_first"),
+            F.count(F.when(F.col("stretch") > 1, 1)).alias("_changes"),
+        )
+    )
+    return per_parcel.groupBy("day").agg(
+        F.sum("_first").alias("first_routes"),
+        F.sum("_changes").alias("port_changes"),
+        F.count(F.when(F.col("_changes") > 0, 1)).alias("parcels_changed"),
+    )
+
+
 ROUTES_AS_OF = "2026-03-20T12:00:00Z"
 
 

@@ -346,7 +346,8 @@ def served_intervals(pieces: DataFrame, index: DataFrame) -> DataFrame:
 
     Within a piece the served port is the piece's own port, or, when its
     code is unmapped, the port carried from the last mapped piece. Columns:
-    serial_number, port, from_ord, to_ord.
+    serial_number, stretch (1 for the parcel's first port, counting up at
+    each change), port, from_ord, to_ord.
     """
     w = Window.partitionBy("serial_number").orderBy("from_ord")
     served = pieces.withColumn(
@@ -356,8 +357,8 @@ def served_intervals(pieces: DataFrame, index: DataFrame) -> DataFrame:
     islands = served.withColumn(
         "_new", F.coalesce(prev != F.col("served"), F.lit(True)).cast("int")
     ).withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return islands.groupBy("serial_number", "_grp").agg(
+    return islands.groupBy("serial_number", F.col("_grp").alias("stretch")).agg(
         F.first("served").alias("port"),
         F.min("from_ord").alias("from_ord"),
         F.max("to_ord").alias("to_ord"),
-    ).drop("_grp")
+    )
