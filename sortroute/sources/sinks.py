@@ -31,11 +31,13 @@ def _exists(df: DataFrame, path: str) -> bool:
 def write_version(df: DataFrame, path: str, keys: list[str]) -> None:
     """Store ``df`` under its version keys, replacing only the versions it holds.
 
-    Rows are first grouped by their keys so each version is written by one
-    task as a few files, instead of every task writing a file per version.
+    Rows are first grouped by their keys, so a version is written by few
+    tasks as few files instead of every task writing a file per version.
+    The grouping is a rebalance: adaptive execution merges small versions
+    into one task and splits a very large version over several.
     """
     (
-        df.repartition(*keys)
+        df.hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -74,6 +76,8 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     if _exists(df, path):
         stored = df.sparkSession.read.parquet(path).select(*key).distinct()
         fresh = df.join(stored, key, "left_anti")
+    if partition_by:
+        fresh = fresh.hint("rebalance", *partition_by)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
