@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 
-from sortroute.jobs import feed, lookups, reports, routes, state, timing
-
-JOBS = [
-    state.valid_updates,
-    state.latest_in_batch,
-    state.replay_snapshot_history,
-    state.accumulate_snapshot,
-    state.parcel_status_asof,
-    routes.derive_route_history,
-    routes.publish_current_routes,
-    routes.route_validity_intervals,
-    routes.routes_as_of,
-    routes.reroute_on_map_load,
-    lookups.serve_barcode_lookups,
-    lookups.lookup_routes,
-    lookups.export_routes,
-    timing.assign_windows,
-    timing.window_coverage,
-    feed.land_feed_pages,
-    reports.snapshot_eviction_counts,
-    reports.reappeared_parcels,
-    reports.refresh_status,
-]
+from sortroute.jobs import feed, lookups, pipeline, reports, routes, state, timing
+
+
+def _jobs():
+    """Every public job of (spark, root) returning a DataFrame; streams are left
+    out because they run when called."""
+    found = []
+    for module in (state, routes, lookups, timing, feed, reports, pipeline):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation in ("DataFrame", DataFrame):
+                found.append(fn)
+    return found
+
+
+JOBS = _jobs()
 
 
 def plan_text(df) -> str:
