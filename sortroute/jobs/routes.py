@@ -70,6 +70,14 @@ def port_load(spark: SparkSession, root: str) -> DataFrame:
     return _active_routes(Inputs(spark, root)).groupBy("port").agg(F.count(F.lit(1)).alias("parcels"))
 
 
+def port_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Active parcels per sorter port at every run: how each port's load moved."""
+    i = Inputs(spark, root)
+    load = history.port_load_history(i.w1, i.scans, i.index, i.winners)
+    runs = i.index.select("ord", "job_ref", "run_at")
+    return load.join(runs, "ord").select("job_ref", "run_at", "port", "parcels")
+
+
 def routing_codes(spark: SparkSession, root: str) -> DataFrame:
     """The routing code of every point name in the valid rows, with its row count."""
     v = Inputs(spark, root).valid

@@ -163,18 +163,17 @@ def _minus_exclusions(lo, hi, excl):
     return F.filter(pieces, lambda p: p["lo"] <= p["hi"])
 
 
-def snapshot_history(
+def snapshot_ranges(
     w1: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
 ) -> DataFrame:
-    """Every snapshot S(J) of every run J, equal to taking them one by one.
+    """The snapshots of all runs in compact form: each row holds over a run range.
 
     A batch row enters at its own run and is carried over the following
     runs up to its next run row and its expiry, except at runs held back by
     a recent scan. The carried range is cut by the serial's exclusion
-    ranges before it is expanded, so the (large) result is produced after
-    the last shuffle. With ``since`` (one row, column ``_since``: a run
-    number) only the snapshots from that run on are produced. Columns:
-    job_ref, serial_number, numeration, updated_at.
+    ranges. With ``since`` (one row, column ``_since``: a run number) only
+    runs from that number on are covered. Columns: serial_number,
+    numeration, updated_at, lo, hi (run numbers, inclusive).
     """
     rows = run_rows(w1, index)
     cap = locate(
@@ -196,27 +195,101 @@ def snapshot_history(
         start = since.select("_since").scalar()
         fresh = ranged.where(F.col("ord") >= start)
         first = F.greatest(first, start)
-    fresh = fresh.select("serial_number", "numeration", "updated_at", "ord")
+    fresh = fresh.select("serial_number", "numeration", "updated_at", F.col("ord").alias("lo"), F.col("ord").alias("hi"))
     carried = (
         ranged.where(F.col("carry_to") >= first)
         .select("serial_number", "numeration", "updated_at", first.alias("lo"), F.col("carry_to").alias("hi"))
         .join(exclusion_lists(scans, index), "serial_number", "left")
-        .transform(spread)
         .select(
             "serial_number",
             "numeration",
             "updated_at",
             F.explode(_minus_exclusions(F.col("lo"), F.col("hi"), F.col("excl"))).alias("p"),
         )
+        .select("serial_number", "numeration", "updated_at", F.col("p.lo").alias("lo"), F.col("p.hi").alias("hi"))
+    )
+    return fresh.unionByName(carried)
+
+
+def snapshot_history(
+    w1: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
+) -> DataFrame:
+    """Every snapshot S(J) of every run J, equal to taking them one by one.
+
+    The compact ranges of ``snapshot_ranges`` are expanded to one row per
+    run only after the last shuffle, so the (large) result is produced as
+    it is written. Columns: job_ref, serial_number, numeration, updated_at.
+    """
+    return (
+        snapshot_ranges(w1, scans, index, since)
+        .transform(spread)
         .select(
             "serial_number",
             "numeration",
             "updated_at",
-            F.explode(F.sequence(F.col("p.lo"), F.col("p.hi"))).alias("ord"),
+            F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("ord"),
+        )
+        .select(job_ref_of(index, F.col("ord")).alias("job_ref"), "serial_number", "numeration", "updated_at")
+    )
+
+
+def by_version(ranges: DataFrame, index: DataFrame) -> DataFrame:
+    """Run ranges (columns lo, hi) cut where the routing version changes.
+
+    Each output row keeps its input columns, with lo and hi narrowed to one
+    version stretch, and gains map_ref. A range touches a contiguous run of
+    stretches, found from the stretch numbers of its two ends; the stretch
+    table is as small as the run calendar and is joined by number, so no
+    range join is needed.
+    """
+    seg_of = index.select("ord", "seg")
+    keep = [c for c in ranges.columns if c not in ("lo", "hi")]
+    return (
+        ranges.join(seg_of.withColumnRenamed("ord", "lo").withColumnRenamed("seg", "seg_a"), "lo")
+        .join(seg_of.withColumnRenamed("ord", "hi").withColumnRenamed("seg", "seg_b"), "hi")
+        .withColumn("seg", F.explode(F.sequence("seg_a", "seg_b")))
+        .join(map_segments(index), "seg")
+        .select(
+            *keep,
+            "map_ref",
+            F.greatest("lo", "seg_from").alias("lo"),
+            F.least("hi", "seg_to").alias("hi"),
         )
     )
-    return fresh.unionByName(carried).select(
-        job_ref_of(index, F.col("ord")).alias("job_ref"), "serial_number", "numeration", "updated_at"
+
+
+def port_load_history(w1: DataFrame, scans: DataFrame, index: DataFrame, winners: DataFrame) -> DataFrame:
+    """Active parcels per sorter port at every run, without listing snapshots.
+
+    Snapshot ranges are cut by routing version and matched to the winning
+    entry of their code; each piece adds +1 at its first run and -1 after
+    its last. The events are summed per (port, run) with map-side combining,
+    and a running sum per port over at most one row per run gives the load,
+    which is then spread over the runs until the port's next change.
+    Columns: ord, port, parcels (runs where a port has no parcel are left
+    out).
+    """
+    pieces = by_version(snapshot_ranges(w1, scans, index).select("numeration", "lo", "hi"), index)
+    routed = pieces.join(winners.select("map_ref", "numeration", "port"), ["map_ref", "numeration"])
+    events = routed.select(
+        "port",
+        F.explode(
+            F.array(
+                F.struct(F.col("lo").alias("ord"), F.lit(1).alias("d")),
+                F.struct((F.col("hi") + 1).alias("ord"), F.lit(-1).alias("d")),
+            )
+        ).alias("e"),
+    ).groupBy("port", F.col("e.ord").alias("ord")).agg(F.sum("e.d").alias("d"))
+    w = Window.partitionBy("port").orderBy("ord")
+    n = index.select(F.max("n_runs")).scalar()
+    steps = events.select(
+        "port",
+        "ord",
+        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("parcels"),
+        F.coalesce(F.lead("ord").over(w) - 1, n).alias("until"),
+    ).where((F.col("parcels") > 0) & (F.col("ord") <= F.col("until")))
+    return steps.select("port", "parcels", F.explode(F.sequence("ord", "until")).alias("ord")).select(
+        "ord", "port", "parcels"
     )
 
 
@@ -247,27 +320,12 @@ def known_ranges(w1: DataFrame, index: DataFrame, batches: DataFrame | None = No
 
 
 def _raw_pieces(w1: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
-    """Known ranges cut where the routing version changes.
-
-    A range touches a contiguous run of version stretches, found from the
-    stretch numbers of its two ends; the (small) stretch table is joined by
-    number, so no range join is needed.
-    """
-    ranges = known_ranges(w1, index, batches)
-    seg_of = index.select("ord", "seg")
-    segs = map_segments(index)
-    return (
-        ranges.join(seg_of.withColumnRenamed("ord", "vis_ord").withColumnRenamed("seg", "seg_a"), "vis_ord")
-        .join(seg_of.withColumnRenamed("ord", "end_ord").withColumnRenamed("seg", "seg_b"), "end_ord")
-        .withColumn("seg", F.explode(F.sequence("seg_a", "seg_b")))
-        .join(segs, "seg")
-        .select(
-            "serial_number",
-            "numeration",
-            "map_ref",
-            F.greatest("vis_ord", "seg_from").alias("from_ord"),
-            F.least("end_ord", "seg_to").alias("to_ord"),
-        )
+    """Known ranges cut where the routing version changes."""
+    ranges = known_ranges(w1, index, batches).select(
+        "serial_number", "numeration", F.col("vis_ord").alias("lo"), F.col("end_ord").alias("hi")
+    )
+    return by_version(ranges, index).select(
+        "serial_number", "numeration", "map_ref", F.col("lo").alias("from_ord"), F.col("hi").alias("to_ord")
     )
 
 
