@@ -120,6 +120,25 @@ def test_snapshot_history_equals_step_by_step(spark, seed):
     assert got_counts == sizes
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_port_load_history_equals_counting_each_snapshot(spark, seed):
+    led, w1, index, sc, w1_rows, run_rows, scan_rows, maps = _inputs(spark, seed)
+    w1_rows = [(j, s, c, _naive(u).replace(tzinfo=run_rows[0][1].tzinfo)) for j, s, c, u in w1_rows]
+    version = {j: m for j, _, m in run_rows}
+    expected = {}
+    for j, snap in _model(w1_rows, run_rows, scan_rows):
+        winner = {}
+        for n, port in maps[version[j]]:
+            winner[n] = port
+        for code, _ in snap.values():
+            if code in winner:
+                key = (j, winner[code])
+                expected[key] = expected.get(key, 0) + 1
+    winners = winning_entries(load_routing_maps(led))
+    got = collect(history.port_load_history(w1, sc, index, winners), "ord", "port", "parcels")
+    assert got == sorted((j, port, n) for (j, port), n in expected.items())
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_route_history_and_served_routes(spark, seed):
     led, w1, index, sc, w1_rows, run_rows, scan_rows, maps = _inputs(spark, seed)
