@@ -85,6 +85,29 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     return fresh
 
 
+def append_decisions(df: DataFrame, path: str, keys: list[str], epoch: int) -> DataFrame:
+    """Log the decisions of micro-batch ``epoch``, one row per key.
+
+    Small per-key verdicts (one row per batch) go to a plain append-only log
+    instead of one folder per key: a re-decided key simply gets a newer row.
+    Appending is keyed on (keys, epoch), so a replayed micro-batch adds
+    nothing twice. Read with ``current_decisions``.
+    """
+    from pyspark.sql import functions as F
+
+    return append_new(df.withColumn("_epoch", F.lit(epoch).cast("long")), path, [*keys, "_epoch"])
+
+
+def current_decisions(spark, path: str, keys: list[str]) -> DataFrame:
+    """The newest logged decision per key, from ``append_decisions``."""
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(path)
+    cols = [c for c in log.columns if c not in keys and c != "_epoch"]
+    newest = log.groupBy(*keys).agg(F.max(F.struct("_epoch", *cols)).alias("_d"))
+    return newest.select(*keys, *[F.col(f"_d.{c}").alias(c) for c in cols])
+
+
 def read_version(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
