@@ -7,7 +7,7 @@ WITH valid AS (
                           WHERE serial_number IS NULL OR logistics_point_id IS NULL
                              OR logistics_point_name IS NULL OR updated_at IS NULL)
 ),
-w1 AS (
+newest_rows AS (
   SELECT job_ref, serial_number, code AS numeration, updated_at, seq
   FROM (SELECT *, row_number() OVER (PARTITION BY job_ref, serial_number
                                      ORDER BY updated_at DESC, seq DESC) AS rn
@@ -19,7 +19,7 @@ runs AS (
 ),
 last_run AS (SELECT * FROM runs WHERE job_ref = (SELECT max(job_ref) FROM runs)),
 rw AS (
-  SELECT w1.*, r.ord FROM w1 JOIN runs r USING (job_ref)
+  SELECT newest_rows.*, r.ord FROM newest_rows JOIN runs r USING (job_ref)
 ),
 rng AS (
   SELECT *, lead(ord) OVER (PARTITION BY serial_number ORDER BY ord) AS nxt FROM rw

@@ -70,7 +70,7 @@ landed AS (
   FROM parsed WHERE job_ref IN (SELECT job_ref FROM verdict WHERE registered AND ok_responses > 0 AND bad_records = 0)
 ),
 valid AS (SELECT * FROM valid0 UNION ALL SELECT * FROM landed WHERE job_ref IN (SELECT job_ref FROM added)),
-w1 AS (
+newest_rows AS (
   SELECT job_ref, serial_number, code AS numeration, updated_at, seq
   FROM (SELECT *, row_number() OVER (PARTITION BY job_ref, serial_number
                                      ORDER BY updated_at DESC, seq DESC) AS rn
@@ -80,13 +80,13 @@ w1 AS (
 runs AS (
   SELECT job_ref, run_at, map_ref, row_number() OVER (ORDER BY job_ref) AS ord FROM (SELECT job_ref, run_at, map_ref FROM batch_runs UNION ALL SELECT * FROM added)
 ),
-w1n AS (
-  SELECT *, lead(job_ref) OVER (PARTITION BY serial_number ORDER BY job_ref) AS next_job_ref FROM w1
+newest_next AS (
+  SELECT *, lead(job_ref) OVER (PARTITION BY serial_number ORDER BY job_ref) AS next_job_ref FROM newest_rows
 ),
 hist AS (
   SELECT r.job_ref, r.map_ref, m.pos, k.serial_number, m.port, r.ord
   FROM runs r
-  JOIN w1n k ON k.job_ref <= r.job_ref AND (k.next_job_ref IS NULL OR r.job_ref < k.next_job_ref)
+  JOIN newest_next k ON k.job_ref <= r.job_ref AND (k.next_job_ref IS NULL OR r.job_ref < k.next_job_ref)
   JOIN maps m ON m.job_ref = r.map_ref AND m.numeration = k.numeration
 ),
 current_routes AS (

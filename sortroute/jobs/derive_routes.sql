@@ -7,7 +7,7 @@ WITH valid AS (
                           WHERE serial_number IS NULL OR logistics_point_id IS NULL
                              OR logistics_point_name IS NULL OR updated_at IS NULL)
 ),
-w1 AS (
+newest_rows AS (
   SELECT job_ref, serial_number, code AS numeration, updated_at, seq
   FROM (SELECT *, row_number() OVER (PARTITION BY job_ref, serial_number
                                      ORDER BY updated_at DESC, seq DESC) AS rn
@@ -44,7 +44,7 @@ runs AS (
 ),
 last_run AS (SELECT * FROM runs WHERE job_ref = (SELECT max(job_ref) FROM runs)),
 known AS (
-  SELECT job_ref, serial_number, numeration, updated_at FROM w1
+  SELECT job_ref, serial_number, numeration, updated_at FROM newest_rows
   WHERE job_ref <= (SELECT job_ref FROM last_run)
   QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY job_ref DESC) = 1
 )

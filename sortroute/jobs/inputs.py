@@ -56,7 +56,7 @@ class Inputs:
         return valid_updates(self.updates, self.ledger)
 
     @cached_property
-    def w1(self) -> DataFrame:
+    def newest_rows(self) -> DataFrame:
         return latest_in_batch(self.valid)
 
     @cached_property
@@ -78,7 +78,7 @@ class Inputs:
 
     @cached_property
     def pieces(self) -> DataFrame:
-        return history.route_pieces(self.w1, self.index, self.winners, self.batches)
+        return history.route_pieces(self.newest_rows, self.index, self.winners, self.batches)
 
     @cached_property
     def last_run(self) -> DataFrame:

@@ -7,7 +7,7 @@ WITH valid AS (
                           WHERE serial_number IS NULL OR logistics_point_id IS NULL
                              OR logistics_point_name IS NULL OR updated_at IS NULL)
 ),
-w1 AS (
+newest_rows AS (
   SELECT job_ref, serial_number, code AS numeration, updated_at, seq
   FROM (SELECT *, row_number() OVER (PARTITION BY job_ref, serial_number
                                      ORDER BY updated_at DESC, seq DESC) AS rn
@@ -17,5 +17,5 @@ w1 AS (
 SELECT v.serial_number, min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
        count(DISTINCT (updated_at, logistics_point_id, logistics_point_name)) AS records,
        count(DISTINCT logistics_point_id) AS points, count(DISTINCT job_ref) AS batches,
-       (SELECT arg_max(numeration, job_ref) FROM w1 WHERE w1.serial_number = v.serial_number) AS last_numeration
+       (SELECT arg_max(numeration, job_ref) FROM newest_rows WHERE newest_rows.serial_number = v.serial_number) AS last_numeration
 FROM valid v GROUP BY v.serial_number

@@ -7,7 +7,7 @@ WITH valid AS (
                           WHERE serial_number IS NULL OR logistics_point_id IS NULL
                              OR logistics_point_name IS NULL OR updated_at IS NULL)
 ),
-w1 AS (
+newest_rows AS (
   SELECT job_ref, serial_number, code AS numeration, updated_at, seq
   FROM (SELECT *, row_number() OVER (PARTITION BY job_ref, serial_number
                                      ORDER BY updated_at DESC, seq DESC) AS rn
@@ -43,13 +43,13 @@ runs AS (
   SELECT job_ref, run_at, map_ref, row_number() OVER (ORDER BY job_ref) AS ord FROM batch_runs
 ),
 last_run AS (SELECT * FROM runs WHERE job_ref = (SELECT max(job_ref) FROM runs)),
-w1n AS (
-  SELECT *, lead(job_ref) OVER (PARTITION BY serial_number ORDER BY job_ref) AS next_job_ref FROM w1
+newest_next AS (
+  SELECT *, lead(job_ref) OVER (PARTITION BY serial_number ORDER BY job_ref) AS next_job_ref FROM newest_rows
 ),
 hist AS (
   SELECT r.job_ref, r.map_ref, m.pos, k.serial_number, m.port, r.ord
   FROM runs r
-  JOIN w1n k ON k.job_ref <= r.job_ref AND (k.next_job_ref IS NULL OR r.job_ref < k.next_job_ref)
+  JOIN newest_next k ON k.job_ref <= r.job_ref AND (k.next_job_ref IS NULL OR r.job_ref < k.next_job_ref)
   JOIN maps m ON m.job_ref = r.map_ref AND m.numeration = k.numeration
 ),
 current_routes AS (
@@ -58,7 +58,7 @@ current_routes AS (
   FROM hist GROUP BY serial_number
 ),
 rw AS (
-  SELECT w1.*, r.ord FROM w1 JOIN runs r USING (job_ref)
+  SELECT newest_rows.*, r.ord FROM newest_rows JOIN runs r USING (job_ref)
 ),
 rng AS (
   SELECT *, lead(ord) OVER (PARTITION BY serial_number ORDER BY ord) AS nxt FROM rw

@@ -20,18 +20,18 @@ QUANTILE_ACCURACY = 10_000
 def snapshot_eviction_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per run: prior rows and how many were dropped, superseded, carried; new and total rows."""
     i = Inputs(spark, root)
-    return counts.snapshot_eviction_counts(i.w1, i.scans, i.index)
+    return counts.snapshot_eviction_counts(i.newest_rows, i.scans, i.index)
 
 
 def reappeared_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Parcels carried back into a snapshot after a scan eviction, with when last seen."""
     i = Inputs(spark, root)
-    return counts.reappeared_parcels(i.w1, i.scans, i.index)
+    return counts.reappeared_parcels(i.newest_rows, i.scans, i.index)
 
 
 def _pending(i: Inputs) -> DataFrame:
     filled = (
-        counts.snapshot_eviction_counts(i.w1, i.scans, i.index)
+        counts.snapshot_eviction_counts(i.newest_rows, i.scans, i.index)
         .where(F.col("total") > 0)
         .select(F.col("job_ref").alias("id"))
     )
@@ -49,7 +49,7 @@ def pending_batches(spark: SparkSession, root: str) -> DataFrame:
 def refresh_status(spark: SparkSession, root: str) -> DataFrame:
     """High-water marks of snapshots, maps and derivations, the pending count, and whether routes are due."""
     i = Inputs(spark, root)
-    snaps = counts.snapshot_eviction_counts(i.w1, i.scans, i.index).where(F.col("total") > 0)
+    snaps = counts.snapshot_eviction_counts(i.newest_rows, i.scans, i.index).where(F.col("total") > 0)
     mapped = i.pieces.where(F.col("port").isNotNull())
     runs = i.index.select(F.col("ord").alias("to_ord"), "job_ref")
     derived = mapped.join(runs, "to_ord")
@@ -148,9 +148,9 @@ def batch_volume_report(spark: SparkSession, root: str) -> DataFrame:
 
 def late_update_report(spark: SparkSession, root: str) -> DataFrame:
     """Batch rows that replace a newer update of the same parcel from an earlier batch."""
-    w1 = Inputs(spark, root).w1
+    newest_rows = Inputs(spark, root).newest_rows
     w = Window.partitionBy("serial_number").orderBy("job_ref")
-    prev = w1.select(
+    prev = newest_rows.select(
         "serial_number", "job_ref", "updated_at",
         F.lag("job_ref").over(w).alias("prev_job_ref"),
         F.lag("updated_at").over(w).alias("prev_updated_at"),
@@ -195,7 +195,7 @@ def parcel_journey(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("logistics_point_id").alias("points"),
         F.countDistinct("job_ref").alias("batches"),
     )
-    last = i.w1.groupBy("serial_number").agg(F.max(F.struct("job_ref", "numeration")).alias("_l"))
+    last = i.newest_rows.groupBy("serial_number").agg(F.max(F.struct("job_ref", "numeration")).alias("_l"))
     return agg.join(last, "serial_number").select(
         "serial_number", "first_updated_at", "last_updated_at", "records", "points", "batches",
         F.col("_l.numeration").alias("last_numeration"),
@@ -230,7 +230,7 @@ def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated p50, p90 and p99 per UTC run day of the delay from update to processing run."""
     i = Inputs(spark, root)
     runs = i.runs.select("job_ref", "run_at")
-    lag = i.w1.join(runs, "job_ref").select(
+    lag = i.newest_rows.join(runs, "job_ref").select(
         utc_date("run_at").alias("day"),
         ((F.unix_micros("run_at") - F.unix_micros("updated_at")) / F.lit(1e6)).alias("lag"),
     )

@@ -26,7 +26,7 @@ def select_map_version(spark: SparkSession, root: str) -> DataFrame:
 def derive_route_history(spark: SparkSession, root: str) -> DataFrame:
     """Every route derivation: at each run, last known state joined to its version."""
     i = Inputs(spark, root)
-    return history.route_history(i.w1, i.index, i.maps, batches=i.batches)
+    return history.route_history(i.newest_rows, i.index, i.maps, batches=i.batches)
 
 
 def publish_current_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def derive_routes(spark: SparkSession, root: str) -> DataFrame:
     Unmapped parcels vanish; a code with k entries gives k rows.
     """
     i = Inputs(spark, root)
-    known = st.last_known_state(i.w1, i.last_run)
+    known = st.last_known_state(i.newest_rows, i.last_run)
     entries = _last_map_entries(i).select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
     run = i.last_run.select("job_ref").scalar()
     return known.join(entries, "numeration").select(
@@ -55,7 +55,7 @@ def derive_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _active_routes(i: Inputs) -> DataFrame:
-    snap = st.snapshot_at(i.w1, i.scans, i.index, i.last_run)
+    snap = st.snapshot_at(i.newest_rows, i.scans, i.index, i.last_run)
     win = i.winners.join(i.last_run.select("map_ref"), "map_ref")
     return snap.join(win, "numeration").select("serial_number", "port", "pos")
 
@@ -73,7 +73,7 @@ def port_load(spark: SparkSession, root: str) -> DataFrame:
 def port_load_history(spark: SparkSession, root: str) -> DataFrame:
     """Active parcels per sorter port at every run: how each port's load moved."""
     i = Inputs(spark, root)
-    load = history.port_load_history(i.w1, i.scans, i.index, i.winners)
+    load = history.port_load_history(i.newest_rows, i.scans, i.index, i.winners)
     runs = i.index.select("ord", "job_ref", "run_at")
     return load.join(runs, "ord").select("job_ref", "run_at", "port", "parcels")
 
@@ -157,7 +157,7 @@ def reroute_impact(spark: SparkSession, root: str) -> DataFrame:
     pair = versions.orderBy(F.col("map_ref").desc()).limit(1).select(
         F.col("map_ref").alias("new_ref"), F.col("prev_map_ref").alias("old_ref")
     )
-    known = st.last_known_state(i.w1, i.last_run).select(
+    known = st.last_known_state(i.newest_rows, i.last_run).select(
         "*", pair.select("new_ref").scalar().alias("new_ref"), pair.select("old_ref").scalar().alias("old_ref")
     )
     new = i.winners.select(F.col("map_ref").alias("new_ref"), "numeration", F.col("port").alias("new_port"))
@@ -216,7 +216,7 @@ def code_fanout(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_codes(spark: SparkSession, root: str) -> DataFrame:
     """Codes of known parcels that the version in force at the last run does not map."""
     i = Inputs(spark, root)
-    known = st.last_known_state(i.w1, i.last_run)
+    known = st.last_known_state(i.newest_rows, i.last_run)
     mapped = _last_map_entries(i).select("numeration").distinct()
     return (
         known.join(mapped, "numeration", "left_anti")
@@ -240,7 +240,7 @@ def reroute_on_map_load(spark: SparkSession, root: str) -> DataFrame:
         lg.valid_map_versions(i.maps).join(created, "map_ref"), "created_at", i.index, "load_ord"
     ).where(F.col("load_ord").isNotNull())
     ords = loads.agg(F.array_sort(F.collect_set("load_ord"))).scalar()
-    ranges = history.known_ranges(i.w1, i.index).withColumn("_ords", ords)
+    ranges = history.known_ranges(i.newest_rows, i.index).withColumn("_ords", ords)
     hit = ranges.select(
         "serial_number",
         "numeration",

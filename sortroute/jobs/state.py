@@ -24,65 +24,65 @@ def rejected_update_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_in_batch(spark: SparkSession, root: str) -> DataFrame:
     """Newest update per parcel within each batch, with its routing code."""
-    return Inputs(spark, root).w1
+    return Inputs(spark, root).newest_rows
 
 
 def replay_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot of every run, equal to taking them batch by batch."""
     i = Inputs(spark, root)
-    return history.snapshot_history(i.w1, i.scans, i.index)
+    return history.snapshot_history(i.newest_rows, i.scans, i.index)
 
 
 def accumulate_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot after the last run: carried rows minus evictions, plus the batch."""
     i = Inputs(spark, root)
-    return st.snapshot_at(i.w1, i.scans, i.index, i.last_run)
+    return st.snapshot_at(i.newest_rows, i.scans, i.index, i.last_run)
 
 
 def prior_state(spark: SparkSession, root: str) -> DataFrame:
     """Each parcel's row from the newest snapshot before the last run that holds it."""
     i = Inputs(spark, root)
-    return st.prior_state(i.w1, i.scans, i.index, i.last_run)
+    return st.prior_state(i.newest_rows, i.scans, i.index, i.last_run)
 
 
 def drop_scanned(spark: SparkSession, root: str) -> DataFrame:
     """Prior rows minus parcels scanned in the 7 days up to the last run."""
     i = Inputs(spark, root)
-    return st.drop_scanned(st.prior_state(i.w1, i.scans, i.index, i.last_run), i.scans, i.last_run)
+    return st.drop_scanned(st.prior_state(i.newest_rows, i.scans, i.index, i.last_run), i.scans, i.last_run)
 
 
 def drop_expired(spark: SparkSession, root: str) -> DataFrame:
     """Prior rows updated within 21 days of the last run."""
     i = Inputs(spark, root)
-    return st.drop_expired(st.prior_state(i.w1, i.scans, i.index, i.last_run), i.last_run)
+    return st.drop_expired(st.prior_state(i.newest_rows, i.scans, i.index, i.last_run), i.last_run)
 
 
 def drop_superseded(spark: SparkSession, root: str) -> DataFrame:
     """Prior rows whose parcel the last batch does not report again."""
     i = Inputs(spark, root)
-    prior = st.prior_state(i.w1, i.scans, i.index, i.last_run)
-    return st.drop_superseded(prior, st.batch_rows_at(i.w1, i.last_run))
+    prior = st.prior_state(i.newest_rows, i.scans, i.index, i.last_run)
+    return st.drop_superseded(prior, st.batch_rows_at(i.newest_rows, i.last_run))
 
 
 def merge_state(spark: SparkSession, root: str) -> DataFrame:
     """Upsert without eviction: prior rows not in the last batch plus the batch."""
     i = Inputs(spark, root)
-    prior = st.prior_state(i.w1, i.scans, i.index, i.last_run)
-    return st.merge_state(prior, st.batch_rows_at(i.w1, i.last_run), i.last_run)
+    prior = st.prior_state(i.newest_rows, i.scans, i.index, i.last_run)
+    return st.merge_state(prior, st.batch_rows_at(i.newest_rows, i.last_run), i.last_run)
 
 
 def last_known_state(spark: SparkSession, root: str) -> DataFrame:
     """Last-written row of every parcel up to the last run, evicted or not."""
     i = Inputs(spark, root)
-    return st.last_known_state(i.w1, i.last_run)
+    return st.last_known_state(i.newest_rows, i.last_run)
 
 
 def parcel_status_asof(spark: SparkSession, root: str) -> DataFrame:
     """Status of every known parcel at the last run: active, scanned, expired or evicted."""
     i = Inputs(spark, root)
     run = i.last_run
-    known = st.last_known_state(i.w1, run)
-    active = st.snapshot_at(i.w1, i.scans, i.index, run).select(
+    known = st.last_known_state(i.newest_rows, run)
+    active = st.snapshot_at(i.newest_rows, i.scans, i.index, run).select(
         "serial_number", F.lit(True).alias("_active")
     )
     recent = st.scanned_at(i.scans, run).withColumn("_scanned", F.lit(True))

@@ -17,7 +17,7 @@ from sortroute.plans.history import exclusion_lists, job_ref_of, run_rows
 SNAPSHOT_COLUMNS = ("job_ref", "serial_number", "numeration", "updated_at")
 
 
-def prior_state(w1: DataFrame, scans: DataFrame, index: DataFrame, run: DataFrame) -> DataFrame:
+def prior_state(newest_rows: DataFrame, scans: DataFrame, index: DataFrame, run: DataFrame) -> DataFrame:
     """Each parcel's carried row before ``run`` (one row: ord, job_ref, run_at).
 
     The row is the parcel's row in the newest earlier snapshot that holds it,
@@ -28,7 +28,7 @@ def prior_state(w1: DataFrame, scans: DataFrame, index: DataFrame, run: DataFram
     Columns: job_ref, serial_number, numeration, updated_at.
     """
     at = run.select("ord").scalar()
-    rows = run_rows(w1, index).where(F.col("ord") < at).withColumn("at_ord", at)
+    rows = run_rows(newest_rows, index).where(F.col("ord") < at).withColumn("at_ord", at)
     latest = rows.groupBy("serial_number").agg(
         F.max(F.struct("ord", "numeration", "updated_at", "at_ord")).alias("r")
     ).select("serial_number", "r.*")
@@ -56,9 +56,9 @@ def prior_state(w1: DataFrame, scans: DataFrame, index: DataFrame, run: DataFram
     )
 
 
-def batch_rows_at(w1: DataFrame, run: DataFrame) -> DataFrame:
-    """W1 rows of the run's own batch: job_ref, serial_number, numeration, updated_at."""
-    return w1.join(run.select("job_ref"), "job_ref").select(*SNAPSHOT_COLUMNS)
+def batch_rows_at(newest_rows: DataFrame, run: DataFrame) -> DataFrame:
+    """Newest rows of the run's own batch: job_ref, serial_number, numeration, updated_at."""
+    return newest_rows.join(run.select("job_ref"), "job_ref").select(*SNAPSHOT_COLUMNS)
 
 
 def scanned_at(scans: DataFrame, run: DataFrame) -> DataFrame:
@@ -94,21 +94,21 @@ def merge_state(carried: DataFrame, batch: DataFrame, run: DataFrame) -> DataFra
     return rows.select(j.alias("job_ref"), "serial_number", "numeration", "updated_at")
 
 
-def snapshot_at(w1: DataFrame, scans: DataFrame, index: DataFrame, run: DataFrame) -> DataFrame:
+def snapshot_at(newest_rows: DataFrame, scans: DataFrame, index: DataFrame, run: DataFrame) -> DataFrame:
     """S(J) for one run: carried rows that survive both filters, plus the batch."""
-    prior = prior_state(w1, scans, index, run)
+    prior = prior_state(newest_rows, scans, index, run)
     carried = drop_expired(drop_scanned(prior, scans, run), run)
-    return merge_state(carried, batch_rows_at(w1, run), run)
+    return merge_state(carried, batch_rows_at(newest_rows, run), run)
 
 
-def last_known_state(w1: DataFrame, run: DataFrame) -> DataFrame:
+def last_known_state(newest_rows: DataFrame, run: DataFrame) -> DataFrame:
     """Each parcel's row from its greatest batch at or before the run.
 
     Scans and age remove nothing here. Columns: job_ref (the batch),
     serial_number, numeration, updated_at.
     """
     bound = run.select("job_ref").scalar()
-    rows = w1.where(F.col("job_ref") <= bound)
+    rows = newest_rows.where(F.col("job_ref") <= bound)
     best = rows.groupBy("serial_number").agg(
         F.max(F.struct("job_ref", "numeration", "updated_at")).alias("r")
     )
@@ -125,9 +125,9 @@ def last_scan_before(scans: DataFrame, run: DataFrame) -> DataFrame:
     )
 
 
-def first_appearance(w1: DataFrame, index: DataFrame) -> DataFrame:
+def first_appearance(newest_rows: DataFrame, index: DataFrame) -> DataFrame:
     """Per serial, the first run whose batch holds it: serial_number, first_ord."""
-    return run_rows(w1, index).groupBy("serial_number").agg(F.min("ord").alias("first_ord"))
+    return run_rows(newest_rows, index).groupBy("serial_number").agg(F.min("ord").alias("first_ord"))
 
 
 __all__ = [

@@ -23,13 +23,13 @@ CLASSES = ["prior", "expired_all", "superseded_all", "new_rows", "scanned", "sca
 _EMPTY = "array<struct<first_ord:int,last_ord:int>>"
 
 
-def rows_with_cap(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
+def rows_with_cap(newest_rows: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
     """Run rows with next_ord (null if none), prior_end, cap_ord and the serial's exclusions.
 
     [ord + 1, prior_end] are the runs at which this row is the parcel's
     prior row; cap_ord is the last run before its expiry.
     """
-    rows = run_rows(w1, index)
+    rows = run_rows(newest_rows, index)
     rows = rows.withColumn(
         "next_ord", F.lead("ord").over(Window.partitionBy("serial_number").orderBy("ord"))
     ).withColumn("prior_end", F.coalesce(F.col("next_ord"), F.col("end_ord")))
@@ -50,9 +50,9 @@ def _event(what: str, lo, hi, when=None):
     ]
 
 
-def snapshot_eviction_counts(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
+def snapshot_eviction_counts(newest_rows: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
     """Per run: prior_rows, dropped_scanned, dropped_expired, superseded, carried, new_rows, total."""
-    r = rows_with_cap(w1, scans, index)
+    r = rows_with_cap(newest_rows, scans, index)
     ord_, end, cap, nxt = F.col("ord"), F.col("prior_end"), F.col("cap_ord"), F.col("next_ord")
     exp_lo = F.greatest(ord_, cap) + 1
     fixed = (
@@ -110,7 +110,7 @@ def snapshot_eviction_counts(w1: DataFrame, scans: DataFrame, index: DataFrame)
     )
 
 
-def reappeared_parcels(w1: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
+def reappeared_parcels(newest_rows: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
     """Carried snapshot rows whose parcel was absent from the previous run's snapshot.
 
     Within one batch row's carried stretch only a scan exclusion can open a
@@ -118,7 +118,7 @@ def reappeared_parcels(w1: DataFrame, scans: DataFrame, index: DataFrame) -> Dat
     ends inside the stretch. Columns: job_ref, serial_number,
     last_seen_job_ref.
     """
-    r = rows_with_cap(w1, scans, index).withColumn("carry_to", F.least("end_ord", "cap_ord"))
+    r = rows_with_cap(newest_rows, scans, index).withColumn("carry_to", F.least("end_ord", "cap_ord"))
     back = r.select(
         "serial_number",
         "ord",

@@ -33,17 +33,17 @@ from sortroute.functions.zones import EXPIRY, SCAN_LOOKBACK
 from sortroute.operators.runs import locate, map_segments
 
 
-def batch_visibility(w1: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+def batch_visibility(newest_rows: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """For each batch with rows: the first run that sees it (job_ref >= batch).
 
     Columns: job_ref, vis_ord (null when no run comes at or after it).
     ``batches`` (column job_ref) may name the batches with rows when they
     are known from a per-batch table already; otherwise they are read off
-    ``w1``. Both sides are small (one row per batch), so the ordered window
+    ``newest_rows``. Both sides are small (one row per batch), so the ordered window
     is cheap.
     """
     if batches is None:
-        batches = w1.select("job_ref").distinct()
+        batches = newest_rows.select("job_ref").distinct()
     batches = batches.select(
         "job_ref", F.lit(None).cast("int").alias("ord"), F.lit(0).alias("kind")
     )
@@ -55,14 +55,14 @@ def batch_visibility(w1: DataFrame, index: DataFrame, batches: DataFrame | None
     return both.where(F.col("kind") == 0).select("job_ref", "vis_ord")
 
 
-def run_rows(w1: DataFrame, index: DataFrame) -> DataFrame:
+def run_rows(newest_rows: DataFrame, index: DataFrame) -> DataFrame:
     """Batch rows of parcels for batches that are runs, with the run's ord.
 
     Columns: serial_number, numeration, updated_at, job_ref, ord, end_ord,
     where [ord, end_ord] are the runs until the parcel's next run row.
     """
     runs = index.select("job_ref", "ord", "n_runs")
-    rows = w1.join(runs, "job_ref")
+    rows = newest_rows.join(runs, "job_ref")
     nxt = F.lead("ord").over(Window.partitionBy("serial_number").orderBy("ord"))
     return rows.select(
         "serial_number",
@@ -164,7 +164,7 @@ def _minus_exclusions(lo, hi, excl):
 
 
 def snapshot_ranges(
-    w1: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
+    newest_rows: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
 ) -> DataFrame:
     """The snapshots of all runs in compact form: each row holds over a run range.
 
@@ -175,7 +175,7 @@ def snapshot_ranges(
     runs from that number on are covered. Columns: serial_number,
     numeration, updated_at, lo, hi (run numbers, inclusive).
     """
-    rows = run_rows(w1, index)
+    rows = run_rows(newest_rows, index)
     cap = locate(
         rows.withColumn("_expires", F.col("updated_at") + F.lit(EXPIRY)),
         "_expires",
@@ -212,7 +212,7 @@ def snapshot_ranges(
 
 
 def snapshot_history(
-    w1: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
+    newest_rows: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
 ) -> DataFrame:
     """Every snapshot S(J) of every run J, equal to taking them one by one.
 
@@ -221,7 +221,7 @@ def snapshot_history(
     it is written. Columns: job_ref, serial_number, numeration, updated_at.
     """
     return (
-        snapshot_ranges(w1, scans, index, since)
+        snapshot_ranges(newest_rows, scans, index, since)
         .transform(spread)
         .select(
             "serial_number",
@@ -258,7 +258,7 @@ def by_version(ranges: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def port_load_history(w1: DataFrame, scans: DataFrame, index: DataFrame, winners: DataFrame) -> DataFrame:
+def port_load_history(newest_rows: DataFrame, scans: DataFrame, index: DataFrame, winners: DataFrame) -> DataFrame:
     """Active parcels per sorter port at every run, without listing snapshots.
 
     Snapshot ranges are cut by routing version and matched to the winning
@@ -269,7 +269,7 @@ def port_load_history(w1: DataFrame, scans: DataFrame, index: DataFrame, winners
     Columns: ord, port, parcels (runs where a port has no parcel are left
     out).
     """
-    pieces = by_version(snapshot_ranges(w1, scans, index).select("numeration", "lo", "hi"), index)
+    pieces = by_version(snapshot_ranges(newest_rows, scans, index).select("numeration", "lo", "hi"), index)
     routed = pieces.join(winners.select("map_ref", "numeration", "port"), ["map_ref", "numeration"])
     events = routed.select(
         "port",
@@ -293,7 +293,7 @@ def port_load_history(w1: DataFrame, scans: DataFrame, index: DataFrame, winners
     )
 
 
-def known_ranges(w1: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+def known_ranges(newest_rows: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Each parcel's last known row as a range of runs, evicted or not.
 
     The row of batch b is what the parcel's last known state holds at every
@@ -302,9 +302,9 @@ def known_ranges(w1: DataFrame, index: DataFrame, batches: DataFrame | None = No
     Columns: serial_number, numeration, updated_at, job_ref (the batch),
     vis_ord, end_ord.
     """
-    vis = batch_visibility(w1, index, batches)
+    vis = batch_visibility(newest_rows, index, batches)
     n = index.select(F.max("n_runs")).scalar()
-    rows = w1.join(vis, "job_ref").where(F.col("vis_ord").isNotNull()).withColumn("n_runs", n)
+    rows = newest_rows.join(vis, "job_ref").where(F.col("vis_ord").isNotNull()).withColumn("n_runs", n)
     nxt = F.lead("vis_ord").over(Window.partitionBy("serial_number").orderBy("job_ref"))
     return (
         rows.select(
@@ -319,9 +319,9 @@ def known_ranges(w1: DataFrame, index: DataFrame, batches: DataFrame | None = No
     )
 
 
-def _raw_pieces(w1: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+def _raw_pieces(newest_rows: DataFrame, index: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Known ranges cut where the routing version changes."""
-    ranges = known_ranges(w1, index, batches).select(
+    ranges = known_ranges(newest_rows, index, batches).select(
         "serial_number", "numeration", F.col("vis_ord").alias("lo"), F.col("end_ord").alias("hi")
     )
     return by_version(ranges, index).select(
@@ -330,7 +330,7 @@ def _raw_pieces(w1: DataFrame, index: DataFrame, batches: DataFrame | None = Non
 
 
 def route_pieces(
-    w1: DataFrame, index: DataFrame, winners: DataFrame, batches: DataFrame | None = None
+    newest_rows: DataFrame, index: DataFrame, winners: DataFrame, batches: DataFrame | None = None
 ) -> DataFrame:
     """Stretches of runs over which a parcel has one code and one version.
 
@@ -338,11 +338,11 @@ def route_pieces(
     winning entry (pos, port) of that code in that version, both null when
     the code is unmapped there.
     """
-    return _raw_pieces(w1, index, batches).join(winners, ["map_ref", "numeration"], "left")
+    return _raw_pieces(newest_rows, index, batches).join(winners, ["map_ref", "numeration"], "left")
 
 
 def route_history(
-    w1: DataFrame,
+    newest_rows: DataFrame,
     index: DataFrame,
     maps: DataFrame,
     since: DataFrame | None = None,
@@ -356,7 +356,7 @@ def route_history(
     ``since`` (one row, column ``_since``) only runs from that number on are
     produced. Columns: job_ref, map_ref, pos, serial_number, port.
     """
-    pieces = _raw_pieces(w1, index, batches)
+    pieces = _raw_pieces(newest_rows, index, batches)
     lo = F.col("from_ord")
     if since is not None:
         lo = F.greatest(lo, since.select("_since").scalar())

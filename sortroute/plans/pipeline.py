@@ -114,16 +114,16 @@ def run_batches(
     added = new_runs(ledger, runs, pages, maps, run_at, limit_one)
     landed = landed_valid(pages, ledger).join(added.select("job_ref"), "job_ref", "left_semi")
     stored = valid_updates(updates, ledger)
-    w1 = latest_in_batch(stored.unionByName(landed))
+    newest_rows = latest_in_batch(stored.unionByName(landed))
     all_runs = runs.select(*RUN_COLUMNS).unionByName(added)
     index = run_index(all_runs)
     since = index.join(added.select("job_ref"), "job_ref").agg(F.min("ord").alias("_since"))
-    pieces = history.route_pieces(w1, index, winning_entries(maps))
+    pieces = history.route_pieces(newest_rows, index, winning_entries(maps))
     return RunResult(
         runs=added,
         landed=landed.drop("code"),
-        snapshot=history.snapshot_history(w1, scans, index, since),
-        derivation=history.route_history(w1, index, maps, since),
+        snapshot=history.snapshot_history(newest_rows, scans, index, since),
+        derivation=history.route_history(newest_rows, index, maps, since),
         routes=history.current_routes(pieces, index),
         blocked=blocking_batch(ledger, runs, pages),
     )

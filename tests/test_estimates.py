@@ -34,7 +34,7 @@ def test_lag_quantiles_within_rank_tolerance(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = {r["day"]: r for r in reports.approx_lag_quantiles(spark, root).collect()}
     i = Inputs(spark, root)
-    lags = i.w1.join(i.runs, "job_ref").select(
+    lags = i.newest_rows.join(i.runs, "job_ref").select(
         utc_date("run_at").alias("day"),
         ((F.unix_micros("run_at") - F.unix_micros("updated_at")) / F.lit(1e6)).alias("lag"),
     )

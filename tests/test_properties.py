@@ -46,9 +46,9 @@ def _case(seed):
     return rows, run_rows, scan_rows, maps
 
 
-def _model(w1, run_rows, scan_rows):
+def _model(newest_rows, run_rows, scan_rows):
     by_batch = {}
-    for j, s, code, upd in w1:
+    for j, s, code, upd in newest_rows:
         by_batch.setdefault(j, {})[s] = (code, upd)
     snaps = []
     for j, at, _ in sorted(run_rows):
@@ -70,11 +70,11 @@ def _model(w1, run_rows, scan_rows):
     return snaps
 
 
-def _routes_model(w1, run_rows, maps):
+def _routes_model(newest_rows, run_rows, maps):
     derivations = []
     for j, _, m in sorted(run_rows):
         known = {}
-        for b, s, code, _ in sorted(w1):
+        for b, s, code, _ in sorted(newest_rows):
             if b <= j:
                 known[s] = code
         for s, code in known.items():
@@ -87,11 +87,11 @@ def _routes_model(w1, run_rows, maps):
 def _inputs(spark, seed):
     rows, run_rows, scan_rows, maps = _case(seed)
     led = ledger(spark, range(1, 13), maps=maps)
-    w1 = latest_in_batch(valid_updates(updates(spark, rows), led))
+    newest_rows = latest_in_batch(valid_updates(updates(spark, rows), led))
     index = run_index(runs(spark, run_rows))
     sc = scans(spark, scan_rows or [(0, "none", t(1))])
-    w1_rows = [(r["job_ref"], r["serial_number"], r["numeration"], r["updated_at"]) for r in w1.collect()]
-    return led, w1, index, sc, w1_rows, run_rows, scan_rows, maps
+    newest_tuples = [(r["job_ref"], r["serial_number"], r["numeration"], r["updated_at"]) for r in newest_rows.collect()]
+    return led, newest_rows, index, sc, newest_tuples, run_rows, scan_rows, maps
 
 
 def _naive(ts):
@@ -100,33 +100,33 @@ def _naive(ts):
 
 @pytest.mark.parametrize("seed", range(6))
 def test_snapshot_history_equals_step_by_step(spark, seed):
-    led, w1, index, sc, w1_rows, run_rows, scan_rows, _ = _inputs(spark, seed)
-    w1_rows = [(j, s, c, _naive(u).replace(tzinfo=run_rows[0][1].tzinfo)) for j, s, c, u in w1_rows]
-    expected = sorted((j, s, c) for j, snap in _model(w1_rows, run_rows, scan_rows) for s, (c, _) in snap.items())
-    got = collect(history.snapshot_history(w1, sc, index), "job_ref", "serial_number", "numeration")
+    led, newest_rows, index, sc, newest_tuples, run_rows, scan_rows, _ = _inputs(spark, seed)
+    newest_tuples = [(j, s, c, _naive(u).replace(tzinfo=run_rows[0][1].tzinfo)) for j, s, c, u in newest_tuples]
+    expected = sorted((j, s, c) for j, snap in _model(newest_tuples, run_rows, scan_rows) for s, (c, _) in snap.items())
+    got = collect(history.snapshot_history(newest_rows, sc, index), "job_ref", "serial_number", "numeration")
     assert got == expected
     last = index.where(F.col("ord") == F.col("n_runs")).select("job_ref", "run_at", "map_ref", "ord")
     final = [x for x in expected if x[0] == 12]
-    assert collect(snapshot_at(w1, sc, index, last), "job_ref", "serial_number", "numeration") == final
+    assert collect(snapshot_at(newest_rows, sc, index, last), "job_ref", "serial_number", "numeration") == final
     # The prior row of every parcel comes from the newest earlier snapshot holding it.
-    model = _model(w1_rows, run_rows, scan_rows)
+    model = _model(newest_tuples, run_rows, scan_rows)
     newest = {}
     for j, snap in model[:-1]:
         for s in snap:
             newest[s] = j
-    assert collect(prior_state(w1, sc, index, last), "serial_number", "job_ref") == sorted(newest.items())
+    assert collect(prior_state(newest_rows, sc, index, last), "serial_number", "job_ref") == sorted(newest.items())
     sizes = {j: len(snap) for j, snap in model}
-    got_counts = {r["job_ref"]: r["total"] for r in counts.snapshot_eviction_counts(w1, sc, index).collect()}
+    got_counts = {r["job_ref"]: r["total"] for r in counts.snapshot_eviction_counts(newest_rows, sc, index).collect()}
     assert got_counts == sizes
 
 
 @pytest.mark.parametrize("seed", range(4))
 def test_port_load_history_equals_counting_each_snapshot(spark, seed):
-    led, w1, index, sc, w1_rows, run_rows, scan_rows, maps = _inputs(spark, seed)
-    w1_rows = [(j, s, c, _naive(u).replace(tzinfo=run_rows[0][1].tzinfo)) for j, s, c, u in w1_rows]
+    led, newest_rows, index, sc, newest_tuples, run_rows, scan_rows, maps = _inputs(spark, seed)
+    newest_tuples = [(j, s, c, _naive(u).replace(tzinfo=run_rows[0][1].tzinfo)) for j, s, c, u in newest_tuples]
     version = {j: m for j, _, m in run_rows}
     expected = {}
-    for j, snap in _model(w1_rows, run_rows, scan_rows):
+    for j, snap in _model(newest_tuples, run_rows, scan_rows):
         winner = {}
         for n, port in maps[version[j]]:
             winner[n] = port
@@ -135,33 +135,33 @@ def test_port_load_history_equals_counting_each_snapshot(spark, seed):
                 key = (j, winner[code])
                 expected[key] = expected.get(key, 0) + 1
     winners = winning_entries(load_routing_maps(led))
-    got = collect(history.port_load_history(w1, sc, index, winners), "ord", "port", "parcels")
+    got = collect(history.port_load_history(newest_rows, sc, index, winners), "ord", "port", "parcels")
     assert got == sorted((j, port, n) for (j, port), n in expected.items())
 
 
 @pytest.mark.parametrize("seed", range(4))
 def test_route_history_and_served_routes(spark, seed):
-    led, w1, index, sc, w1_rows, run_rows, scan_rows, maps = _inputs(spark, seed)
-    expected = sorted(_routes_model(w1_rows, run_rows, maps))
+    led, newest_rows, index, sc, newest_tuples, run_rows, scan_rows, maps = _inputs(spark, seed)
+    expected = sorted(_routes_model(newest_tuples, run_rows, maps))
     m = load_routing_maps(led)
-    got = collect(history.route_history(w1, index, m), "job_ref", "map_ref", "pos", "serial_number", "port")
+    got = collect(history.route_history(newest_rows, index, m), "job_ref", "map_ref", "pos", "serial_number", "port")
     assert got == expected
     best = {}
     for j, mp, pos, s, port in expected:
         if s not in best or (j, pos) > best[s][:2]:
             best[s] = (j, pos, port, mp)
-    pieces = history.route_pieces(w1, index, winning_entries(m))
+    pieces = history.route_pieces(newest_rows, index, winning_entries(m))
     cur = collect(history.current_routes(pieces, index), "serial_number", "port", "job_ref", "map_ref")
     assert cur == sorted((s, v[2], v[0], v[3]) for s, v in best.items())
 
 
 @pytest.mark.parametrize("seed", range(3))
 def test_lookups_as_of_equal_brute_force(spark, seed):
-    led, w1, index, sc, w1_rows, run_rows, _, maps = _inputs(spark, seed)
+    led, newest_rows, index, sc, newest_tuples, run_rows, _, maps = _inputs(spark, seed)
     rnd = random.Random(seed)
     reqs = [(k, f"S{rnd.randint(0, 8)}", run_rows[0][1] + timedelta(hours=rnd.randint(-5, 24 * 40))) for k in range(60)]
     reqs += [(100 + k, "S1", run_rows[k][1]) for k in range(3)]
-    derivs = _routes_model(w1_rows, run_rows, maps)
+    derivs = _routes_model(newest_tuples, run_rows, maps)
     expected = []
     for rid, s, at in reqs:
         seen = [r for r in sorted(run_rows) if r[1] <= at]
@@ -173,7 +173,7 @@ def test_lookups_as_of_equal_brute_force(spark, seed):
         port = max(mine)[2] if mine else None
         expected.append((rid, port, "ok") if port else (rid, None, "not_found"))
     m = load_routing_maps(led)
-    pieces = history.route_pieces(w1, index, winning_entries(m))
+    pieces = history.route_pieces(newest_rows, index, winning_entries(m))
     got = lk.lookups_as_of(scans(spark, reqs), pieces, index)
     assert collect(got, "request_id", "port", "status") == sorted(expected)
 

@@ -24,8 +24,8 @@ def _w1(spark, rows, ids):
 
 def test_tie_in_batch_greatest_seq_wins(spark):
     rows = [(1, 0, "A1", 1, "111 - x", t(2)), (1, 1, "A1", 1, "222 - y", t(2))]
-    w1 = _w1(spark, rows, [1])
-    assert collect(w1, "serial_number", "numeration", "seq") == [("A1", "222", 1)]
+    newest_rows = _w1(spark, rows, [1])
+    assert collect(newest_rows, "serial_number", "numeration", "seq") == [("A1", "222", 1)]
 
 
 def test_rejected_batches_and_exact_copies(spark):
@@ -50,10 +50,10 @@ def test_routing_code_text(spark):
 
 
 def _state(spark, rows, ids, run_rows, scan_rows, maps=None):
-    w1 = _w1(spark, rows, ids)
+    newest_rows = _w1(spark, rows, ids)
     index = run_index(runs(spark, run_rows))
     sc = scans(spark, scan_rows) if scan_rows else scans(spark, [(0, "none", t(1))])
-    return w1, index, sc
+    return newest_rows, index, sc
 
 
 def _last(index):
@@ -62,8 +62,8 @@ def _last(index):
 
 def test_later_batch_wins_even_with_older_time(spark):
     rows = [(1, 0, "A1", 1, "111 - x", t(2, 10)), (2, 0, "A1", 1, "222 - y", t(2, 9))]
-    w1, index, sc = _state(spark, rows, [1, 2], [(1, t(2, 11), 50), (2, t(2, 12), 50)], None)
-    snap = st.snapshot_at(w1, sc, index, _last(index))
+    newest_rows, index, sc = _state(spark, rows, [1, 2], [(1, t(2, 11), 50), (2, t(2, 12), 50)], None)
+    snap = st.snapshot_at(newest_rows, sc, index, _last(index))
     assert collect(snap, "job_ref", "numeration") == [(2, "222")]
 
 
@@ -73,8 +73,8 @@ def test_expiry_edge_is_inclusive(spark):
         (1, 0, "KEEP", 1, NAME, T - timedelta(days=21)),
         (1, 1, "DROP", 1, NAME, T - timedelta(days=21, microseconds=1)),
     ]
-    w1, index, sc = _state(spark, rows, [1, 2], [(1, t(9), 50), (2, T, 50)], None)
-    snap = st.snapshot_at(w1, sc, index, _last(index))
+    newest_rows, index, sc = _state(spark, rows, [1, 2], [(1, t(9), 50), (2, T, 50)], None)
+    snap = st.snapshot_at(newest_rows, sc, index, _last(index))
     assert collect(snap, "serial_number") == [("KEEP",)]
 
 
@@ -92,36 +92,36 @@ def test_scan_edge_is_inclusive_and_new_rows_always_pass(spark):
         (3, "LATER", T + timedelta(seconds=1)),  # after the run: ignored
         (4, "NEW", T - timedelta(days=1)),
     ]
-    w1, index, sc = _state(spark, rows, [1, 2], [(1, t(19, 12), 50), (2, T, 50)], scan_rows)
-    snap = st.snapshot_at(w1, sc, index, _last(index))
+    newest_rows, index, sc = _state(spark, rows, [1, 2], [(1, t(19, 12), 50), (2, T, 50)], scan_rows)
+    snap = st.snapshot_at(newest_rows, sc, index, _last(index))
     assert collect(snap, "serial_number") == [("BEFORE",), ("LATER",), ("NEW",)]
 
 
 def test_reappearance_after_scan_leaves_lookback(spark):
     rows = [(1, 0, "P", 1, NAME, t(1))]
     run_rows = [(1, t(1, 1), 50), (2, t(3), 50), (3, t(10), 50), (4, t(23), 50)]
-    w1, index, sc = _state(spark, rows, [1, 2, 3, 4], run_rows, [(1, "P", t(2))])
-    hist = history.snapshot_history(w1, sc, index)
+    newest_rows, index, sc = _state(spark, rows, [1, 2, 3, 4], run_rows, [(1, "P", t(2))])
+    hist = history.snapshot_history(newest_rows, sc, index)
     assert collect(hist, "job_ref") == [(1,), (3,)]
 
 
 def test_empty_batch_carries_state_with_evictions(spark):
     rows = [(1, 0, "A", 1, NAME, t(2)), (1, 1, "B", 1, NAME, t(2))]
-    w1, index, sc = _state(spark, rows, [1, 2], [(1, t(2, 1), 50), (2, t(3), 50)], [(1, "B", t(2, 12))])
-    snap = st.snapshot_at(w1, sc, index, _last(index))
+    newest_rows, index, sc = _state(spark, rows, [1, 2], [(1, t(2, 1), 50), (2, t(3), 50)], [(1, "B", t(2, 12))])
+    snap = st.snapshot_at(newest_rows, sc, index, _last(index))
     assert collect(snap, "job_ref", "serial_number") == [(2, "A")]
 
 
 def test_persistent_route_and_duplicate_codes(spark):
     rows = [(1, 0, "OLD", 1, "777 - gone", t(2)), (1, 1, "DUP", 1, "555 - two", t(2))]
     led = ledger(spark, [1, 2], maps={50: [("777", 3), ("555", 9), ("555", 4)], 60: [("555", 9), ("555", 4)]})
-    w1 = latest_in_batch(valid_updates(updates(spark, rows), led))
+    newest_rows = latest_in_batch(valid_updates(updates(spark, rows), led))
     maps = load_routing_maps(led)
     index = run_index(runs(spark, [(1, t(2, 1), 50), (2, t(2, 2), 60)]))
-    pieces = history.route_pieces(w1, index, winning_entries(maps))
+    pieces = history.route_pieces(newest_rows, index, winning_entries(maps))
     cur = history.current_routes(pieces, index)
     assert collect(cur, "serial_number", "port", "job_ref", "map_ref") == [("DUP", 4, 2, 60), ("OLD", 3, 1, 50)]
-    derived = history.route_history(w1, index, maps)
+    derived = history.route_history(newest_rows, index, maps)
     assert collect(derived.where("job_ref = 2"), "serial_number", "port") == [("DUP", 4), ("DUP", 9)]
 
 

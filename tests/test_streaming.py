@@ -91,7 +91,7 @@ def test_current_routes_stream_keeps_the_last_derivation(spark, data_dir):
     i = Inputs(spark, src)
     out = tempfile.mkdtemp(prefix="routes-out-")
     derivations = sub(out, "source")
-    sinks.write_version(history.route_history(i.w1, i.index, i.maps), derivations, ["job_ref", "map_ref"])
+    sinks.write_version(history.route_history(i.newest_rows, i.index, i.maps), derivations, ["job_ref", "map_ref"])
     got = sj.current_routes_stream(spark, out, derivations, max_files=300)
     cols = ["serial_number", "port", "job_ref", "map_ref"]
     assert _rows(got, cols) == _rows(history.current_routes(i.pieces, i.index), cols)
@@ -110,12 +110,12 @@ def test_snapshot_stream_equals_history_for_any_grouping(spark):
         updates(spark, rows[k::4]).coalesce(1).write.parquet(os.path.join(root, f"parcel_updates-{k}.parquet"))
     out = tempfile.mkdtemp(prefix="snap-out-")
     got = sj.snapshot_stream(spark, root, out, os.path.join(root, "parcel_updates-*.parquet"), max_files=1)
-    w1 = latest_in_batch(valid_updates(updates(spark, rows), led))
+    newest_rows = latest_in_batch(valid_updates(updates(spark, rows), led))
     index = run_index(runs(spark, run_rows))
     cols = ["job_ref", "serial_number", "numeration", "updated_at"]
-    assert _rows(got, cols) == _rows(history.snapshot_history(w1, scans(spark, scan_rows), index), cols)
+    assert _rows(got, cols) == _rows(history.snapshot_history(newest_rows, scans(spark, scan_rows), index), cols)
     from sortroute.sources.ledger import load_routing_maps
 
     derived = sj.stream_route_table(spark, out)
     rcols = ["job_ref", "map_ref", "pos", "serial_number", "port"]
-    assert _rows(derived, rcols) == _rows(history.route_history(w1, index, load_routing_maps(led)), rcols)
+    assert _rows(derived, rcols) == _rows(history.route_history(newest_rows, index, load_routing_maps(led)), rcols)
