@@ -206,8 +206,10 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens (column ``length``).
 
     The driver sees the number of pieces of each length, at most ``capacity`` rows.
+    Pieces are numbered without their other columns, which are shuffled only once, to meet their places.
     """
-    pieces = stored(pieces, "pieces")
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     counts = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     table = places(plan(counts, capacity))
     begins = (table["length"].to_numpy(np.int64) << 48) + table["rank"].to_numpy(np.int64)
@@ -220,5 +222,6 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         within = number - rank[row]
         return pd.DataFrame({"sequence_id": sequence[row] + within // copies[row], "offset": offset[row] + within % copies[row] * length})
 
-    ranked = with_running_totals(pieces.withColumn("one", F.lit(1)), "length", "one", "doc_id", "piece")
-    return ranked.withColumn("place", place("length", "before")).select(*pieces.columns, "place.*")
+    light = pieces.select("_piece", "length", F.lit(1).alias("one"))
+    ranked = with_running_totals(light, "length", "one", "_piece").select("_piece", place("length", "before").alias("place"))
+    return pieces.join(ranked, "_piece").select(*columns, "place.*")
