@@ -16,7 +16,7 @@ from sortroute.functions.zones import LOCAL_ZONE
 # ISO 8601 date-time accepted from the feed and the ledger: date, 'T', time to
 # the second, optional fraction, then 'Z', an offset +hh:mm / -hh:mm, or
 # nothing (read as UTC).
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 CODE_LENGTH = 3
 
@@ -54,6 +54,12 @@ def to_utc(text) -> Column:
     return F.when(t.rlike(ISO_INSTANT_PATTERN), t.try_cast("timestamp"))
 
 
+def simple_upper(text) -> Column:
+    """Upper case letter by letter; letters whose upper case is several letters stay."""
+    letters = F.transform(F.split(_col(text), ""), lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c))
+    return F.array_join(letters, "")
+
+
 def offset_minutes(ts, zone: str = LOCAL_ZONE) -> Column:
     """Minutes that ``zone`` is ahead of UTC at the instant ``ts``."""
     t = _col(ts)

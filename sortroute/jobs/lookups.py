@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortroute.functions.columns import parse_instant, utc_date
+from sortroute.functions.columns import parse_instant, simple_upper, utc_date
 from sortroute.jobs.inputs import Inputs
 from sortroute.operators import lookup as lk
 from sortroute.plans import history
@@ -83,7 +83,7 @@ def unmatched_reads_report(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     known = i.valid.select("serial_number").distinct()
     misses = i.scans.join(known, "serial_number", "left_anti")
-    normalized = F.upper(F.regexp_replace("serial_number", r"^\s+|\s+$", ""))
+    normalized = simple_upper(F.regexp_replace("serial_number", r"(?U)^\s+|\s+\z", ""))
     hits = known.select(F.col("serial_number").alias("normalized"), F.lit(True).alias("_m"))
     return (
         misses.withColumn("normalized", normalized)

@@ -26,7 +26,7 @@ overload a task: its rows are bounded by the number of batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortroute.functions.zones import EXPIRY, SCAN_LOOKBACK
@@ -163,6 +163,11 @@ def _minus_exclusions(lo, hi, excl):
     return F.filter(pieces, lambda p: p["lo"] <= p["hi"])
 
 
+def _start(since: DataFrame) -> Column:
+    """The run number in ``since``; one past all runs if it is null, so that nothing is produced."""
+    return F.coalesce(since.select("_since").scalar(), F.lit(2**31 - 1))
+
+
 def snapshot_ranges(
     newest_rows: DataFrame, scans: DataFrame, index: DataFrame, since: DataFrame | None = None
 ) -> DataFrame:
@@ -192,7 +197,7 @@ def snapshot_ranges(
     first = F.col("ord") + 1
     fresh = ranged
     if since is not None:
-        start = since.select("_since").scalar()
+        start = _start(since)
         fresh = ranged.where(F.col("ord") >= start)
         first = F.greatest(first, start)
     fresh = fresh.select("serial_number", "numeration", "updated_at", F.col("ord").alias("lo"), F.col("ord").alias("hi"))
@@ -359,7 +364,7 @@ def route_history(
     pieces = _raw_pieces(newest_rows, index, batches)
     lo = F.col("from_ord")
     if since is not None:
-        lo = F.greatest(lo, since.select("_since").scalar())
+        lo = F.greatest(lo, _start(since))
         pieces = pieces.where(F.col("to_ord") >= lo)
     entries = maps.select(F.col("job_ref").alias("map_ref"), "numeration", "pos", "port")
     matched = spread(pieces.join(entries, ["map_ref", "numeration"]))

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroute import schemas
 from sortroute.operators.runs import run_index
 from sortroute.operators.updates import latest_in_batch, valid_updates
 from sortroute.plans import history
 from sortroute.sources import sinks
 from sortroute.sources.feed import batch_verdicts, land_feed_pages
 from sortroute.sources.ledger import INGEST, winning_entries
+from sortroute.sources.tables import table_path
 
 RUN_COLUMNS = ("job_ref", "run_at", "map_ref")
 
@@ -71,6 +73,16 @@ def landed_valid(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     return valid_updates(land_feed_pages(pages, ledger), ledger)
 
 
+def append_batches(batches: DataFrame, root: str) -> None:
+    """Add registered batches to the ledger; ids that it has already are left alone."""
+    sinks.append_new(batches, table_path(root, "batch_ledger"), ["id"])
+
+
+def store_maps(maps: DataFrame, root: str) -> None:
+    """Store routing entries under their version."""
+    sinks.write_version(maps, table_path(root, "sort_map"), ["job_ref"])
+
+
 @dataclass
 class RunResult:
     """Everything one or more new runs produce, as lazy DataFrames."""
@@ -82,22 +94,28 @@ class RunResult:
     routes: DataFrame
     blocked: DataFrame
 
-    def commit(self, out_root: str, heartbeat_at) -> None:
-        """Write in dependency order; the heartbeat goes last.
+    def commit(self, root: str, heartbeat_at) -> None:
+        """Write in dependency order into the tables that the next run reads.
 
-        Landed rows by batch, the snapshot and the derivation by version,
-        then the run records, the served routes, and finally the
-        route_cache heartbeat that tells readers the routes are new.
+        Landed rows, the snapshot and the derivation by version, then the run
+        records, the served routes, and finally the route_cache heartbeat
+        that tells readers the routes are new. Without a new run nothing is
+        written. The tables in ``root`` must be folders, so that rows can be
+        added; a rerun adds nothing twice. Read the versions of a run with
+        ``sinks.without_placeholders``.
         """
-        sinks.write_version(self.landed, sinks.table_path(out_root, "parcel_updates"), ["job_ref"])
-        sinks.write_version(self.snapshot, sinks.table_path(out_root, "snapshots"), ["job_ref"])
-        sinks.write_version(self.derivation, sinks.table_path(out_root, "route_history"), ["job_ref", "map_ref"])
-        sinks.append_new(self.runs, sinks.table_path(out_root, "batch_runs"), ["job_ref"])
-        self.routes.write.mode("overwrite").parquet(sinks.table_path(out_root, "current_routes"))
+        if self.runs.isEmpty():
+            return
+        landed = self.landed.select(*schemas.PARCEL_UPDATES.fieldNames())
+        sinks.append_new(landed, table_path(root, "parcel_updates"), ["job_ref", "seq"])
+        sinks.write_versions_covering(self.snapshot, table_path(root, "snapshots"), ["job_ref"], self.runs)
+        sinks.write_versions_covering(self.derivation, table_path(root, "route_history"), ["job_ref", "map_ref"], self.runs)
+        sinks.append_new(self.runs, table_path(root, "batch_runs"), ["job_ref"])
+        self.routes.write.mode("overwrite").parquet(table_path(root, "current_routes"))
         beat = self.runs.sparkSession.range(1).select(
             F.lit("route_cache").alias("name"), F.lit(heartbeat_at).cast("timestamp").alias("seen_at")
         )
-        beat.write.mode("append").parquet(sinks.table_path(out_root, "heartbeats"))
+        beat.write.mode("append").parquet(table_path(root, "heartbeats"))
 
 
 def run_batches(

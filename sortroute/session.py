@@ -23,14 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, from ``spark.checkpoint.dir``.
 
     On a cluster this names shared storage that survives executor loss. When
-    it is unset (local runs and tests) a fresh folder under the system
-    temporary directory is used and recorded in the session, so later calls
-    agree.
+    it is unset, a cluster is refused; a local run gets a fresh folder under
+    the system temporary directory, recorded in the session so that later
+    calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="sortroute-ckpt-")

@@ -17,6 +17,7 @@ stopped.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -66,7 +67,7 @@ def fetch_window(url_template: str, window: Window, timeout: float, delays, slee
                 body = resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             status, body = err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as err:
             status, body = NO_ANSWER, str(err)
         fetched = datetime.now(timezone.utc)
         yield (window.job_ref, 0, attempt, status, fetched, body)

@@ -60,7 +60,7 @@ def map_elements(ledger: DataFrame) -> DataFrame:
     number = F.col("e.as_number.port")
     text = F.col("e.as_text.port")
     integral = F.when(number.isNotNull(), number).when(
-        text.rlike("^[0-9]+$"), text.try_cast("long")
+        text.rlike(r"^[0-9]+\z"), text.try_cast("long")
     )
     fits = integral.between(_INT_MIN, _INT_MAX)
     return elements.select(

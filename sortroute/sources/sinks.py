@@ -11,8 +11,6 @@ that announces it last.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 
 
@@ -74,7 +72,7 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     """
     fresh = df
     if _exists(df, path):
-        stored = df.sparkSession.read.parquet(path).select(*key).distinct()
+        stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*key).distinct()
         fresh = df.join(stored, key, "left_anti")
     if partition_by:
         fresh = fresh.hint("rebalance", *partition_by)
@@ -106,11 +104,3 @@ def current_decisions(spark, path: str, keys: list[str]) -> DataFrame:
     cols = [c for c in log.columns if c not in keys and c != "_epoch"]
     newest = log.groupBy(*keys).agg(F.max(F.struct("_epoch", *cols)).alias("_d"))
     return newest.select(*keys, *[F.col(f"_d.{c}").alias(c) for c in cols])
-
-
-def read_version(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, name)
