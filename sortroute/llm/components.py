@@ -12,7 +12,7 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: columns ``node``, ``component``.
 
     ``links`` has long columns ``a`` and ``b``; repeats, loops and either
-    direction are fine. Nodes without a link to another node are left out.
+    direction are fine. The smallest nodes themselves and nodes without links are left out.
     Each round hangs every node's larger neighbours on its smallest neighbour,
     then its smaller ones, until all links form stars; the number of rounds
     grows with the logarithm of the longest chain. Each round is stored.

@@ -287,8 +287,9 @@ def learn(pairs: list[tuple[str, list[Span]]], rounds: int = 12, rate: float = 0
 
 
 def learned(docs: DataFrame) -> Field:
-    """A field fitted on the documents with the smallest hashes among those with digits or at signs.
+    """A field fitted on a random sample of the documents with digits or at signs.
 
+    The sample is drawn by hash, before anything is sorted, so it stays small on any corpus.
     At most ``SAMPLE_DOCUMENTS`` documents give at most ``SAMPLE_REGIONS`` regions;
     regions of one shape count at most four times.
     """
@@ -298,8 +299,9 @@ def learned(docs: DataFrame) -> Field:
             texts = {region: None for text in batch["text"] for start, end in regions(text.as_py()) if end - start <= 200 for region in [text.as_py()[max(0, start - 1) : end + 1]]}
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["region"])
 
-    marked = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("order"))
-    sample = marked.orderBy("order").limit(SAMPLE_DOCUMENTS).select("text").mapInArrow(found, "region string")
+    share = min(1.0, 10 * SAMPLE_DOCUMENTS / max(1, docs.count()))
+    drawn = docs.select("text", F.xxhash64("text").alias("order")).where(F.shiftrightunsigned("order", 11) < share * 2.0**53)
+    sample = drawn.where(F.col("text").rlike("[0-9@]")).orderBy("order").limit(SAMPLE_DOCUMENTS).select("text").mapInArrow(found, "region string")
     texts = [row.region for row in sample.select("region").distinct().orderBy(F.xxhash64("region"), "region").limit(SAMPLE_REGIONS).collect()]
     by_shape = {(number, ()): (number, []) for number in PLAIN_NUMBERS}
     for text in texts:
