@@ -64,17 +64,19 @@ def found_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # Dice >= t needs sizes a, b with min(a, b) >= t / (2 - t) * max(a, b)
     slack = threshold / (2 - threshold)
     smallest, largest = min(len(b) for _, b in templates) * slack, max(len(b) for _, b in templates) / slack
+
+    def dice(pairs: Column, name: str, known: list[str]) -> Column:
+        fits = F.size(pairs).between(len(known) * slack, len(known) / slack)
+        common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, known))))
+        return F.when(fits, F.struct((2.0 * common / (F.size(pairs) + len(known))).alias("dice"), F.lit(name).alias("license")))
+
+    def best(pairs: Column) -> Column:
+        return F.array_max(F.array(*(dice(pairs, *template) for template in templates)))
+
+    # Each step binds its result to a lambda variable, so that it is computed once.
     text = F.coalesce("text", F.lit(""))
-    units = F.array_union(F.split(text, "\n"), F.array(text))
-    lines = docs.select(F.col("doc_id").cast("long"), F.explode(units).alias("unit"))
-    pairs = lines.withColumn("pairs", bigrams(normal_words(F.col("unit")))).where(F.size("pairs").between(smallest, largest))
-
-    def dice(name: str, known: list[str]) -> Column:
-        size = F.size("pairs")
-        fits = size.between(len(known) * slack, len(known) / slack)
-        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, known))))
-        return F.when(fits, F.struct((2.0 * common / (size + len(known))).alias("dice"), F.lit(name).alias("license")))
-
-    best = F.array_max(F.array(*(dice(*template) for template in templates)))
-    matched = pairs.select("doc_id", best.alias("best")).where(F.col("best.dice") >= threshold)
-    return matched.groupBy("doc_id", "best.license").agg(F.max("best.dice").alias("dice"), F.count("*").alias("lines"))
+    words = F.transform(F.array_union(F.split(text, "\n"), F.array(text)), normal_words)
+    pairs = F.filter(F.transform(words, bigrams), lambda pairs: F.size(pairs).between(smallest, largest))
+    matches = F.filter(F.transform(pairs, best), lambda match: match["dice"] >= threshold)
+    found = docs.select(F.col("doc_id").cast("long"), F.explode(matches).alias("best"))
+    return found.groupBy("doc_id", "best.license").agg(F.max("best.dice").alias("dice"), F.count("*").alias("lines"))
