@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortroute.jobs.inputs import Inputs
 from sortroute.sources import feed
+from sortroute.sources.replies import fetched_windows
 from sortroute.sources.tables import dump_table as _dump_table
 
 
@@ -25,3 +26,9 @@ def dump_table(spark: SparkSession, root: str, name: str = "batch_runs") -> Data
     """All rows of one known table, by exact name."""
     Inputs(spark, root)
     return _dump_table(spark, root, name)
+
+
+def fetch_feed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The answer that fetching each backfill window gives, from the feed's saved replies."""
+    i = Inputs(spark, root)
+    return fetched_windows(i.table("backfill_windows"), i.table("feed_replies"))

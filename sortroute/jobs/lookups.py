@@ -12,6 +12,7 @@ from sortroute.plans import history
 
 FRESHNESS_AS_OF = "2026-03-12T04:21:00Z"
 LOOKUP_AS_OF = "2026-03-30T13:00:00Z"
+FORECAST_FROM = "2026-03-23T00:00:00Z"
 
 
 def _instant(spark, text):
@@ -65,6 +66,23 @@ def scan_to_route_latency(spark: SparkSession, root: str) -> DataFrame:
     return lk.route_age(hits, history.served_intervals(i.pieces, i.index), i.index)
 
 
+def ports_changed_after_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Successful lookups whose parcel got another port before it was read again."""
+    i = Inputs(spark, root)
+    reads = lk.last_reads(i.scans, i.index)
+    answers = lk.lookups_as_of(reads, i.pieces, i.index, keep_run=True).where(F.col("status") == lk.OK)
+    hits = answers.join(reads.select("request_id", "next_read_at"), "request_id")
+    return lk.ports_changed_after(hits, history.served_intervals(i.pieces, i.index), i.index)
+
+
+def forecast_port_reads(spark: SparkSession, root: str, start: str = FORECAST_FROM) -> DataFrame:
+    """Reads that each sorter port should expect in every hour of the week from ``start`` on."""
+    i = Inputs(spark, root)
+    before = i.scans.where(F.col("created_at") < F.lit(_instant(spark, start)))
+    hits = lk.lookups_as_of(before, i.pieces, i.index).where(F.col("status") == lk.OK)
+    return lk.hourly_forecast(hits, _instant(spark, start))
+
+
 def export_routes(spark: SparkSession, root: str, as_of: str = LOOKUP_AS_OF) -> DataFrame:
     """The serial-to-port mapping as JSON objects, or status 'stale' or 'empty'."""
     i = Inputs(spark, root)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sortroute.functions.columns import hour_floor, routing_code, utc_date
 from sortroute.jobs.inputs import Inputs
+from sortroute.operators.stays import dwell_times, stays
 from sortroute.operators.updates import DATA_COLUMNS
 from sortroute.plans import counts
 from sortroute.sources import ledger as lg
@@ -238,3 +239,8 @@ def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return lag.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "day", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def point_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per point and day: how long parcels stayed until they were reported at another point."""
+    return dwell_times(stays(Inputs(spark, root).valid))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sortroute.functions.columns import parse_instant, routing_code, utc_date
 from sortroute.jobs.inputs import Inputs
 from sortroute.operators import state as st
+from sortroute.operators.balance import balance
 from sortroute.operators.runs import locate
 from sortroute.plans import history
 from sortroute.sources import ledger as lg
@@ -256,3 +257,15 @@ def reroute_on_map_load(spark: SparkSession, root: str) -> DataFrame:
         .join(runs, "load_ord")
         .select("map_ref", "job_ref", "pos", "serial_number", "port")
     )
+
+
+def balance_port_load(spark: SparkSession, root: str) -> DataFrame:
+    """A routing table that spreads the active parcels evenly over the newest version's ports.
+
+    Port 0 is left out, as lookups treat it as a miss.
+    """
+    i = Inputs(spark, root)
+    newest = lg.select_map_version(i.maps)
+    active = st.snapshot_at(i.newest_rows, i.scans, i.index, i.last_run)
+    codes = active.join(newest.select("numeration").distinct(), "numeration").groupBy("numeration").agg(F.count(F.lit(1)).alias("parcels"))
+    return balance(codes, newest.where(F.col("port") != 0).select("port"))

@@ -9,6 +9,7 @@ from sortroute.jobs.inputs import Inputs
 from sortroute.operators import state as st
 from sortroute.operators.updates import rejected_batches
 from sortroute.plans import history
+from sortroute.session import scratch_path
 
 
 def valid_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +34,18 @@ def replay_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot_history(i.newest_rows, i.scans, i.index)
 
 
+def compact_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """The month's snapshots as stretches of runs, stored as a table and read back.
+
+    ``plans.history.stretches_at`` reads one run's snapshot from the table.
+    """
+    i = Inputs(spark, root)
+    stretches = history.snapshot_stretches(i.newest_rows, i.scans, i.index)
+    path = scratch_path(spark, "snapshot-stretches")
+    stretches.write.parquet(path)
+    return spark.read.schema(stretches.schema).parquet(path)
+
+
 def accumulate_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot after the last run: carried rows minus evictions, plus the batch."""
     i = Inputs(spark, root)

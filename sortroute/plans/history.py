@@ -238,6 +238,41 @@ def snapshot_history(
     )
 
 
+def snapshot_stretches(newest_rows: DataFrame, scans: DataFrame, index: DataFrame) -> DataFrame:
+    """The snapshots of all runs as one row per parcel and stretch of equal rows.
+
+    Neighbouring ranges of a parcel are joined when a later batch only
+    repeated its code and time. Columns: serial_number, from_job_ref,
+    to_job_ref, numeration, updated_at.
+    """
+    w = Window.partitionBy("serial_number").orderBy("lo")
+    repeats = (
+        (F.lag("hi").over(w) + 1 == F.col("lo"))
+        & (F.lag("numeration").over(w) == F.col("numeration"))
+        & (F.lag("updated_at").over(w) == F.col("updated_at"))
+    )
+    begins = F.when(repeats, 0).otherwise(1)
+    numbered = snapshot_ranges(newest_rows, scans, index).withColumn("_begins", begins)
+    stretches = (
+        numbered.withColumn("_stretch", F.sum("_begins").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("serial_number", "_stretch", "numeration", "updated_at")
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    )
+    return stretches.select(
+        "serial_number",
+        job_ref_of(index, F.col("lo")).alias("from_job_ref"),
+        job_ref_of(index, F.col("hi")).alias("to_job_ref"),
+        "numeration",
+        "updated_at",
+    )
+
+
+def stretches_at(stretches: DataFrame, job_ref: int) -> DataFrame:
+    """One run's snapshot, read off the stored stretches."""
+    held = stretches.where((F.col("from_job_ref") <= job_ref) & (F.col("to_job_ref") >= job_ref))
+    return held.select(F.lit(job_ref).cast("long").alias("job_ref"), "serial_number", "numeration", "updated_at")
+
+
 def by_version(ranges: DataFrame, index: DataFrame) -> DataFrame:
     """Run ranges (columns lo, hi) cut where the routing version changes.
 

@@ -9,14 +9,16 @@ from the same range-based plans as the history.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortroute import schemas
 from sortroute.operators.runs import run_index
 from sortroute.operators.updates import latest_in_batch, valid_updates
 from sortroute.plans import history
+from sortroute.plans.counts import snapshot_eviction_counts
 from sortroute.sources import sinks
 from sortroute.sources.feed import batch_verdicts, land_feed_pages
 from sortroute.sources.ledger import INGEST, winning_entries
@@ -68,6 +70,23 @@ def new_runs(ledger: DataFrame, runs: DataFrame, pages: DataFrame, maps: DataFra
     )
 
 
+def runs_in_turn(ledger: DataFrame, runs: DataFrame, pages: DataFrame, maps: DataFrame, delay: timedelta) -> DataFrame:
+    """A run of its own for every unrun batch, stopping before a failed fetch.
+
+    Each runs ``delay`` after its batch was registered, with the greatest
+    version registered by then. The ledger is small, so the ordered window
+    over it is cheap. Columns: job_ref, run_at, map_ref.
+    """
+    stop = blocking_batch(ledger, runs, pages).select("id").scalar()
+    todo = unrun_batches(ledger, runs).where(stop.isNull() | (F.col("id") < stop))
+    none = F.lit(None).cast("long")
+    due = ledger.join(todo, "id", "left_semi").select(F.col("id").alias("job_ref"), (F.col("created_at") + F.lit(delay)).alias("run_at"), none.alias("version"))
+    versions = ledger.join(maps.select(F.col("job_ref").alias("id")).distinct(), "id").select(none.alias("job_ref"), F.col("created_at").alias("run_at"), F.col("id").alias("version"))
+    so_far = Window.orderBy("run_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = due.unionByName(versions).withColumn("map_ref", F.max("version").over(so_far))
+    return both.where(F.col("job_ref").isNotNull()).select(*RUN_COLUMNS)
+
+
 def landed_valid(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed feed rows, checked by the same rules as stored rows."""
     return valid_updates(land_feed_pages(pages, ledger), ledger)
@@ -93,13 +112,15 @@ class RunResult:
     derivation: DataFrame
     routes: DataFrame
     blocked: DataFrame
+    report: DataFrame
 
-    def commit(self, root: str, heartbeat_at) -> None:
+    def commit(self, root: str, heartbeat_at=None) -> None:
         """Write in dependency order into the tables that the next run reads.
 
         Landed rows, the snapshot and the derivation by version, then the run
         records, the served routes, and finally the route_cache heartbeat
-        that tells readers the routes are new. Without a new run nothing is
+        that tells readers the routes are new: one at ``heartbeat_at``, or else
+        one at the time of each run. Without a new run nothing is
         written. The tables in ``root`` must be folders, so that rows can be
         added; a rerun adds nothing twice. Read the versions of a run with
         ``sinks.without_placeholders``.
@@ -112,9 +133,8 @@ class RunResult:
         sinks.write_versions_covering(self.derivation, table_path(root, "route_history"), ["job_ref", "map_ref"], self.runs)
         sinks.append_new(self.runs, table_path(root, "batch_runs"), ["job_ref"])
         self.routes.write.mode("overwrite").parquet(table_path(root, "current_routes"))
-        beat = self.runs.sparkSession.range(1).select(
-            F.lit("route_cache").alias("name"), F.lit(heartbeat_at).cast("timestamp").alias("seen_at")
-        )
+        at = F.col("run_at") if heartbeat_at is None else F.lit(heartbeat_at).cast("timestamp")
+        beat = self.runs.select(F.lit("route_cache").alias("name"), at.alias("seen_at")).distinct()
         beat.write.mode("append").parquet(table_path(root, "heartbeats"))
 
 
@@ -130,6 +150,28 @@ def run_batches(
 ) -> RunResult:
     """Land, validate and process the next pending batch (or all of them, in id order)."""
     added = new_runs(ledger, runs, pages, maps, run_at, limit_one)
+    return processed(added, updates, ledger, runs, scans, pages, maps)
+
+
+def run_report(added: DataFrame, newest_rows: DataFrame, scans: DataFrame, index: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per new run: its snapshot counts, and how many parcels it gave another port or their first."""
+    starts = history.served_intervals(pieces, index).groupBy(F.col("from_ord").alias("ord")).agg(F.count(F.lit(1)).alias("n"))
+    changed = index.select("job_ref", "ord").join(starts, "ord").select("job_ref", "n")
+    counts = snapshot_eviction_counts(newest_rows, scans, index)
+    joined = added.join(counts, "job_ref").join(changed, "job_ref", "left")
+    return joined.withColumn("ports_changed", F.coalesce("n", F.lit(0)).cast("long")).drop("n")
+
+
+def processed(
+    added: DataFrame,
+    updates: DataFrame,
+    ledger: DataFrame,
+    runs: DataFrame,
+    scans: DataFrame,
+    pages: DataFrame,
+    maps: DataFrame,
+) -> RunResult:
+    """What the runs ``added`` produce after all earlier ones."""
     landed = landed_valid(pages, ledger).join(added.select("job_ref"), "job_ref", "left_semi")
     stored = valid_updates(updates, ledger)
     newest_rows = latest_in_batch(stored.unionByName(landed))
@@ -144,4 +186,5 @@ def run_batches(
         derivation=history.route_history(newest_rows, index, maps, since),
         routes=history.current_routes(pieces, index),
         blocked=blocking_batch(ledger, runs, pages),
+        report=run_report(added, newest_rows, scans, index, pieces),
     )

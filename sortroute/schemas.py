@@ -49,6 +49,23 @@ HEARTBEATS = T.StructType([
     T.StructField("seen_at", T.TimestampType()),
 ])
 
+BACKFILL_WINDOWS = T.StructType([
+    T.StructField("window_id", T.LongType()),
+    T.StructField("date_from", T.TimestampType()),
+    T.StructField("date_to", T.TimestampType()),
+    T.StructField("type", T.StringType()),
+])
+
+FEED_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("date_from", T.StringType()),
+    T.StructField("date_to", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("elapsed_ms", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 TABLES = {
     "batch_ledger": BATCH_LEDGER,
     "parcel_updates": PARCEL_UPDATES,
@@ -58,6 +75,12 @@ TABLES = {
     "heartbeats": HEARTBEATS,
 }
 
+# Tables that only a backfill of past days reads; they can't be dumped by name.
+BACKFILL_TABLES = {
+    "backfill_windows": BACKFILL_WINDOWS,
+    "feed_replies": FEED_REPLIES,
+}
+
 # One feed record. Every field is read as text so that a wrongly typed value
 # can be told apart from a missing one; the point id is checked and cast
 # afterwards.

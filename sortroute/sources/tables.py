@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortroute.schemas import TABLES
+from sortroute.schemas import BACKFILL_TABLES, TABLES
 
 KNOWN_TABLES = tuple(TABLES)
 
@@ -21,9 +21,10 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table from ``root`` with its declared schema."""
-    if name not in TABLES:
+    schema = TABLES.get(name) or BACKFILL_TABLES.get(name)
+    if schema is None:
         raise UnknownTableError(f"unknown table: {name!r}")
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def dump_table(spark: SparkSession, root: str, name: str) -> DataFrame:
