@@ -15,6 +15,8 @@ TABLE_NAMES = (
     "barcode_scans",
     "batch_runs",
     "heartbeats",
+    "backfill_windows",
+    "feed_replies",
     "events",
     "nation",
 )
