@@ -8,6 +8,7 @@ from the same range-based plans as the history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -112,7 +113,12 @@ class RunResult:
     derivation: DataFrame
     routes: DataFrame
     blocked: DataFrame
-    report: DataFrame
+    make_report: Callable[[], DataFrame]
+
+    @property
+    def report(self) -> DataFrame:
+        """See ``run_report``; planned only when asked for."""
+        return self.make_report()
 
     def commit(self, root: str, heartbeat_at=None) -> None:
         """Write in dependency order into the tables that the next run reads.
@@ -186,5 +192,5 @@ def processed(
         derivation=history.route_history(newest_rows, index, maps, since),
         routes=history.current_routes(pieces, index),
         blocked=blocking_batch(ledger, runs, pages),
-        report=run_report(added, newest_rows, scans, index, pieces),
+        make_report=lambda: run_report(added, newest_rows, scans, index, pieces),
     )
