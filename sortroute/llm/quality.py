@@ -1,10 +1,9 @@
 """Quality rules: counts within each text, and lines that many documents of a host share.
 
-A normalised line is boilerplate when, within one host, it goes on in at least
-``limit`` different ways. Counting the lines that follow rather than the
-documents lets copies and edited copies of one document count once, so they don't
-make its own lines boilerplate. A document that loses most of its words with these
-lines is rejected.
+A normalised line is boilerplate when at least ``limit`` documents of one host have
+it and they differ around it: at some distance from it they have that many lines that
+begin differently. So copies and edited copies of one document don't make its own lines
+boilerplate. A document that loses most of its words with these lines is rejected.
 
 Null texts have no words. Rows with a null source belong to one host. All work is done
 by SQL functions.
@@ -15,12 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroute.llm.storage import stored
+
 BLANK = r"[ \t-\r]"
 BLANKS = " \t\n\x0b\x0c\r"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Ways in which a line must go on within its host to count as boilerplate.
+#: Documents of a host that must share a line, and differ around it, for it to count as boilerplate.
 LIMIT = 30
+#: The different lines around it, in percent of the documents that share it, at least.
+LEAST_VARIED_PERCENT = 50
+#: Characters at the start of a line by which lines around are told apart; most edits lie behind them.
+BEGINNING = 16
+#: How many lines away documents are compared. Blocks of up to 15 fixed lines are seen through.
+AROUND = (-8, -4, -2, -1, 1, 2, 4, 8)
 #: A document is rejected if fewer of its words are left, in percent.
 LEAST_LEFT_PERCENT = 20
 
@@ -85,12 +92,22 @@ def base_failed() -> Column:
 def boilerplate(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
     """``doc_id`` and ``lost_words`` of the documents that have lines above the limit."""
     lines = F.filter(F.transform(F.split("text", "\n"), normal_line), lambda line: line != "")
-    hashed = docs.select("doc_id", "source", F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("words"))).alias("_all"))
-    follow = F.transform("_all", lambda here, i: F.struct(here["line"].alias("line"), here["words"].alias("words"), F.get("_all", i + 1)["line"].alias("next")))
-    each = hashed.select("doc_id", F.xxhash64("source").alias("host"), F.inline(follow))
-    ways = each.groupBy("host", "line", "next").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("ways"))
-    common = ways.where(F.col("ways") >= limit).select("host", "line")
-    return each.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("lost_words"))
+    sized = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("words"), F.hash(F.substring(line, 1, BEGINNING)).alias("begins")))
+    hashed = docs.select("doc_id", F.xxhash64("source").alias("host"), sized.alias("_all"))
+    once = hashed.select("host", F.explode(F.array_distinct(F.col("_all")["line"])).alias("line"))
+    shared = once.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= limit)
+
+    def placed(here: Column, i: Column) -> Column:
+        around = [F.get("_all", i + away)["begins"] for away in AROUND]
+        return F.struct(here["line"].alias("line"), here["words"].alias("words"), F.array(*around).alias("around"))
+
+    each = hashed.select("doc_id", "host", F.inline(F.transform("_all", placed)))
+    found = stored(each.join(shared, ["host", "line"]), "shared-lines")
+    beside = found.select("host", "line", "documents", F.posexplode("around").alias("away", "other")).distinct()
+    ways = beside.groupBy("host", "line", "documents", "away").agg(F.count("*").alias("ways"))
+    varied = (F.col("ways") >= limit) & (100 * F.col("ways") >= LEAST_VARIED_PERCENT * F.col("documents"))
+    common = ways.where(varied).select("host", "line").distinct()
+    return found.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("lost_words"))
 
 
 def judged(docs: DataFrame, limit: int = LIMIT, least_left_percent: int = LEAST_LEFT_PERCENT) -> DataFrame:

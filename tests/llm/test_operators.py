@@ -161,6 +161,17 @@ def test_quality_counts_and_boilerplate(spark):
     assert not any(r.base_failed and r.kept for r in rest)
 
 
+def test_blocks_of_fixed_lines_are_boilerplate_wherever_they_stand(spark):
+    top, end = ["Home", "About us", "Sign in here"], ["All rights reserved", "Contact"]
+    own = ["\n".join(" ".join(f"n{i}x{k}y{j}" for k in range(20)) for j in range(3)) for i in range(40)]
+    texts = ["\n".join([*top, text, *end]) for text in own]
+    copy = "\n".join(" ".join(f"c{k}y{j}" for k in range(20)) for j in range(9)).split("\n")
+    copies = ["\n".join([*copy[: i % 9], f"edit {i}", *copy[i % 9 + 1 :]]) for i in range(400)]
+    rows = {r.doc_id: r for r in quality.judged(_table(spark, texts + copies)).collect()}
+    assert {rows[i].lost_words for i in range(40)} == {10}
+    assert all(rows[i].kept and rows[i].lost_words == 0 for i in range(40, 440))
+
+
 def test_rules_and_field_find_personal_data(spark):
     draw = random.Random(4)
     texts = [f"call +1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)} or write to b.{i}@mail.example.com from 10.{i}.0.1" for i in range(60)]
