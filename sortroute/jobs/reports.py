@@ -50,19 +50,23 @@ def pending_batches(spark: SparkSession, root: str) -> DataFrame:
 def refresh_status(spark: SparkSession, root: str) -> DataFrame:
     """High-water marks of snapshots, maps and derivations, the pending count, and whether routes are due."""
     i = Inputs(spark, root)
-    snaps = counts.snapshot_eviction_counts(i.newest_rows, i.scans, i.index).where(F.col("total") > 0)
-    mapped = i.pieces.where(F.col("port").isNotNull())
+    filled = counts.snapshot_eviction_counts(i.newest_rows, i.scans, i.index).where(F.col("total") > 0)
     runs = i.index.select(F.col("ord").alias("to_ord"), "job_ref")
-    derived = mapped.join(runs, "to_ord")
-    marks = {
-        "latest_snapshot": snaps.agg(F.max("job_ref")).scalar(),
-        "latest_map": i.maps.agg(F.max("job_ref")).scalar(),
-        "derived_snapshot": derived.agg(F.max("job_ref")).scalar(),
-        "derived_map": derived.agg(F.max("map_ref")).scalar(),
-    }
-    pending = _pending(i).agg(F.count(F.lit(1))).scalar()
-    row = spark.range(1).select(
-        *[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in marks.items()], pending.cast("long").alias("pending")
+    derived = i.pieces.where(F.col("port").isNotNull()).join(runs, "to_ord").select(
+        F.col("job_ref").alias("derived_snapshot"), F.col("map_ref").alias("derived_map")
+    )
+    results = filled.select(F.col("job_ref").alias("latest_snapshot"), F.col("job_ref").alias("done"))
+    versions = i.maps.select(F.col("job_ref").alias("latest_map"), F.col("job_ref").alias("done")).distinct()
+    marks = ("latest_snapshot", "latest_map", "derived_snapshot", "derived_map")
+    # Each plan is read once: its marks and the batches it completes come in the same rows.
+    done = results.unionByName(versions, allowMissingColumns=True)
+    asked = i.ledger.where(F.col("type").isin(lg.INGEST, lg.SORT_MAP)).select("id")
+    rows = asked.join(done, asked["id"] == done["done"], "full").unionByName(
+        derived.agg(*[F.max(c).alias(c) for c in derived.columns]), allowMissingColumns=True
+    )
+    row = rows.agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in marks],
+        F.count_if(F.col("id").isNotNull() & F.col("done").isNull()).alias("pending"),
     )
     due = (F.col("pending") == 0) & (
         (F.col("latest_snapshot") > F.col("derived_snapshot")) | (F.col("latest_map") > F.col("derived_map"))
@@ -188,15 +192,16 @@ def point_name_variants(spark: SparkSession, root: str) -> DataFrame:
 def parcel_journey(spark: SparkSession, root: str) -> DataFrame:
     """Per parcel: first and last report, distinct records, points and batches, last code."""
     i = Inputs(spark, root)
-    v = i.valid
-    agg = v.groupBy("serial_number").agg(
+    records = i.valid.select("serial_number", "updated_at", "logistics_point_id", "logistics_point_name").distinct()
+    agg = records.groupBy("serial_number").agg(
         F.min("updated_at").alias("first_updated_at"),
         F.max("updated_at").alias("last_updated_at"),
-        F.countDistinct("updated_at", "logistics_point_id", "logistics_point_name").alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.countDistinct("logistics_point_id").alias("points"),
-        F.countDistinct("job_ref").alias("batches"),
     )
-    last = i.newest_rows.groupBy("serial_number").agg(F.max(F.struct("job_ref", "numeration")).alias("_l"))
+    last = i.newest_rows.groupBy("serial_number").agg(
+        F.count(F.lit(1)).alias("batches"), F.max(F.struct("job_ref", "numeration")).alias("_l")
+    )
     return agg.join(last, "serial_number").select(
         "serial_number", "first_updated_at", "last_updated_at", "records", "points", "batches",
         F.col("_l.numeration").alias("last_numeration"),
