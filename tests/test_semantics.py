@@ -11,7 +11,7 @@ from sortroute.operators import lookup as lk
 from sortroute.operators import state as st
 from sortroute.operators.runs import run_index
 from sortroute.operators.updates import latest_in_batch, rejected_batches, valid_updates
-from sortroute.plans import history
+from sortroute.plans import counts, history
 from sortroute.sources.ledger import load_routing_maps, winning_entries
 from tests.builders import collect, heartbeats, ledger, runs, scans, t, updates
 
@@ -103,6 +103,35 @@ def test_reappearance_after_scan_leaves_lookback(spark):
     newest_rows, index, sc = _state(spark, rows, [1, 2, 3, 4], run_rows, [(1, "P", t(2))])
     hist = history.snapshot_history(newest_rows, sc, index)
     assert collect(hist, "job_ref") == [(1,), (3,)]
+    back = counts.reappeared_parcels(newest_rows, sc, index)
+    assert collect(back, "job_ref", "serial_number", "last_seen_job_ref") == [(3, "P", 1)]
+
+
+def test_each_way_out_of_the_state_is_counted_once(spark):
+    rows = [
+        (1, 0, "SCANNED", 1, NAME, t(24)),
+        (1, 1, "OLD", 1, NAME, t(3)),
+        (1, 2, "AGAIN", 1, NAME, t(24)),
+        (1, 3, "STAYS", 1, NAME, t(24)),
+        (2, 0, "AGAIN", 1, NAME, t(24, 13)),
+        (2, 1, "NEW", 1, NAME, t(24, 13)),
+    ]
+    newest_rows, index, sc = _state(spark, rows, [1, 2], [(1, t(24, 12), 50), (2, t(25), 50)], [(1, "SCANNED", t(24, 18))])
+    got = counts.snapshot_eviction_counts(newest_rows, sc, index)
+    columns = ("job_ref", "prior_rows", "dropped_scanned", "dropped_expired", "superseded", "carried", "new_rows", "total")
+    assert collect(got, *columns) == [(1, 0, 0, 0, 0, 0, 4, 4), (2, 4, 1, 1, 1, 1, 2, 3)]
+
+
+def test_served_port_over_time(spark):
+    rows = [(1, 0, "P", 1, "AAA - x", t(2)), (3, 0, "P", 1, "BBB - y", t(2, 2))]
+    led = ledger(spark, [1, 2, 3], maps={50: [("AAA", 1), ("BBB", 2)]})
+    newest_rows = latest_in_batch(valid_updates(updates(spark, rows), led))
+    index = run_index(runs(spark, [(n, t(2, n), 50) for n in (1, 2, 3)]))
+    pieces = history.route_pieces(newest_rows, index, winning_entries(load_routing_maps(led)))
+    spans = history.served_intervals(pieces, index)
+    assert collect(spans, "serial_number", "port", "from_ord", "to_ord") == [("P", 1, 1, 2), ("P", 2, 3, 3)]
+    for bound, port in ((1, 1), (2, 1), (3, 2)):
+        assert collect(history.current_routes(pieces, index, up_to_ord=F.lit(bound)), "serial_number", "port") == [("P", port)]
 
 
 def test_empty_batch_carries_state_with_evictions(spark):
@@ -143,7 +172,7 @@ def test_iso_parsing_forms(spark):
     ]
     df = spark.createDataFrame([(x,) for x in texts], "s string")
     got = [r[0] for r in df.select(to_utc("s")).collect()]
-    assert got[0] == got[1] == got[2] == t(30, 12).replace(tzinfo=None) or got[0] is not None
+    assert got[0] == got[1] == got[2] == t(30, 12).replace(tzinfo=None)
     assert got[3] is not None and got[3].microsecond == 123456
     assert got[4] is None and got[5] is None and got[6] is None
 
