@@ -5,6 +5,10 @@ and a ``conversion`` record with its text. Both keep the response's target and d
 by its record id and carry its payload digest. Ids of derived records
 follow from the response's, so a rerun writes the same records.
 
+Bodies are read without their transfer and content encodings: chunked, gzip and deflate. Bodies in other
+encodings, such as br, must be decoded before. Some crawlers store decoded bodies under the headers as they
+came, so a body that isn't in the encoding its headers name is read as it is.
+
 Records are complete WARC 1.1 records; put one after another they are a valid file.
 """
 
@@ -14,6 +18,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -27,6 +32,8 @@ TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.IGNORECASE)
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
+DEFLATED = ("gzip", "x-gzip", "deflate")
 
 COLUMNS = "response_id string, record_id string, type string, target_uri string, content_type string, payload_digest string, block_digest string, block string, record binary"
 
@@ -42,16 +49,58 @@ def plain_text(html: str) -> str:
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
+def _joined(body: bytes) -> bytes:
+    """The data of a chunked body; if it is cut off, what there is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    else:
+        if at < len(body):
+            return body
+    return b"".join(parts)
+
+
+def _inflated(body: bytes) -> bytes:
+    """The data of a gzip or deflate body; if it is cut off, what there is."""
+    for kind in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(kind)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            if not any(parts):
+                continue
+        return b"".join(parts)
+    return body
+
+
+def _encodings(lines: list[str], header: str) -> list[str]:
+    """The encodings that a header names, the last one applied first."""
+    values = [value for name, _, value in (line.partition(":") for line in lines) if name.strip().lower() == header]
+    return [name.strip().lower() for name in ",".join(values).split(",")][::-1]
+
+
 def _split(content: bytes) -> tuple[list[str], str, bytes]:
-    """Header lines, decoded body and body of an HTTP response."""
+    """Header lines, text and body of an HTTP response. The body keeps its content encoding, as payload digests cover it."""
     head, _, body = content.partition(b"\r\n\r\n")
     lines = head.decode("latin-1").split("\r\n")
+    for name in _encodings(lines, "transfer-encoding"):
+        body = _joined(body) if name == "chunked" else _inflated(body) if name in DEFLATED else body
+    plain = body
+    for name in _encodings(lines, "content-encoding"):
+        plain = _inflated(plain) if name in DEFLATED else plain
     kind = next((line for line in lines if line.lower().startswith("content-type:")), "")
-    charset = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("latin-1"))
+    charset = CHARSET.search(kind) or CHARSET.search(plain[:1024].decode("latin-1"))
     try:
-        text = body.decode(charset[1] if charset else "utf-8", "replace")
+        text = plain.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        text = body.decode("utf-8", "replace")
+        text = plain.decode("utf-8", "replace")
     return lines, text, body
 
 

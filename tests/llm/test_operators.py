@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import zlib
@@ -220,3 +221,17 @@ def test_archive_records(spark):
     assert "title: T & U\r\noutlink: /n\r\n" in found["<urn:uuid:1>", "metadata"].block
     head, _, body = bytes(text.record).partition(b"\r\n\r\n")
     assert b"WARC-Refers-To: <urn:uuid:1>" in head and f"Content-Length: {len(body) - 4}".encode() in head
+
+
+def test_archive_records_of_encoded_bodies():
+    page = b"<title>T</title><p>Some text<a href='/n'>n</a>" * 3
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"gzip": gzip.compress(page[:50]) + gzip.compress(page[50:]), "deflate": zlib.compress(page), "Deflate": raw.compress(page) + raw.flush(), "identity": page}
+    plain = [row[7] for row in archives.derived("<urn:uuid:1>", None, None, b"HTTP/1.1 200 OK\r\n\r\n" + page)]
+    for name, body in packed.items():
+        chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (body[:20], body[20:])) + b"0\r\n\r\n"
+        head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {name}\r\nTransfer-Encoding: chunked\r\n\r\n".encode()
+        for stored in (chunks, body, page):
+            metadata, conversion = archives.derived("<urn:uuid:1>", None, None, head + stored)
+            assert conversion[7] == plain[1] and "title: T\r\noutlink: /n\r\n" in metadata[7]
+            assert conversion[5] == archives.digest(page if stored is page else body)
