@@ -178,7 +178,8 @@ def link_strengths(docs: DataFrame, byte_path: str, piece_path: str) -> DataFram
     Adds to the columns of ``aligned`` (but ``links``) ``n_links``, ``n_best`` (links whose id pair is
     the most frequent of its B id) and ``count_sum`` (how often each link's pair is linked anywhere).
     Pairs that make up a fixed part of all links are at most ``COMMON_PAIRS``; every task gets
-    them and adds up most links on the spot. Links of the other pairs are shuffled.
+    them and adds up most links on the spot. Links of the other pairs are shuffled. The sums of each
+    document go with them under a key that no pair has, so that they are spread, too.
     """
     vocabulary = SentencePieceProcessor(model_file=piece_path).vocab_size()
     texts = stored(aligned(docs, byte_path, piece_path, digest=True).withColumn("row", F.monotonically_increasing_id()), "aligned")
@@ -189,7 +190,7 @@ def link_strengths(docs: DataFrame, byte_path: str, piece_path: str) -> DataFram
     usual = F.col("n") > F.floor(F.lit(pairs.agg(F.sum("n")).first()[0] or 0) / COMMON_PAIRS)
     summed = (
         links.join(F.broadcast(pairs.where(usual)), "pair", "left")
-        .groupBy("row", F.when(F.col("n").isNull(), F.col("pair")).alias("rare"))
+        .groupBy("row", F.when(F.col("n").isNull(), F.col("pair")).otherwise(-1 - F.col("row")).alias("rare"))
         .agg(F.count("*").alias("links"), F.sum("n").alias("n"), F.sum("best").alias("best"))
     )
     rare = pairs.where(~usual).select(F.col("pair").alias("rare"), F.col("n").alias("rare_n"), F.col("best").alias("rare_best"))

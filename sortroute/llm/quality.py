@@ -1,12 +1,12 @@
 """Quality rules: counts within each text, and lines that many documents of a host share.
 
-A normalised line is boilerplate when at least ``limit`` documents of one host have
-it and they differ around it: at some distance from it they have that many lines that
-begin differently. So copies and edited copies of one document don't make its own lines
-boilerplate. A document that loses most of its words with these lines is rejected.
+Lines are compared in lower case and with single blanks. A line that at least ``limit`` different
+documents of one host have is boilerplate: it is removed. Equal texts count as
+one document, so copies alone don't make a page's own lines boilerplate. A document that
+loses most of its words with these lines is rejected.
 
-Null texts have no words. Rows with a null source belong to one host. All work is done
-by SQL functions.
+Null texts have no words. Rows with a null source belong to one host. Rows that repeat an id are
+judged one by one. All work is done by SQL functions.
 """
 
 from __future__ import annotations
@@ -14,20 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroute.llm.hot import join_counted
 from sortroute.llm.storage import stored
 
 BLANK = r"[ \t-\r]"
 BLANKS = " \t\n\x0b\x0c\r"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Documents of a host that must share a line, and differ around it, for it to count as boilerplate.
+#: Different documents of a host that must share a line for it to count as boilerplate.
 LIMIT = 30
-#: The different lines around it, in percent of the documents that share it, at least.
-LEAST_VARIED_PERCENT = 50
-#: Characters at the start of a line by which lines around are told apart; most edits lie behind them.
-BEGINNING = 16
-#: How many lines away documents are compared. Blocks of up to 15 fixed lines are seen through.
-AROUND = (-8, -4, -2, -1, 1, 2, 4, 8)
 #: A document is rejected if fewer of its words are left, in percent.
 LEAST_LEFT_PERCENT = 20
 
@@ -89,37 +84,55 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
-def boilerplate(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
-    """``doc_id`` and ``lost_words`` of the documents that have lines above the limit."""
-    lines = F.filter(F.transform(F.split("text", "\n"), normal_line), lambda line: line != "")
-    sized = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("words"), F.hash(F.substring(line, 1, BEGINNING)).alias("begins")))
-    hashed = docs.select("doc_id", F.xxhash64("source").alias("host"), sized.alias("_all"))
-    once = hashed.select("host", F.explode(F.array_distinct(F.col("_all")["line"])).alias("line"))
-    shared = once.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= limit)
-
-    def placed(here: Column, i: Column) -> Column:
-        around = [F.get("_all", i + away)["begins"] for away in AROUND]
-        return F.struct(here["line"].alias("line"), here["words"].alias("words"), F.array(*around).alias("around"))
-
-    each = hashed.select("doc_id", "host", F.inline(F.transform("_all", placed)))
-    found = stored(each.join(shared, ["host", "line"]), "shared-lines")
-    beside = found.select("host", "line", "documents", F.posexplode("around").alias("away", "other")).distinct()
-    ways = beside.groupBy("host", "line", "documents", "away").agg(F.count("*").alias("ways"))
-    varied = (F.col("ways") >= limit) & (100 * F.col("ways") >= LEAST_VARIED_PERCENT * F.col("documents"))
-    common = ways.where(varied).select("host", "line").distinct()
-    return found.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("lost_words"))
+def line_key(line: Column) -> Column:
+    """A hash of a line as it is compared."""
+    return F.xxhash64(normal_line(line))
 
 
-def judged(docs: DataFrame, limit: int = LIMIT, least_left_percent: int = LEAST_LEFT_PERCENT) -> DataFrame:
-    """``doc_id``, the counts of ``text_counts``, ``lost_words`` in boilerplate lines,
-    ``base_failed``, and ``kept``: whether the document passes all rules.
+def boilerplate(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
+    """``doc_id``, ``same`` (hash of source and text) and ``common``: the keys of the lines above the limit in a document.
 
-    Rows that repeat an id are judged one by one, but lose the words of all.
+    Documents without such a line are left out.
     """
-    columns = docs.select(F.col("doc_id").cast("long"), "text", "source")
-    counts = text_counts(columns).drop("text", "source")
-    lost = boilerplate(columns, limit).withColumnRenamed("doc_id", "_id")
-    both = counts.join(lost, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    left = F.col("n_words") - F.coalesce("lost_words", F.lit(0))
-    verdict = both.withColumn("base_failed", base_failed()).withColumn("lost_words", F.coalesce("lost_words", F.lit(0)))
-    return verdict.withColumn("kept", ~F.col("base_failed") & (100 * left >= least_left_percent * F.col("n_words")))
+    each = docs.select(
+        "doc_id", F.xxhash64("source").alias("host"), F.xxhash64("text", "source").alias("same"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line")
+    ).where(F.col("line") != line_key(F.lit("")))
+    texts = each.groupBy("host", "line", "same").agg(F.count("*").alias("rows"))
+    shared = texts.groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("rows").alias("rows"))
+    shared = stored(shared.where(F.col("documents") >= limit).drop("documents"), "shared-lines")
+    found = join_counted(each, shared, ["host", "line"], "rows")
+    return found.groupBy("doc_id", "same").agg(F.collect_set("line").alias("common"))
+
+
+def without_boilerplate(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
+    """Add ``cleaned``: the text without the lines that many documents of its host share."""
+    common = boilerplate(docs, limit).withColumnRenamed("doc_id", "_id")
+    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text", "source") == F.col("same"))
+    own = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common", line_key(line)))
+    cleaned = F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(own, "\n"))
+    return docs.join(common, here, "left").select(*docs.columns, cleaned.alias("cleaned"))
+
+
+def _verdicts(rows: DataFrame, limit: int, least_left_percent: int) -> DataFrame:
+    """Add the counts of ``text_counts``, ``cleaned``, ``lost_words``, ``base_failed`` and ``kept`` to all columns."""
+    counts = text_counts(without_boilerplate(rows, limit)).withColumn("base_failed", base_failed())
+    left = F.coalesce(F.size(words_of(F.col("cleaned"))), F.lit(0)).cast("long")
+    return counts.withColumn("lost_words", F.col("n_words") - left).withColumn(
+        "kept", ~F.col("base_failed") & (100 * (F.col("n_words") - F.col("lost_words")) >= least_left_percent * F.col("n_words"))
+    )
+
+
+def judged(docs: DataFrame, limit: int = LIMIT, least_left_percent: int = LEAST_LEFT_PERCENT) -> DataFrame:
+    """``doc_id``, the counts of ``text_counts``, ``cleaned`` (the text without boilerplate lines), ``lost_words``
+    (those in the lines removed), ``base_failed``, and ``kept``: whether the document passes all rules."""
+    return _verdicts(docs.select(F.col("doc_id").cast("long"), "text", "source"), limit, least_left_percent).drop("text", "source")
+
+
+def accepted(docs: DataFrame, limit: int = LIMIT, least_left_percent: int = LEAST_LEFT_PERCENT) -> DataFrame:
+    """The rows of ``docs`` that pass all rules, without their boilerplate lines; ``n_chars``, if there is one, follows the text."""
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("_others")
+    kept = _verdicts(docs.select("doc_id", "text", "source", others), limit, least_left_percent).where("kept")
+    changed = {"text": F.col("cleaned")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*(changed.get(c, F.col("_others")[c]).alias(c) for c in docs.columns))

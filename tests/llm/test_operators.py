@@ -166,11 +166,49 @@ def test_blocks_of_fixed_lines_are_boilerplate_wherever_they_stand(spark):
     top, end = ["Home", "About us", "Sign in here"], ["All rights reserved", "Contact"]
     own = ["\n".join(" ".join(f"n{i}x{k}y{j}" for k in range(20)) for j in range(3)) for i in range(40)]
     texts = ["\n".join([*top, text, *end]) for text in own]
-    copy = "\n".join(" ".join(f"c{k}y{j}" for k in range(20)) for j in range(9)).split("\n")
-    copies = ["\n".join([*copy[: i % 9], f"edit {i}", *copy[i % 9 + 1 :]]) for i in range(400)]
-    rows = {r.doc_id: r for r in quality.judged(_table(spark, texts + copies)).collect()}
-    assert {rows[i].lost_words for i in range(40)} == {10}
-    assert all(rows[i].kept and rows[i].lost_words == 0 for i in range(40, 440))
+    rows = {r.doc_id: r for r in quality.judged(_table(spark, texts)).collect()}
+    assert all(rows[i].kept and rows[i].lost_words == 10 and rows[i].cleaned == own[i] for i in range(40))
+
+
+def _plain_verdicts(texts, sources, limit=quality.LIMIT):
+    """Boilerplate lines and verdicts one document at a time: id to (lost words, base failed, kept, cleaned text)."""
+    holders = {}
+    normal = lambda line: " ".join(line.lower().split())
+    for text, source in zip(texts, sources):
+        for line in {*map(normal, (text or "").split("\n"))} - {""}:
+            holders.setdefault((source, line), set()).add(text)
+    found = {}
+    for i, (text, source) in enumerate(zip(texts, sources)):
+        words = (text or "").split()
+        runs = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        again = {k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(3)}
+        own = [line for line in (text or "").split("\n") if len(holders.get((source, normal(line)), ())) < limit]
+        lost = len(words) - len(" ".join(own).split())
+        failed = len(words) < 50 or 100 * len(again) > 50 * len(words)
+        found[i] = (lost, failed, not failed and 100 * (len(words) - lost) >= 20 * len(words), None if text is None else "\n".join(own))
+    return found
+
+
+def _check_verdicts(spark, texts, sources):
+    table = spark.createDataFrame([(i, text, source) for i, (text, source) in enumerate(zip(texts, sources))], "doc_id long, text string, source string")
+    expected = _plain_verdicts(texts, sources)
+    assert {r.doc_id: (r.lost_words, r.base_failed, r.kept, r.cleaned) for r in quality.judged(table).collect()} == expected
+    assert {r.doc_id: r.text for r in quality.accepted(table).collect()} == {i: clean for i, (*_, kept, clean) in expected.items() if kept}
+    return expected
+
+
+def test_stub_pages_are_rejected_for_their_shared_footer(spark):
+    footer = [" ".join(f"footer{k}w{j}" for j in range(8)) for k in range(12)]
+    texts = ["\n".join([" ".join(f"own{i}w{j}" for j in range(12)), *footer]) for i in range(200)]
+    assert not any(kept for _, _, kept, _ in _check_verdicts(spark, texts, ["a"] * 200).values())
+
+
+def test_copies_count_as_one_document_beside_a_shared_footer(spark):
+    footer = "Read our  TERMS of use before you go on"
+    own = ["\n".join(" ".join(f"n{i}x{k}y{j}" for k in range(20)) for j in range(3)) for i in range(60)]
+    texts = [f"{text}\n{footer}" for text in [own[0]] * 300 + own] + [own[1], f"{own[2]}\n\n{footer.lower()}", None, "", "a b c a b c", "same words here " * 40]
+    found = _check_verdicts(spark, texts, [None if i % 7 == 0 else "a" for i in range(len(texts))])
+    assert found[1][0] == 9 and found[1][2]
 
 
 def test_rules_and_field_find_personal_data(spark):
