@@ -15,15 +15,14 @@ from sortroute.llm.jobs import CAPACITY, TOKENIZER
 from sortroute.llm.mixing import mixed_documents
 from sortroute.llm.packing import pack, token_pieces
 from sortroute.llm.private_data import redacted
-from sortroute.llm.quality import judged
+from sortroute.llm.quality import accepted
 from sortroute.llm.simhash import near_duplicates
 from sortroute.llm.storage import stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    rejected = judged(docs).where("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """Drop the documents that the quality rules reject, and boilerplate lines from the others."""
+    return accepted(docs)
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
