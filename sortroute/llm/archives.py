@@ -7,7 +7,8 @@ follow from the response's, so a rerun writes the same records.
 
 Bodies are read without their transfer and content encodings: chunked, gzip and deflate. Bodies in other
 encodings, such as br, must be decoded before. Some crawlers store decoded bodies under the headers as they
-came, so a body that isn't in the encoding its headers name is read as it is.
+came, so a body that isn't in the encoding its headers name is read as it is. So is one that would expand to
+more than ``MOST_EXPANDED`` bytes. Pages are read from left to right, in time proportional to their size, however broken.
 
 Records are complete WARC 1.1 records; put one after another they are a valid file.
 """
@@ -20,20 +21,24 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head|title)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+HIDING = re.compile(r"<(?:(!--)|(script|style|noscript|template|head|title)\b)", re.IGNORECASE)
 BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|blockquote|pre|hr)\b[^>]*>", re.IGNORECASE)
 TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
+TITLE = re.compile(r"<title[^>]*>", re.IGNORECASE)
+ANCHOR = re.compile(r"<a\b[^>]*>", re.IGNORECASE)
+TARGET = re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.IGNORECASE)
 CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 DEFLATED = ("gzip", "x-gzip", "deflate")
+#: Bytes that a compressed body may expand to.
+MOST_EXPANDED = 256 << 20
 
 COLUMNS = "response_id string, record_id string, type string, target_uri string, content_type string, payload_digest string, block_digest string, block string, record binary"
 
@@ -43,12 +48,46 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+@cache
+def _end_of(name: str) -> re.Pattern[str]:
+    return re.compile("-->" if name == "!--" else rf"</{name} ?>", re.IGNORECASE)
+
+
+def _shown(html: str) -> str:
+    """The page without comments, scripts and the like. What is never closed stays."""
+    parts, at, unclosed = [], 0, set()
+    for begin in HIDING.finditer(html):
+        name = (begin[1] or begin[2]).lower()
+        if begin.start() < at or name in unclosed:
+            continue
+        if end := _end_of(name).search(html, begin.end()):
+            parts.append(html[at : begin.start()])
+            at = end.end()
+        else:
+            unclosed.add(name)
+    return " ".join([*parts, html[at:]])
+
+
+def _with_tags(html: str) -> tuple[str, str]:
+    """The page up to its last tag, and the rest."""
+    end = html.rfind(">") + 1
+    return html[:end], html[end:]
+
+
 def plain_text(html: str) -> str:
     """The visible text, one line for each block, blanks joined."""
-    text = unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", re.sub(r"\s+", " ", html)))))
+    tagged, rest = _with_tags(_shown(re.sub(r"\s+", " ", html)))
+    text = unescape(TAG.sub("", BREAK.sub("\n", tagged)) + rest)
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
+def _title(html: str) -> str | None:
+    if begin := TITLE.search(html):
+        end = re.compile("</title", re.IGNORECASE).search(html, begin.end())
+        return html[begin.end() : end.start()] if end else None
+    return None
+
+
 def _joined(body: bytes) -> bytes:
     """The data of a chunked body; if it is cut off, what there is."""
     parts, at = [], 0
@@ -67,12 +106,14 @@ def _joined(body: bytes) -> bytes:
 def _inflated(body: bytes) -> bytes:
     """The data of a gzip or deflate body; if it is cut off, what there is."""
     for kind in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        parts, rest = [], body
+        parts, rest, room = [], body, MOST_EXPANDED
         try:
             while rest:
                 stream = zlib.decompressobj(kind)
-                parts.append(stream.decompress(rest))
-                rest = stream.unused_data
+                parts.append(stream.decompress(rest, room + 1))
+                rest, room = stream.unused_data, room - len(parts[-1])
+                if room < 0:
+                    return body
         except zlib.error:
             if not any(parts):
                 continue
@@ -111,10 +152,12 @@ def _one_line(text: str) -> str:
 def derived(response_id: str, target_uri: str | None, date: str | None, content: bytes | None) -> Iterator[tuple]:
     """The metadata and the conversion record of one response, as rows of ``COLUMNS``."""
     lines, html, body = _split(content or b"")
-    title = TITLE.search(html)
+    tagged, _ = _with_tags(html)
+    title = _title(tagged)
+    links = [link[1] for anchor in ANCHOR.finditer(tagged) if (link := TARGET.search(anchor[0]))]
     fields = [("http-status-line", lines[0]), *((f"http-header-{name.strip().lower()}", value) for name, mark, value in (line.partition(":") for line in lines[1:]) if mark)]
-    fields += [("title", unescape(title[1]))] if title else []
-    fields += [("outlink", unescape(link)) for link in dict.fromkeys(LINK.findall(html))]
+    fields += [("title", unescape(title))] if title is not None else []
+    fields += [("outlink", unescape(link)) for link in dict.fromkeys(links)]
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{name}: {_one_line(value)}\r\n" for name, value in fields)),
         "conversion": ("text/plain; charset=utf-8", plain_text(html)),

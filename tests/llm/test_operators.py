@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -273,3 +274,20 @@ def test_archive_records_of_encoded_bodies():
             metadata, conversion = archives.derived("<urn:uuid:1>", None, None, head + stored)
             assert conversion[7] == plain[1] and "title: T\r\noutlink: /n\r\n" in metadata[7]
             assert conversion[5] == archives.digest(page if stored is page else body)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", "<script>", "<!--", "<title>", "<title ", "<p ", "</", "<a href", "<a href= ", "</script "])
+def test_broken_pages_take_time_in_proportion(part):
+    page = b"HTTP/1.1 200 OK\r\n\r\n<p>start</p>" + part.encode() * (1_000_000 // len(part))
+    for end in (b"", b">"):
+        began = time.process_time()
+        *_, conversion = archives.derived("<urn:uuid:1>", None, None, page + end)
+        assert conversion[7].startswith("start") and time.process_time() - began < 5
+
+
+def test_bodies_that_expand_too_far_stay_as_they_are(monkeypatch):
+    monkeypatch.setattr(archives, "MOST_EXPANDED", 1000)
+    for size, read in ((1000, "x" * 1000), (1001, None)):
+        body = gzip.compress(b"x" * size)
+        *_, conversion = archives.derived("<urn:uuid:1>", None, None, b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + body)
+        assert (conversion[7] == read) == (read is not None)
