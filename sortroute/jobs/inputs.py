@@ -16,7 +16,8 @@ from sortroute.operators.updates import latest_in_batch, valid_batches, valid_up
 from sortroute.plans import history
 from sortroute.session import use_utc
 from sortroute.sources.ledger import load_routing_maps, winning_entries
-from sortroute.sources.tables import read_table
+from sortroute.sources.sinks import path_exists
+from sortroute.sources.tables import read_table, table_path
 
 
 class Inputs:
@@ -31,6 +32,15 @@ class Inputs:
     def ledger(self) -> DataFrame:
         return self.table("batch_ledger")
 
+    @cached_property
+    def due_ledger(self) -> DataFrame:
+        """The ledger without backfilled windows that got no answer: they wait for another backfill."""
+        path = table_path(self.root, "backfill_rejected")
+        if not path_exists(self.spark, path):
+            return self.ledger
+        failed = self.spark.read.schema("job_ref long, reason string").parquet(path).where("reason = 'fetch_failed'")
+        return self.ledger.join(failed, F.col("id") == F.col("job_ref"), "left_anti")
+
     @cached_property
     def updates(self) -> DataFrame:
         return self.table("parcel_updates")

@@ -25,14 +25,14 @@ RUN_DELAY = timedelta(minutes=10)
 def next_batch_run(spark: SparkSession, root: str, run_at: str = NEXT_BATCH_AT) -> pl.RunResult:
     i = Inputs(spark, root)
     return pl.run_batches(
-        i.updates, i.ledger, i.runs, i.scans, i.feed_pages, i.maps, parse_instant(run_at), limit_one=True
+        i.updates, i.due_ledger, i.runs, i.scans, i.feed_pages, i.maps, parse_instant(run_at), limit_one=True
     )
 
 
 def catch_up_run(spark: SparkSession, root: str, run_at: str = CATCH_UP_RUN_AT) -> pl.RunResult:
     i = Inputs(spark, root)
     return pl.run_batches(
-        i.updates, i.ledger, i.runs, i.scans, i.feed_pages, i.maps, parse_instant(run_at), limit_one=False
+        i.updates, i.due_ledger, i.runs, i.scans, i.feed_pages, i.maps, parse_instant(run_at), limit_one=False
     )
 
 
@@ -48,8 +48,8 @@ def catch_up_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 def runs_in_turn(spark: SparkSession, root: str) -> pl.RunResult:
     i = Inputs(spark, root)
-    added = pl.runs_in_turn(i.ledger, i.runs, i.feed_pages, i.maps, RUN_DELAY)
-    return pl.processed(added, i.updates, i.ledger, i.runs, i.scans, i.feed_pages, i.maps)
+    added = pl.runs_in_turn(i.due_ledger, i.runs, i.feed_pages, i.maps, RUN_DELAY)
+    return pl.processed(added, i.updates, i.due_ledger, i.runs, i.scans, i.feed_pages, i.maps)
 
 
 def ingest_pending_in_turn(spark: SparkSession, root: str) -> DataFrame:

@@ -46,7 +46,8 @@ class Backfill:
         """Write the landed rows by batch, the rejected and failed batches with
         their reason, the state with its routes, and the ledger rows last.
 
-        A rerun replaces what it wrote before and registers nothing twice.
+        The next runs take the new batches like any others, and their parcels enter the
+        state. A rerun replaces what it wrote before and registers nothing twice; what runs have taken by then stays.
         """
         batches = self.registered.select(F.col("id").alias("job_ref"))
         sinks.write_versions_covering(self.landed, table_path(root, "backfill_updates"), ["job_ref"], batches)

@@ -15,11 +15,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroute import schemas
 from sortroute.operators.runs import run_index
 from sortroute.operators.updates import latest_in_batch, valid_updates
 from sortroute.plans import history
 from sortroute.plans.counts import snapshot_eviction_counts
+from sortroute.plans.store import RunStore, as_runs
 from sortroute.sources import sinks
 from sortroute.sources.feed import batch_verdicts, land_feed_pages
 from sortroute.sources.ledger import INGEST, winning_entries
@@ -120,28 +120,19 @@ class RunResult:
         """See ``run_report``; planned only when asked for."""
         return self.make_report()
 
-    def commit(self, root: str, heartbeat_at=None) -> None:
-        """Write in dependency order into the tables that the next run reads.
+    def commit(self, root: str, heartbeat_at=None) -> list[int]:
+        """Take the runs into the stored tables below ``root``, one by one; returns their batches.
 
-        Landed rows, the snapshot and the derivation by version, then the run
-        records, the served routes, and finally the route_cache heartbeat
-        that tells readers the routes are new: one at ``heartbeat_at``, or else
-        one at the time of each run. Without a new run nothing is
-        written. The tables in ``root`` must be folders, so that rows can be
-        added; a rerun adds nothing twice. Read the versions of a run with
-        ``sinks.without_placeholders``.
+        Each run continues from the state that the one before it stored. For each, the landed rows come first, then
+        the snapshot and the derivation, the run record, the served routes, and the route_cache
+        heartbeat that tells readers the routes are new: at ``heartbeat_at``, or else at the run's time. A
+        commit may stop anywhere; the next one finishes what it began. Without a new
+        run nothing is written. The tables in ``root`` must be folders, so that rows can be added. Read
+        the versions of a run with ``sinks.without_placeholders``.
         """
-        if self.runs.isEmpty():
-            return
-        landed = self.landed.select(*schemas.PARCEL_UPDATES.fieldNames())
-        sinks.append_new(landed, table_path(root, "parcel_updates"), ["job_ref", "seq"])
-        sinks.write_versions_covering(self.snapshot, table_path(root, "snapshots"), ["job_ref"], self.runs)
-        sinks.write_versions_covering(self.derivation, table_path(root, "route_history"), ["job_ref", "map_ref"], self.runs)
-        sinks.append_new(self.runs, table_path(root, "batch_runs"), ["job_ref"])
-        self.routes.write.mode("overwrite").parquet(table_path(root, "current_routes"))
-        at = F.col("run_at") if heartbeat_at is None else F.lit(heartbeat_at).cast("timestamp")
-        beat = self.runs.select(F.lit("route_cache").alias("name"), at.alias("seen_at")).distinct()
-        beat.write.mode("append").parquet(table_path(root, "heartbeats"))
+        store = RunStore(self.runs.sparkSession, root)
+        runs = as_runs(self.runs)
+        return store.take(runs, self.landed, heartbeat_at) if runs or store.open_run() else []
 
 
 def run_batches(

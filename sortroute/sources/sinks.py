@@ -11,7 +11,7 @@ that announces it last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def path_exists(spark, path: str) -> bool:
@@ -64,15 +64,19 @@ def without_placeholders(df: DataFrame, column: str) -> DataFrame:
     return df.where(df[column].isNotNull())
 
 
-def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> DataFrame:
+def append_new(
+    df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None, among: Column | None = None
+) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet.
 
     Returns the rows that were new. Reading the stored keys first makes the
-    append idempotent: rerunning a step adds nothing twice.
+    append idempotent: rerunning a step adds nothing twice. ``among`` may say
+    which stored rows can have these keys, so that no others are read.
     """
     fresh = df
     if _exists(df, path):
-        stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*key).distinct()
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+        stored = (stored if among is None else stored.where(among)).select(*key).distinct()
         fresh = df.join(stored, key, "left_anti")
     if partition_by:
         fresh = fresh.hint("rebalance", *partition_by)

@@ -134,3 +134,23 @@ def test_backfill_can_be_run_again(spark, tmp_path):
         assert collect(landed, "job_ref", "serial_number") == [(3, "P1"), (4, "P1")]
         rejected = spark.read.parquet(os.path.join(root, "backfill_rejected.parquet"))
         assert collect(rejected, "job_ref", "reason") == [(5, "fetch_failed")]
+
+
+def test_backfilled_parcels_enter_the_state(spark, tmp_path):
+    """A window without an answer waits; it neither runs as empty nor holds up the others."""
+    root = str(tmp_path)
+    _write(ledger(spark, [1], maps={2: [("AAA", 7)]}), root, "batch_ledger")
+    _write(updates(spark, [(1, 0, "P1", 1, "AAA - x", t(1, 1))]), root, "parcel_updates")
+    _write(runs(spark, [(1, t(1, 3), 2)]), root, "batch_runs")
+    _write(spark.createDataFrame([], schemas.FEED_PAGES), root, "feed_pages")
+    _write(scans(spark, []), root, "barcode_scans")
+    _write(heartbeats(spark, []), root, "heartbeats")
+    _write(spark.createDataFrame([(4, t(1), t(1, 1), "normal"), (5, t(1, 1), t(1, 2), "normal")], schemas.BACKFILL_WINDOWS), root, "backfill_windows")
+    bounds = [(t(1, hour) + timedelta(hours=1)).strftime("%Y-%m-%dT%H:%M:%S.000+01:00") for hour in (1, 2)]
+    _write(spark.createDataFrame([(1, *bounds, 1, 5, 200, _page(0, 0, "P9", "AAA - x")[-1])], schemas.FEED_REPLIES), root, "feed_replies")
+    pipeline.past_days(spark, root).commit(root)
+    taken = [pipeline.next_batch_run(spark, root, f"2026-03-0{day}T00:00:00Z").commit(root) for day in (2, 3)]
+    assert taken == [[4], []]
+    snapshot = without_placeholders(spark.read.parquet(os.path.join(root, "snapshots.parquet")), "serial_number")
+    assert collect(snapshot, "job_ref", "serial_number") == [(4, "P1"), (4, "P9")]
+    assert read_table(spark, root, "parcel_updates").count() == 2
