@@ -11,7 +11,9 @@ that announces it last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def path_exists(spark, path: str) -> bool:
@@ -50,8 +52,6 @@ def write_versions_covering(df: DataFrame, path: str, keys: list[str], cover: Da
     covered version also gets one placeholder row whose data columns are
     null; readers drop placeholders with ``without_placeholders``.
     """
-    from pyspark.sql import functions as F
-
     fill = cover.select(*keys).distinct()
     for field in df.schema.fields:
         if field.name not in keys:
@@ -87,24 +87,27 @@ def append_new(
     return fresh
 
 
-def append_decisions(df: DataFrame, path: str, keys: list[str], epoch: int) -> DataFrame:
-    """Log the decisions of micro-batch ``epoch``, one row per key.
+def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Store the rows of micro-batch ``epoch``; a replayed micro-batch replaces what it wrote before.
 
-    Small per-key verdicts (one row per batch) go to a plain append-only log
-    instead of one folder per key: a re-decided key simply gets a newer row.
-    Appending is keyed on (keys, epoch), so a replayed micro-batch adds
-    nothing twice. Read with ``current_decisions``.
+    No stored row is read, so a micro-batch costs the same however much is stored. The epoch is a
+    partition below ``partition_by``. Rows that arrive again in another micro-batch are stored again: readers drop copies.
     """
-    from pyspark.sql import functions as F
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    keyed = df.withColumn("_epoch", F.lit(epoch).cast("long"))
+    keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "_epoch").parquet(path)
 
-    return append_new(df.withColumn("_epoch", F.lit(epoch).cast("long")), path, [*keys, "_epoch"])
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows stored at ``path``, in the columns ``schema``; none if nothing was stored yet."""
+    none = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*none.columns) if path_exists(spark, path) else none
 
-def current_decisions(spark, path: str, keys: list[str]) -> DataFrame:
-    """The newest logged decision per key, from ``append_decisions``."""
-    from pyspark.sql import functions as F
 
-    log = spark.read.parquet(path)
+def current_decisions(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest decision per key among those of all micro-batches (columns ``schema``), from ``write_epoch``."""
+    log = read_stored(spark, path, f"{schema}, _epoch long")
     cols = [c for c in log.columns if c not in keys and c != "_epoch"]
     newest = log.groupBy(*keys).agg(F.max(F.struct("_epoch", *cols)).alias("_d"))
     return newest.select(*keys, *[F.col(f"_d.{c}").alias(c) for c in cols])

@@ -2,7 +2,7 @@
 
 Every stream follows one pattern, chosen because results must not depend on
 how rows are grouped into micro-batches and no late row may be dropped:
-arriving rows are staged idempotently by their key, the versions they can
+arriving rows are staged under the number of their micro-batch, the versions they can
 affect (a batch, the runs from that batch on, an hour) are recomputed from
 the staged state with the batch plans, and those versions are overwritten.
 Progress lives in the query checkpoint, so a restart resumes after the last

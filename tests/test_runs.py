@@ -111,7 +111,7 @@ def test_lookup_stream_logs_hits_of_a_replayed_batch(spark, root, tmp_path):
     scans(spark, [(2, "P1", t(1, 3, 20))]).write.parquet(source)
     answered = [(2, "P1", t(1, 3, 20), 1, "ok")]
     schema = "request_id long, serial_number string, created_at timestamp, port int, status string"
-    spark.createDataFrame(answered, schema).write.parquet(os.path.join(out, "answers"))
+    spark.createDataFrame(answered, schema).write.parquet(os.path.join(out, "answers", "_epoch=0"))
     sj.lookup_stream(spark, root, out, source)
     assert spark.read.parquet(os.path.join(out, "scan_log")).count() == 1
 

@@ -12,18 +12,21 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from sortroute.jobs import feed as feed_jobs
 from sortroute.jobs import lookups as lookup_jobs
 from sortroute.jobs import reports as report_jobs
+from sortroute.jobs import streams
 from sortroute.jobs.inputs import Inputs
 from sortroute.operators.runs import run_index
 from sortroute.operators.updates import latest_in_batch, valid_updates
 from sortroute.plans import history
+from sortroute.schemas import TABLES
 from sortroute.sources import sinks
 from sortroute.streaming import jobs as sj
 from sortroute.streaming.runner import source_glob, sub
-from tests.builders import collect, ledger, runs, scans, updates
+from tests.builders import collect, ledger, runs, scans, t, updates
 from tests.test_properties import _case
 
 OTHER_TABLES = ["batch_ledger", "parcel_updates", "feed_pages", "barcode_scans", "batch_runs", "heartbeats"]
@@ -119,3 +122,28 @@ def test_snapshot_stream_equals_history_for_any_grouping(spark):
     derived = sj.stream_route_table(spark, out)
     rcols = ["job_ref", "map_ref", "pos", "serial_number", "port"]
     assert _rows(derived, rcols) == _rows(history.route_history(newest_rows, index, load_routing_maps(led)), rcols)
+
+
+@pytest.mark.parametrize("job", [streams.stream_feed_pages, streams.stream_snapshots, streams.stream_current_routes, streams.stream_barcode_lookups, streams.stream_point_hourly_volume])
+def test_streams_run_on_empty_tables(spark, tmp_path, job):
+    for name in OTHER_TABLES:
+        spark.createDataFrame([], TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_a_replayed_micro_batch_replaces_its_rows(spark, tmp_path):
+    path = str(tmp_path / "log")
+    for epoch, ids in ((0, range(3)), (1, range(3, 5)), (1, range(3, 6))):
+        sinks.write_epoch(spark.createDataFrame([(i,) for i in ids], "id long"), path, epoch)
+    assert _rows(sinks.read_stored(spark, path, "id long"), ["id"]) == [(i,) for i in range(6)]
+
+
+def test_a_late_null_takes_a_batch_out_of_all_its_hours(spark, tmp_path):
+    root, source, out = (str(tmp_path / name) for name in ("root", "source", "out"))
+    ledger(spark, [1, 2]).write.parquet(os.path.join(root, "batch_ledger.parquet"))
+    first = [(1, 0, "P1", 1, "AAA", t(1, 1, 5)), (1, 1, "P1", 1, "AAA", t(1, 2, 5)), (2, 0, "P2", 1, "AAA", t(1, 1, 9)), (3, 0, "P3", 1, "AAA", t(1, 1, 9))]
+    updates(spark, first).coalesce(1).write.parquet(source)
+    found = [_rows(sj.hourly_volume_stream(spark, root, out, source), ["updates", "parcels"])]
+    updates(spark, [(1, 2, None, 1, "AAA", t(1, 7))]).coalesce(1).write.mode("append").parquet(source)
+    found.append(_rows(sj.hourly_volume_stream(spark, root, out, source), ["updates", "parcels"]))
+    assert found == [[(1, 1), (2, 2)], [(1, 1)]]
