@@ -33,6 +33,19 @@ def numbered_windows(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     return windows.join(known, "window_id", "left").withColumn("job_ref", F.coalesce("known", top + F.row_number().over(order)).cast("long")).drop("known")
 
 
+def registrations(numbered: DataFrame, at) -> DataFrame:
+    """Ledger rows of numbered windows, registered at ``at``."""
+    payload = F.to_json(F.struct(iso_text("date_from").alias("dateFrom"), iso_text("date_to").alias("dateTo"), "type", F.col("window_id").alias("windowId")))
+    return numbered.select(F.col("job_ref").alias("id"), F.lit(INGEST).alias("type"), payload.alias("data"), F.lit(at).cast("timestamp").alias("created_at"))
+
+
+def saved_answers(numbered: DataFrame, replies: DataFrame) -> DataFrame:
+    """The answers that a fetch of these windows would have taken, shaped like ``feed_pages``."""
+    return fetched_windows(numbered, replies).join(numbered.select("window_id", "job_ref"), "window_id").select(
+        F.col("window_id").alias("page_id"), "job_ref", F.lit(0).alias("page_no"), "attempt", "http_status", F.lit(None).cast("timestamp").alias("fetched_at"), "body"
+    )
+
+
 @dataclass
 class Backfill:
     """What a backfill produces, as lazy DataFrames."""
@@ -64,11 +77,8 @@ def backfill(windows: DataFrame, replies: DataFrame, ledger: DataFrame, maps: Da
     days before the end are left out, unless the last batch has them.
     """
     numbered = numbered_windows(windows, ledger)
-    payload = F.to_json(F.struct(iso_text("date_from").alias("dateFrom"), iso_text("date_to").alias("dateTo"), "type", F.col("window_id").alias("windowId")))
-    registered = numbered.select(F.col("job_ref").alias("id"), F.lit(INGEST).alias("type"), payload.alias("data"), F.lit(at).cast("timestamp").alias("created_at"))
-    pages = fetched_windows(windows, replies).join(numbered.select("window_id", "job_ref"), "window_id").select(
-        F.col("window_id").alias("page_id"), "job_ref", F.lit(0).alias("page_no"), "attempt", "http_status", "body"
-    )
+    registered = registrations(numbered, at)
+    pages = saved_answers(numbered, replies)
     landed = land_feed_pages(pages, registered)
     batches = numbered.select("job_ref", "date_from", "window_id")
     newest = latest_in_batch(with_code(landed)).join(batches, "job_ref").groupBy("serial_number").agg(

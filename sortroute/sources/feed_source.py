@@ -3,16 +3,16 @@
 Each planned window is one input partition, so fetches run in parallel on
 executors. A partition asks the feed for its window, bounds sent as local
 ISO time, and retries a failed attempt (non-2xx status, a body that is not
-a JSON array, or no answer within the timeout) after each delay in turn
+a JSON array, or no whole answer within the timeout) after each delay in turn
 (by default 1, 2, 4, 8 and 16 minutes). Every attempt becomes one raw
 response row, shaped like the stored ``feed_pages``; when all attempts fail
 the window's rows show only failures, so landing reports the batch as
 failed and never as empty. The delays hold an executor slot, so they are
 options.
 
-The streaming reader plans hour windows from the last window end (its
-offset) up to the current hour, so a restarted stream resumes where it
-stopped.
+A second source streams the windows themselves, hour by hour up to the current
+one. Its offset is the last window end, so a restarted stream goes on where it
+stopped. It fetches nothing: windows must be registered first, and the ledger gives them their ids.
 """
 
 from __future__ import annotations
@@ -32,11 +32,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from sortroute.functions.columns import to_local_iso
 
 SOURCE_NAME = "parcel_feed"
+WINDOW_SOURCE_NAME = "parcel_feed_windows"
 RESPONSE_SCHEMA = "job_ref long, page_no int, attempt int, http_status int, fetched_at timestamp, body string"
 # Waits before each retry of a failed fetch, in seconds (1, 2, 4, 8, 16 minutes).
 DEFAULT_RETRY_DELAYS = (60, 120, 240, 480, 960)
 DEFAULT_TIMEOUT_S = 30.0
 NO_ANSWER = 0
+CHUNK = 1 << 16
 
 
 class Window(InputPartition):
@@ -53,6 +55,16 @@ def _is_array(body: str) -> bool:
         return False
 
 
+def _read_until(response, deadline: float) -> bytes:
+    """The whole answer, piece by piece; a timeout if it isn't there by ``deadline``."""
+    parts = []
+    while part := response.read1(CHUNK):
+        parts.append(part)
+        if time.monotonic() > deadline:
+            raise TimeoutError("the answer took too long")
+    return b"".join(parts)
+
+
 def fetch_window(url_template: str, window: Window, timeout: float, delays, sleep=time.sleep):
     """Fetch one window with retries; yields one response tuple per attempt."""
     url = url_template.format(
@@ -62,9 +74,10 @@ def fetch_window(url_template: str, window: Window, timeout: float, delays, slee
     for attempt in range(1, len(waits) + 2):
         status, body = NO_ANSWER, ""
         try:
+            deadline = time.monotonic() + timeout
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 status = getattr(resp, "status", None) or 200
-                body = resp.read().decode("utf-8")
+                body = _read_until(resp, deadline).decode("utf-8")
         except urllib.error.HTTPError as err:
             status, body = err.code, err.read().decode("utf-8", "replace")
         except (OSError, http.client.HTTPException, UnicodeDecodeError) as err:
@@ -104,46 +117,46 @@ def _hour_pieces(start: datetime, end: datetime):
     return out
 
 
-def _local_iso(ts: datetime) -> str:
-    """Window bound as local ISO text with milliseconds and offset."""
-    from zoneinfo import ZoneInfo
-
-    from sortroute.functions.zones import LOCAL_ZONE
-
-    return ts.astimezone(ZoneInfo(LOCAL_ZONE)).isoformat(timespec="milliseconds")
-
-
-class FeedStreamReader(DataSourceStreamReader):
-    """Offsets are window ends; each micro-batch fetches the hours since the last one."""
+class WindowStreamReader(DataSourceStreamReader):
+    """Offsets are window ends; each micro-batch plans the hours since the last one."""
 
     def __init__(self, options):
-        self.url, self.timeout, self.delays = _options(options)
         self.start = options["start"]
-        self.first_id = int(options.get("first_job_ref", "1"))
         self.now = options.get("now")
 
     def initialOffset(self):
-        return {"end": self.start, "next_id": self.first_id}
+        return {"end": self.start}
 
     def latestOffset(self):
         now = datetime.fromisoformat(self.now) if self.now else datetime.now(timezone.utc)
         end = now.replace(minute=0, second=0, microsecond=0)
-        start = datetime.fromisoformat(self.start)
-        return {"end": max(end, start).isoformat(), "next_id": self.first_id + len(_hour_pieces(start, max(end, start)))}
+        return {"end": max(end, datetime.fromisoformat(self.start)).isoformat()}
 
     def partitions(self, start, end):
-        lo, hi = datetime.fromisoformat(start["end"]), datetime.fromisoformat(end["end"])
-        return [
-            Window(start["next_id"] + k, _local_iso(a), _local_iso(b)) for k, (a, b) in enumerate(_hour_pieces(lo, hi))
-        ]
+        pieces = _hour_pieces(datetime.fromisoformat(start["end"]), datetime.fromisoformat(end["end"]))
+        return [Window(int(a.timestamp()), a.isoformat(), b.isoformat()) for a, b in pieces]
 
     def read(self, partition):
-        yield from fetch_window(self.url, partition, self.timeout, self.delays)
+        yield partition.job_ref, datetime.fromisoformat(partition.date_from), datetime.fromisoformat(partition.date_to), "normal"
 
     def commit(self, end):
         return None
 
 
+class WindowSource(DataSource):
+    """``spark.readStream.format("parcel_feed_windows")``: options start, now. A window's id is its first second."""
+
+    @classmethod
+    def name(cls):
+        return WINDOW_SOURCE_NAME
+
+    def schema(self):
+        return "window_id long, date_from timestamp, date_to timestamp, type string"
+
+    def streamReader(self, schema):
+        return WindowStreamReader(self.options)
+
+
 class FeedSource(DataSource):
     """``spark.read.format("parcel_feed")``: options url, windows, timeout, retry_delays."""
 
@@ -157,12 +170,10 @@ class FeedSource(DataSource):
     def reader(self, schema):
         return FeedReader(self.options)
 
-    def streamReader(self, schema):
-        return FeedStreamReader(self.options)
-
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeedSource)
+    spark.dataSource.register(WindowSource)
 
 
 def fetch_windows(
@@ -195,17 +206,11 @@ def fetch_windows(
     )
 
 
-def feed_stream(spark: SparkSession, url: str, start: str, first_job_ref: int, now: str | None = None, **kw) -> DataFrame:
-    """A stream of raw feed responses, hour by hour from ``start`` (ISO instant)."""
+def window_stream(spark: SparkSession, start: str, now: str | None = None) -> DataFrame:
+    """A stream of the windows to fetch, hour by hour from ``start`` (ISO instant) to the current hour or ``now``."""
     register(spark)
-    reader = spark.readStream.format(SOURCE_NAME).option("url", url).option("start", start).option(
-        "first_job_ref", str(first_job_ref)
-    )
-    if now:
-        reader = reader.option("now", now)
-    for k, v in kw.items():
-        reader = reader.option(k, v if isinstance(v, str) else json.dumps(v))
-    return reader.load()
+    reader = spark.readStream.format(WINDOW_SOURCE_NAME).option("start", start)
+    return (reader.option("now", now) if now else reader).load()
 
 
 def save_responses(responses: DataFrame, path: str) -> DataFrame:
@@ -240,4 +245,4 @@ def responses_as_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["feed_stream", "fetch_windows", "register", "responses_as_pages", "save_responses"]
+__all__ = ["fetch_windows", "register", "responses_as_pages", "save_responses", "window_stream"]

@@ -5,9 +5,12 @@ Feed payloads here are made up for the tests and served from local files.
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import tempfile
+import time
+import urllib.request
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -15,9 +18,10 @@ from pyspark.sql import functions as F
 from sortroute.functions.columns import to_utc
 from sortroute.operators.timeops import plan_windows
 from sortroute.sources import feed, sinks
-from sortroute.sources.feed_source import feed_stream, fetch_windows, save_responses
+from sortroute.sources.feed_source import NO_ANSWER, Window, fetch_window, fetch_windows, responses_as_pages, save_responses, window_stream
 from sortroute.sources.ledger import ingest_windows, load_routing_maps, register_batches, register_map
 from sortroute.sources.tables import UnknownTableError, dump_table, select_version
+from sortroute.streaming.windows import feed_window_stream
 from tests.builders import collect, ledger, t
 
 RECORD = {"serialNumber": "X1", "logisticsPointId": 7, "logisticsPointName": "123 - a", "updatedAt": "2026-03-02T10:00:00.000+01:00"}
@@ -45,16 +49,38 @@ def test_fetch_retries_then_reports_failure(spark):
     assert collect(feed.quarantine_feed_batches(pages, led), "job_ref", "reason", "failed_attempts") == [(2, "fetch_failed", 3)]
 
 
-def test_feed_stream_resumes_from_window_end(spark):
-    d = tempfile.mkdtemp(prefix="feed-")
-    for k in range(10, 14):
-        with open(os.path.join(d, f"{k}.json"), "w") as fh:
-            json.dump([dict(RECORD, serialNumber=f"S{k}")], fh)
-    stream = feed_stream(spark, f"file://{d}/{{job_ref}}.json", "2026-03-02T09:20:00+00:00", 10, now="2026-03-02T12:05:00+00:00", retry_delays=[])
-    q = stream.writeStream.format("memory").queryName("feed_stream_test").trigger(availableNow=True).start()
-    q.awaitTermination()
-    rows = collect(spark.table("feed_stream_test"), "job_ref", "http_status")
-    assert rows == [(10, 200), (11, 200), (12, 200)]
+def test_live_windows_are_registered_then_fetched_and_resumed(spark, tmp_path):
+    """The stream goes on from its last window end; ids follow the ledger, whatever is restarted."""
+    for k in range(31, 36):
+        (tmp_path / f"{k}.json").write_text(json.dumps([dict(RECORD, serialNumber=f"S{k}")]))
+    led, asked = ledger(spark, [7, 30]), []
+
+    def fetch(windows):
+        asked.extend(r.job_ref for r in windows.orderBy("job_ref").collect())
+        return responses_as_pages(fetch_windows(spark, f"file://{tmp_path}/{{job_ref}}.json", windows, retry_delays=[]))
+
+    for now in ("2026-03-02T12:05:00+00:00", "2026-03-02T12:55:00+00:00", "2026-03-02T14:00:00+00:00"):
+        windows = window_stream(spark, "2026-03-02T09:20:00+00:00", now)
+        landed = feed_window_stream(led, windows, fetch, str(tmp_path / "out"))
+    assert asked == [31, 32, 33, 34, 35]
+    begins = [int(at.timestamp()) for at in (t(2, 9, 20), t(2, 10), t(2, 11), t(2, 12), t(2, 13))]
+    assert collect(landed, "job_ref", "serial_number", "window_id") == [(k, f"S{k}", at) for k, at in zip(asked, begins)]
+    registered = spark.read.parquet(str(tmp_path / "out" / "batch_ledger"))
+    assert collect(registered, "id") == [(k,) for k in asked]
+
+
+def test_an_answer_that_trickles_in_too_long_counts_as_failed(monkeypatch):
+    class Trickle(io.BytesIO):
+        status = 200
+
+        def read1(self, size=-1):
+            time.sleep(0.05)
+            return super().read1(2)
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Trickle(b"[1, 2, 3, 4, 5, 6]"))
+    window = Window(1, "a", "b")
+    assert [row[3] for row in fetch_window("http://feed.example/", window, 0.2, [0], sleep=lambda _: None)] == [NO_ANSWER] * 2
+    assert [row[3] for row in fetch_window("http://feed.example/", window, 5, [0])] == [200]
 
 
 def test_feed_records_are_checked(spark):

@@ -13,19 +13,22 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sortroute.jobs import feed as feed_jobs
 from sortroute.jobs import lookups as lookup_jobs
 from sortroute.jobs import reports as report_jobs
-from sortroute.jobs import streams
+from sortroute.jobs import pipeline, streams
 from sortroute.jobs.inputs import Inputs
 from sortroute.operators.runs import run_index
 from sortroute.operators.updates import latest_in_batch, valid_updates
 from sortroute.plans import history
-from sortroute.schemas import TABLES
+from sortroute.plans.backfill import saved_answers
+from sortroute.schemas import BACKFILL_WINDOWS, TABLES
 from sortroute.sources import sinks
 from sortroute.streaming import jobs as sj
-from sortroute.streaming.runner import source_glob, sub
+from sortroute.streaming.runner import file_stream, source_glob, sub
+from sortroute.streaming.windows import feed_window_stream, rejected_windows
 from tests.builders import collect, ledger, runs, scans, t, updates
 from tests.test_properties import _case
 
@@ -147,3 +150,22 @@ def test_a_late_null_takes_a_batch_out_of_all_its_hours(spark, tmp_path):
     updates(spark, [(1, 2, None, 1, "AAA", t(1, 7))]).coalesce(1).write.mode("append").parquet(source)
     found.append(_rows(sj.hourly_volume_stream(spark, root, out, source), ["updates", "parcels"]))
     assert found == [[(1, 1), (2, 2)], [(1, 1)]]
+
+
+def test_streamed_windows_land_like_a_backfill(spark, data_dir, tmp_path):
+    """Arrival in three parts and a restart change nothing but the ids."""
+    src, parts, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "windows"), str(tmp_path / "out")
+    i = Inputs(spark, src)
+    i.table("backfill_windows").repartition(3).write.parquet(parts)
+    answers = lambda numbered: saved_answers(numbered, i.table("feed_replies"))
+    for _ in range(2):
+        got = feed_window_stream(i.ledger, file_stream(spark, BACKFILL_WINDOWS, parts, 1), answers, out)
+    whole = pipeline.past_days(spark, src)
+    window = F.get_json_object("data", "$.windowId").cast("long").alias("window_id")
+    columns = ["window_id", "seq", "serial_number", "logistics_point_id", "logistics_point_name", "updated_at"]
+    expected = whole.landed.join(whole.registered.select(F.col("id").alias("job_ref"), window), "job_ref")
+    assert _rows(got, columns) == _rows(expected, columns)
+    registered = spark.read.parquet(sub(out, "batch_ledger")).select("id", window).collect()
+    assert len(registered) == len({r.id for r in registered}) == i.table("backfill_windows").count()
+    assert min(r.id for r in registered) > i.ledger.agg(F.max("id")).first()[0]
+    assert _rows(rejected_windows(spark, out), ["reason", "bad_records"]) == _rows(whole.rejected, ["reason", "bad_records"])
