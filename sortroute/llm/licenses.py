@@ -1,42 +1,21 @@
-"""Licence notices in documents, by the Dice coefficient over word bigrams.
+"""Licences in documents, by the Dice coefficient over word bigrams.
 
-Each line, and each document as a whole, is normalised and compared with the
-texts of ``TEMPLATES``. Twice the bigrams in common over those of both sides must reach a
-threshold. That bounds the size a line can have: only lines whose number of bigrams lies within
-the bounds of a template are compared with it.
+Each template, a notice or a whole licence, is compared with the passages of a text that have as many
+bigrams as it has, wherever they begin and across line ends. A passage matches if twice the
+bigrams in common over those of both sides reach a threshold. That bounds how short a text can be, and how few of
+a template's bigrams it can have at all: other templates are passed over before any passage is compared.
 
-Null and empty texts match nothing. All work is done by SQL functions.
+Of several licences that match at one place, the likest counts, then the longest template. Null and empty texts match nothing. Rows that repeat
+an id are searched one by one. All work is done by SQL functions.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Usual one-sentence notices of public licences.
-TEMPLATES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3.",
-    ),
-    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3.",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted.", "Licensed under the BSD 3-Clause License."),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-}
+from sortroute.llm.license_texts import TEMPLATES
+
 THRESHOLD = 0.8
 WORDS = r"[^\p{L}\p{N}]+"
 
@@ -46,37 +25,38 @@ def normal_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), WORDS), lambda word: word != "")
 
 
-def _template_bigrams(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+def bigrams(words: Column) -> Column:
+    """A hash of each pair of neighbouring words, in order."""
+    before = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
+    after = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.zip_with(before, after, lambda a, b: F.xxhash64(a, b))
 
 
-def bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.concat_ws(" ", a, b)))
+def template_bigrams(docs: DataFrame) -> DataFrame:
+    """Each different bigram of each template: template, license, size (how many there are) and pair."""
+    rows = [(n, name, text) for n, (name, text) in enumerate((name, text) for name, texts in TEMPLATES.items() for text in texts)]
+    table = docs.sparkSession.createDataFrame(rows, "template int, license string, text string")
+    pairs = table.select("template", "license", F.array_distinct(bigrams(normal_words(F.col("text")))).alias("pairs"))
+    return pairs.select("template", "license", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
 
 
 def found_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row for each document and licence found: ``doc_id``, ``license``, the best
-    ``dice``, and how many ``lines`` match."""
-    templates = [(name, _template_bigrams(text)) for name, texts in TEMPLATES.items() for text in texts]
+    """One row for each document and licence found: ``doc_id``, ``license``, the best ``dice``, and
+    ``position``: how many words stand before the first passage that is so like it."""
     # Dice >= t needs sizes a, b with min(a, b) >= t / (2 - t) * max(a, b)
     slack = threshold / (2 - threshold)
-    smallest, largest = min(len(b) for _, b in templates) * slack, max(len(b) for _, b in templates) / slack
-
-    def dice(pairs: Column, name: str, known: list[str]) -> Column:
-        fits = F.size(pairs).between(len(known) * slack, len(known) / slack)
-        common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, known))))
-        return F.when(fits, F.struct((2.0 * common / (F.size(pairs) + len(known))).alias("dice"), F.lit(name).alias("license")))
-
-    def best(pairs: Column) -> Column:
-        return F.array_max(F.array(*(dice(pairs, *template) for template in templates)))
-
-    # Each step binds its result to a lambda variable, so that it is computed once.
-    text = F.coalesce("text", F.lit(""))
-    words = F.transform(F.array_union(F.split(text, "\n"), F.array(text)), normal_words)
-    pairs = F.filter(F.transform(words, bigrams), lambda pairs: F.size(pairs).between(smallest, largest))
-    matches = F.filter(F.transform(pairs, best), lambda match: match["dice"] >= threshold)
-    found = docs.select(F.col("doc_id").cast("long"), F.explode(matches).alias("best"))
-    return found.groupBy("doc_id", "best.license").agg(F.max("best.dice").alias("dice"), F.count("*").alias("lines"))
+    pairs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("same"), bigrams(normal_words(F.col("text"))).alias("pairs"))
+    each = pairs.select("doc_id", "same", F.size("pairs").alias("n"), F.posexplode("pairs").alias("at", "pair"))
+    hits = each.join(F.broadcast(template_bigrams(docs)), "pair").where(F.col("n") >= F.col("size") * slack)
+    grouped = hits.groupBy("doc_id", "same", "n", "template", "license", "size").agg(F.array_sort(F.collect_set(F.struct("at", "pair"))).alias("hits"))
+    likely = grouped.where(F.size(F.array_distinct(F.col("hits")["pair"])) >= F.col("size") * slack)
+
+    def compared(hit: Column, i: Column) -> Column:
+        within = F.filter(F.slice("hits", i + 1, F.col("size")), lambda other: other["at"] < hit["at"] + F.col("size"))
+        common = F.size(F.array_distinct(within["pair"]))
+        return F.struct((2.0 * common / (F.least("n", "size") + F.col("size"))).alias("dice"), (-hit["at"]).alias("back"))
+
+    best = likely.withColumn("best", F.array_max(F.transform("hits", compared))).where(F.col("best.dice") >= threshold)
+    here = Window.partitionBy("doc_id", "same", "best.back").orderBy(F.col("best.dice").desc(), F.col("size").desc(), "template")
+    likest = best.withColumn("place", F.row_number().over(here)).where("place = 1")
+    return likest.groupBy("doc_id", "license").agg(F.max("best").alias("best")).select("doc_id", "license", "best.dice", (-F.col("best.back")).alias("position"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import textwrap
 import time
 import zlib
 from collections import Counter
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sortroute.llm import archives, domain_fit, fingerprints, licenses, mixing, packing, passages, private_data, quality, simhash
+from sortroute.llm import archives, domain_fit, fingerprints, license_texts, licenses, mixing, packing, passages, private_data, quality, simhash
 from sortroute.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, id string, length string, key string"
@@ -244,10 +245,31 @@ def test_domain_fit_on_held_out_documents(spark):
     assert max(r.score for r in rows if r.doc_id % 2) < min(r.score for r in rows if not r.doc_id % 2)
 
 
+def test_target_terms_stay_known_in_a_large_corpus(spark, monkeypatch):
+    """Words that the target has often enough count, however small their share of all words."""
+    draw = random.Random(3)
+    others = [" ".join(draw.choices([f"z{i}" for i in range(30)], k=30)) for _ in range(1000)]
+    table = _table(spark, ["common words here anise"] * 100 + others)
+    found = []
+    for share in (1e-9, 0.01):
+        monkeypatch.setattr(domain_fit, "RAREST_WORD", share)
+        monkeypatch.setattr(domain_fit, "RAREST_PAIR", share)
+        rows = domain_fit.scores(table, table.where("doc_id < 99").select("doc_id"))
+        found.append(rows.where("doc_id = 99").first().target_loss)
+    assert found[0] == pytest.approx(found[1], abs=0.01)
+
+
 def test_licences(spark):
-    texts = ["Some text.\nlicensed under the APACHE License, version 2.0", "Released under the MIT License.", "The license of the city is under review.", None]
-    found = {(r.doc_id, r.license) for r in licenses.found_licenses(_table(spark, texts)).collect()}
-    assert found == {(0, "Apache-2.0"), (1, "MIT")}
+    wrapped = textwrap.fill(license_texts.MIT, 60)
+    texts = [
+        "Some text.\nlicensed under the APACHE License, version 2.0", "Released under the MIT License.", "The license of the city is under review.", None,
+        "Copyright 2024 Some Authors. Licensed under the Apache License, Version 2.0.", wrapped, f"About us. {wrapped} And more.\n" + "other words " * 50,
+        "# " + textwrap.fill(license_texts.GNU.format(""), 50).replace("\n", "\n# "), "", license_texts.BSD_3, license_texts.BSD_2, "MIT", "word " * 30_000 + license_texts.MPL_2,
+    ]
+    found = {(r.doc_id, r.license): r for r in licenses.found_licenses(_table(spark, texts)).collect()}
+    names = {0: "Apache-2.0", 1: "MIT", 4: "Apache-2.0", 5: "MIT", 6: "MIT", 7: "GPL-3.0", 9: "BSD-3-Clause", 10: "BSD-2-Clause", 12: "MPL-2.0"}
+    assert set(found) == set(names.items())
+    assert [found[i, names[i]].position for i in (0, 4, 6, 12)] == [2, 4, 2, 30_000]
 
 
 def test_archive_records(spark):
