@@ -129,9 +129,14 @@ def judged(docs: DataFrame, limit: int = LIMIT, least_left_percent: int = LEAST_
 
 
 def accepted(docs: DataFrame, limit: int = LIMIT, least_left_percent: int = LEAST_LEFT_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, without their boilerplate lines; ``n_chars``, if there is one, follows the text."""
+    """The rows of ``docs`` that pass all rules, without their boilerplate lines; ``n_chars``, if there is one, follows the text.
+
+    Verdicts are stored before they are filtered on: Spark would otherwise move the filter into the
+    steps that count, and so repeat them for every word.
+    """
     others = F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("_others")
-    kept = _verdicts(docs.select("doc_id", "text", "source", others), limit, least_left_percent).where("kept")
+    verdicts = _verdicts(docs.select("doc_id", "text", "source", others), limit, least_left_percent)
+    kept = stored(verdicts.select("_others", "cleaned", "kept"), "verdicts").where("kept")
     changed = {"text": F.col("cleaned")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
