@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroute.operators.runs import run_index
-from sortroute.operators.updates import latest_in_batch, valid_batches, valid_updates
+from sortroute.operators.updates import checked_batches, latest_in_batch, valid_batches, valid_updates
 from sortroute.plans import history
 from sortroute.session import use_utc
+from sortroute.sources.landing import landing_checks
 from sortroute.sources.ledger import load_routing_maps, winning_entries
 from sortroute.sources.sinks import path_exists
 from sortroute.sources.tables import read_table, table_path
@@ -61,9 +62,14 @@ class Inputs:
     def feed_pages(self) -> DataFrame:
         return self.table("feed_pages")
 
+    @cached_property
+    def checks(self) -> DataFrame | None:
+        """The null checks stored with the landed batches, if they are kept."""
+        return landing_checks(self.spark, self.root)
+
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_updates(self.updates, self.ledger)
+        return valid_updates(self.updates, self.ledger, self.checks)
 
     @cached_property
     def newest_rows(self) -> DataFrame:
@@ -83,8 +89,8 @@ class Inputs:
 
     @cached_property
     def batches(self) -> DataFrame:
-        """Ids of the batches with valid rows, from the per-batch health table."""
-        return valid_batches(self.updates, self.ledger)
+        """Ids of the batches with valid rows."""
+        return valid_batches(self.updates, self.ledger) if self.checks is None else checked_batches(self.checks, self.ledger)
 
     @cached_property
     def pieces(self) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sortroute.jobs.inputs import Inputs
 from sortroute.operators import state as st
-from sortroute.operators.updates import rejected_batches
 from sortroute.plans import history
 from sortroute.session import scratch_path
 
@@ -17,12 +16,6 @@ def valid_updates(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).valid
 
 
-def rejected_update_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Landed batches rejected whole, with the reason (unregistered or null field)."""
-    i = Inputs(spark, root)
-    return rejected_batches(i.updates, i.ledger)
-
-
 def latest_in_batch(spark: SparkSession, root: str) -> DataFrame:
     """Newest update per parcel within each batch, with its routing code."""
     return Inputs(spark, root).newest_rows

@@ -125,18 +125,12 @@ def last_scan_before(scans: DataFrame, run: DataFrame) -> DataFrame:
     )
 
 
-def first_appearance(newest_rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Per serial, the first run whose batch holds it: serial_number, first_ord."""
-    return run_rows(newest_rows, index).groupBy("serial_number").agg(F.min("ord").alias("first_ord"))
-
-
 __all__ = [
     "Window",
     "batch_rows_at",
     "drop_expired",
     "drop_scanned",
     "drop_superseded",
-    "first_appearance",
     "last_known_state",
     "last_scan_before",
     "merge_state",

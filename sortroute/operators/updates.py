@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroute.functions.columns import routing_code
@@ -12,6 +12,16 @@ DATA_COLUMNS = ("serial_number", "logistics_point_id", "logistics_point_name", "
 UPDATE_COLUMNS = ("job_ref", "seq") + DATA_COLUMNS
 
 
+def _lacks_value() -> Column:
+    """Whether a row lacks one of its data values."""
+    return F.greatest(*[F.col(c).isNull() for c in DATA_COLUMNS])
+
+
+def null_checks(updates: DataFrame) -> DataFrame:
+    """Per batch: whether any of its rows lacks a data value (job_ref, has_null)."""
+    return updates.groupBy("job_ref").agg(F.max(_lacks_value()).alias("has_null"))
+
+
 def batch_health(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per landed batch: whether it is registered as ingest and null-free.
 
@@ -19,10 +29,9 @@ def batch_health(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     job_ref, so the result is as small as the ledger; the aggregate combines
     on the map side, which keeps a huge batch from landing in one task.
     """
-    has_null = F.greatest(*[F.col(c).isNull() for c in DATA_COLUMNS])
     per_batch = updates.groupBy("job_ref").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(has_null.cast("long")).alias("null_rows"),
+        F.sum(_lacks_value().cast("long")).alias("null_rows"),
     )
     ingest_ids = ledger.where(F.col("type") == INGEST).select(
         F.col("id").alias("job_ref"), F.lit(True).alias("registered")
@@ -41,6 +50,13 @@ def valid_batches(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     return health.where(F.col("registered") & (F.col("null_rows") == 0)).select("job_ref")
 
 
+def checked_batches(checks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The same ids from stored null checks. A batch that landed in parts has a check for each."""
+    ingest = ledger.where(F.col("type") == INGEST).select(F.col("id").alias("job_ref"))
+    whole = checks.groupBy("job_ref").agg(F.max("has_null").alias("has_null")).where("not has_null")
+    return whole.join(ingest, "job_ref", "left_semi").select("job_ref")
+
+
 def rejected_batches(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed batches rejected whole, with the reason.
 
@@ -58,12 +74,14 @@ def rejected_batches(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def valid_updates(updates: DataFrame, ledger: DataFrame) -> DataFrame:
+def valid_updates(updates: DataFrame, ledger: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Landed rows that count, each with its routing code.
 
     A batch counts when it is registered as ingest and none of its rows has a
     null data value; otherwise it is rejected whole. Rows equal in all six
     columns are kept once; rows differing only in seq are all kept.
+    ``checks`` are the null checks stored when the batches landed. With them the rows are read
+    once; without them, a first pass over the rows makes the checks.
 
     Plan: the rejected set is one row per batch, so Spark broadcasts it at
     run time (adaptive execution measures it). Copies are removed by a hash
@@ -71,8 +89,10 @@ def valid_updates(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     column is a grouping key, a later filter on any of them (a time range,
     a batch) is pushed through to the Parquet scan.
     """
-    rejected = rejected_batches(updates, ledger).select("job_ref")
-    rows = updates.join(rejected, "job_ref", "left_anti")
+    if checks is None:
+        rows = updates.join(rejected_batches(updates, ledger).select("job_ref"), "job_ref", "left_anti")
+    else:
+        rows = updates.join(checked_batches(checks, ledger), "job_ref", "left_semi")
     rows = rows.select(*UPDATE_COLUMNS).distinct()
     return rows.select(*UPDATE_COLUMNS, routing_code("logistics_point_name").alias("code"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sortroute.functions.columns import iso_text
 from sortroute.functions.zones import EXPIRY
 from sortroute.operators.updates import latest_in_batch, with_code
-from sortroute.plans.pipeline import append_batches
+from sortroute.plans.intake import append_batches
 from sortroute.sources import sinks
 from sortroute.sources.feed import land_feed_pages, quarantine_feed_batches
 from sortroute.sources.ledger import INGEST, select_map_version, winning_entries

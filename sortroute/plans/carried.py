@@ -88,6 +88,20 @@ def merged(state: DataFrame, rows: DataFrame, scans: DataFrame, winners: DataFra
     )
 
 
+def rerouted(state: DataFrame, winners: DataFrame, job_ref: int) -> DataFrame:
+    """The state after the run ``job_ref``, with the ports of routing versions that were loaded since.
+
+    ``winners`` are the winning entries of these versions. The newest one that has a parcel's code counts; a
+    parcel whose code none of them has keeps its port.
+    """
+    newest = winners.groupBy(F.col("numeration").alias("code")).agg(F.max(F.struct("map_ref", "port", "pos")).alias("entry"))
+    now = {"port": F.col("entry.port"), "pos": F.col("entry.pos"), "port_job_ref": F.lit(job_ref).cast("long"), "port_map_ref": F.col("entry.map_ref")}
+    mapped = F.col("entry").isNotNull()
+    ports = [F.when(mapped, value).otherwise(F.col(name)).alias(name) for name, value in now.items()]
+    kept = [name for name in STATE_COLUMNS if name not in now]
+    return state.join(newest, F.col("numeration") == F.col("code"), "left").select(*kept, *ports).select(*STATE_COLUMNS)
+
+
 def snapshot(state: DataFrame, job_ref: int) -> DataFrame:
     """The snapshot of the run that left ``state``."""
     held = state.where(F.col("from_job_ref").isNotNull())

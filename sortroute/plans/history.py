@@ -109,13 +109,6 @@ def merged_exclusions(scans: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def scan_exclusions(scans: DataFrame, index: DataFrame) -> DataFrame:
-    """The merged exclusion ranges, one row per (serial_number, ord)."""
-    return merged_exclusions(scans, index).select(
-        "serial_number", F.explode(F.sequence("first_ord", "last_ord")).alias("ord")
-    )
-
-
 def spread(df: DataFrame, key: str = "serial_number") -> DataFrame:
     """Hash-spread compact rows over the session's shuffle partitions.
 

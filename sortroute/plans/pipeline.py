@@ -20,10 +20,8 @@ from sortroute.operators.updates import latest_in_batch, valid_updates
 from sortroute.plans import history
 from sortroute.plans.counts import snapshot_eviction_counts
 from sortroute.plans.store import RunStore, as_runs
-from sortroute.sources import sinks
 from sortroute.sources.feed import batch_verdicts, land_feed_pages
 from sortroute.sources.ledger import INGEST, winning_entries
-from sortroute.sources.tables import table_path
 
 RUN_COLUMNS = ("job_ref", "run_at", "map_ref")
 
@@ -93,16 +91,6 @@ def landed_valid(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     return valid_updates(land_feed_pages(pages, ledger), ledger)
 
 
-def append_batches(batches: DataFrame, root: str) -> None:
-    """Add registered batches to the ledger; ids that it has already are left alone."""
-    sinks.append_new(batches, table_path(root, "batch_ledger"), ["id"])
-
-
-def store_maps(maps: DataFrame, root: str) -> None:
-    """Store routing entries under their version."""
-    sinks.write_version(maps, table_path(root, "sort_map"), ["job_ref"])
-
-
 @dataclass
 class RunResult:
     """Everything one or more new runs produce, as lazy DataFrames."""

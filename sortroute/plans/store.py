@@ -12,8 +12,9 @@ starts from stays until the run is closed.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroute import schemas
@@ -22,10 +23,13 @@ from sortroute.operators.updates import latest_in_batch, valid_updates
 from sortroute.plans import carried
 from sortroute.plans.carried import Run
 from sortroute.sources import sinks
+from sortroute.sources.landing import land, landing_checks
 from sortroute.sources.ledger import load_routing_maps, winning_entries
 from sortroute.sources.tables import read_table, table_path
 
 JOURNAL = "job_ref long, run_at timestamp, map_ref long, slot int, closed boolean"
+#: Routing versions loaded between runs, and the last run before each.
+LOADS = "map_ref long, job_ref long"
 
 
 def as_runs(runs: DataFrame) -> list[Run]:
@@ -96,17 +100,12 @@ class RunStore:
         by = F.lit(run.job_ref).cast("long").alias("ended_by")
         sinks.write_versions_covering(ended.select("*", by), self.path("snapshot_stretches"), ["ended_by"], self.spark.range(1).select(by))
 
-    def _backfilled(self) -> DataFrame:
+    def _backfilled(self) -> DataFrame | None:
         """Rows of past days that a backfill left for the runs of their batches."""
         if not sinks.path_exists(self.spark, self.path("backfill_updates")):
-            return self.spark.createDataFrame([], schemas.PARCEL_UPDATES)
+            return None
         return sinks.without_placeholders(self.spark.read.schema(schemas.PARCEL_UPDATES).parquet(self.path("backfill_updates")), "seq")
 
-    def land(self, rows: DataFrame, job_refs: Iterable[int]) -> None:
-        """Add landed rows of these batches; those that are stored already are left alone."""
-        ours = F.col("job_ref").isin(list(job_refs))
-        sinks.append_new(rows.where(ours).select(*schemas.PARCEL_UPDATES.fieldNames()), self.path("parcel_updates"), ["job_ref", "seq"], among=ours)
-
     def take(self, runs: Iterable[Run], landed: DataFrame, heartbeat_at=None) -> list[int]:
         """Process ``runs`` in order, after a run that was left open; returns the batches taken.
 
@@ -119,8 +118,9 @@ class RunStore:
         if left:
             todo[left.job_ref] = left
         if todo:
-            self.land(landed, todo)
-            self.land(self._backfilled(), todo)
+            land(landed, self.root, todo)
+            if (backfilled := self._backfilled()) is not None:
+                land(backfilled, self.root, todo)
         for _, run in sorted(todo.items()):
             self._take(run, last, slot, heartbeat_at)
             last, slot = run.job_ref, 1 - slot
@@ -132,10 +132,12 @@ class RunStore:
         ledger = read_table(self.spark, self.root, "batch_ledger")
         maps = load_routing_maps(ledger)
         batch = read_table(self.spark, self.root, "parcel_updates").where(F.col("job_ref") == run.job_ref)
-        rows = latest_in_batch(valid_updates(batch, ledger))
+        rows = latest_in_batch(valid_updates(batch, ledger, landing_checks(self.spark, self.root)))
         scans = read_table(self.spark, self.root, "barcode_scans")
-        before = self.state(slot).select(*carried.STATE_COLUMNS)
-        carried.merged(before, rows, scans, winning_entries(maps), run).write.mode("overwrite").parquet(self.path(f"parcel_state_{1 - slot}"))
+        before, winners = self.state(slot).select(*carried.STATE_COLUMNS), winning_entries(maps)
+        if loaded := self._loaded_after(last):
+            before = carried.rerouted(before, winners.where(F.col("map_ref").isin(loaded)), last)
+        carried.merged(before, rows, scans, winners, run).write.mode("overwrite").parquet(self.path(f"parcel_state_{1 - slot}"))
 
         state = self.state(1 - slot)
         version = self.spark.range(1).select(F.lit(run.job_ref).cast("long").alias("job_ref"), F.lit(run.map_ref).cast("long").alias("map_ref"))
@@ -144,11 +146,49 @@ class RunStore:
         if last is not None:
             self._write_stretches(carried.ended_stretches(state, last), run)
         sinks.append_new(version.select("job_ref", run.at.alias("run_at"), "map_ref"), self.path("batch_runs"), ["job_ref"])
-        carried.served(state).write.mode("overwrite").parquet(self.path("current_routes"))
-        seen = run.at if heartbeat_at is None else F.lit(heartbeat_at).cast("timestamp")
-        sinks.append_new(self.spark.range(1).select(F.lit("route_cache").alias("name"), seen.alias("seen_at")), self.path("heartbeats"), ["name", "seen_at"])
+        self._serve(state, run.at if heartbeat_at is None else F.lit(heartbeat_at).cast("timestamp"))
         self._note(run, 1 - slot, closed=True)
 
+    def _serve(self, state: DataFrame, seen_at: Column) -> None:
+        """Put the routes of ``state`` into use, then tell their readers."""
+        carried.served(state).write.mode("overwrite").parquet(self.path("current_routes"))
+        seen = self.spark.range(1).select(F.lit("route_cache").alias("name"), seen_at.alias("seen_at"))
+        sinks.append_new(seen, self.path("heartbeats"), ["name", "seen_at"])
+
+    def _loaded_after(self, job_ref: int | None) -> list[int]:
+        """Routing versions that were loaded between the run ``job_ref`` and the next one."""
+        loads = sinks.read_stored(self.spark, self.path("map_loads"), LOADS)
+        return [row.map_ref for row in loads.where(F.col("job_ref") == F.lit(job_ref)).select("map_ref").distinct().collect()]
+
+    def load_maps(self, at: datetime) -> list[int]:
+        """Load the routing versions registered since the last run, and route all known parcels by them at once.
+
+        Returns these versions. The entries of every valid version are stored under it, and the routes that
+        a new version gives under it and the last run. The served routes change with it, and the next run goes on from them. A run that was left
+        open is finished first. Loading may stop anywhere; doing it again finishes it, and passes over what is loaded.
+        """
+        self.take([], self.spark.createDataFrame([], schemas.PARCEL_UPDATES))
+        last, slot = self._start()
+        maps = load_routing_maps(read_table(self.spark, self.root, "batch_ledger"))
+        stored = sinks.read_stored(self.spark, self.path("sort_map"), maps.schema).select("job_ref").distinct()
+        versions = {row.job_ref for row in maps.select("job_ref").distinct().collect()}
+        if missing := versions - {row.job_ref for row in stored.collect()}:
+            sinks.write_version(maps.where(F.col("job_ref").isin(list(missing))), self.path("sort_map"), ["job_ref"])
+        if last is None:
+            return []
+        used = self.journal().where(F.col("job_ref") == last).agg(F.max("map_ref")).first()[0]
+        loaded = self._loaded_after(last)
+        new = sorted(ref for ref in versions.difference(loaded) if used is None or ref > used)
+        state, winners = self.state(slot).select(*carried.STATE_COLUMNS), winning_entries(maps)
+        for ref in new:
+            version = self.spark.range(1).select(F.lit(ref).cast("long").alias("map_ref"), F.lit(last).cast("long").alias("job_ref"))
+            routes = carried.derivation(state, maps, Run(last, 0, ref))
+            sinks.write_versions_covering(routes, self.path("route_history"), ["job_ref", "map_ref"], version)
+            loaded.append(ref)
+            self._serve(carried.rerouted(state, winners.where(F.col("map_ref").isin(loaded)), last), F.lit(at).cast("timestamp"))
+            version.write.mode("append").parquet(self.path("map_loads"))
+        return new
+
     def report(self) -> DataFrame:
         """How the last closed run formed its snapshot."""
         last, slot = self.last_closed()
