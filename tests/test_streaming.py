@@ -10,6 +10,7 @@ import os
 import random
 import shutil
 import tempfile
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +104,24 @@ def test_current_routes_stream_keeps_the_last_derivation(spark, data_dir):
     assert _rows(got, cols) == _rows(history.current_routes(i.pieces, i.index), cols)
 
 
+def _small_feed(spark, root, n_runs):
+    """One batch of two made-up parcels, followed by runs that change nothing."""
+    ledger(spark, [1], maps={100: [("AAA", 1)]}).write.parquet(os.path.join(root, "batch_ledger.parquet"))
+    updates(spark, [(1, k, f"P{k}", 1, "AAA - x", t(1, 1)) for k in range(2)]).write.parquet(os.path.join(root, "parcel_updates.parquet"))
+    runs(spark, [(n, t(1, 2) + timedelta(minutes=n), 100) for n in range(1, n_runs + 1)]).write.parquet(os.path.join(root, "batch_runs.parquet"))
+    scans(spark, []).write.parquet(os.path.join(root, "barcode_scans.parquet"))
+
+
+def test_streamed_derivations_are_not_stored_run_by_run(spark, tmp_path, monkeypatch):
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+    _small_feed(spark, root, 40)
+    monkeypatch.setattr(streams, "workdir", lambda *_: out)
+    got = _rows(streams.stream_current_routes(spark, root), ["serial_number", "port", "job_ref"])
+    assert got == [("P0", 1, 40), ("P1", 1, 40)]
+    source = spark.read.parquet(sub(out, "route_history"))
+    assert source.count() == 80 and len(source.inputFiles()) <= 8
+
+
 def test_snapshot_stream_equals_history_for_any_grouping(spark):
     rows, run_rows, scan_rows, maps = _case(4)
     root = tempfile.mkdtemp(prefix="snap-root-")
