@@ -122,6 +122,15 @@ def test_streamed_derivations_are_not_stored_run_by_run(spark, tmp_path, monkeyp
     assert source.count() == 80 and len(source.inputFiles()) <= 8
 
 
+def test_streamed_snapshots_store_unchanged_rows_once(spark, tmp_path):
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+    _small_feed(spark, root, 5)
+    assert sj.snapshot_stream(spark, root, out, source_glob(root, "parcel_updates")).count() == 10
+    assert sj.stream_route_table(spark, out).count() == 10
+    stored = [sinks.without_placeholders(spark.read.parquet(sub(out, name)), "serial_number") for name in ("snapshots", "route_history")]
+    assert [table.count() for table in stored] == [4, 2]
+
+
 def test_snapshot_stream_equals_history_for_any_grouping(spark):
     rows, run_rows, scan_rows, maps = _case(4)
     root = tempfile.mkdtemp(prefix="snap-root-")
