@@ -5,9 +5,10 @@ background model those of all. Both use one vocabulary, the same pairs and the s
 smoothing, so that per word only what the models know differs. A document's score is the mean over its
 words of the target's loss less the background's: the lower, the closer to the target.
 
-The vocabulary holds every word that the target documents have at least ``LEAST_IN_TARGET`` times,
-however large the corpus is, and the words that make up at least one in ``1 / RAREST_WORD`` of all; likewise for pairs.
-So both tables are bounded by the target's size and the shares. Other words count as one unknown word. Words are told apart by their hashes. Null texts and texts without words score null.
+The vocabulary holds every word that the target documents have at least ``LEAST_IN_TARGET`` times and that makes
+up at least one in ``1 / RAREST_IN_TARGET`` of their words, however large the corpus is, and the words that make up at least one in
+``1 / RAREST_WORD`` of all; likewise for pairs. The counts cover all documents, and
+the shares bound both tables. Other words count as one unknown word. Words are told apart by their hashes. Null texts and texts without words score null.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from sortroute.llm.storage import stored
 from sortroute.llm.words import Words, sliced
 
 LEAST_IN_TARGET = 2
+RAREST_IN_TARGET = 2e-7
 RAREST_WORD = 5e-6
 RAREST_PAIR = 1e-6
 #: Weight of the single-word model in that of pairs, and of the even spread in that of single words, in counts.
@@ -39,8 +41,9 @@ def _summed(keys: np.ndarray, target: np.ndarray) -> pa.RecordBatch:
 def _frequent(counts: DataFrame, rarest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, counts and target counts of what the target has often enough or reaches the share ``rarest``, by key."""
     counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where((F.col("n_target") >= LEAST_IN_TARGET) | (F.col("n") >= max(2.0, rarest * total))).toArrow()
+    total, in_target = (n or 0 for n in counts.agg(F.sum("n"), F.sum("n_target")).first())
+    often = F.col("n_target") >= max(LEAST_IN_TARGET, RAREST_IN_TARGET * in_target)
+    rows = counts.where(often | (F.col("n") >= max(2.0, rarest * total))).toArrow()
     order = np.argsort(np.asarray(rows["key"]))
     return tuple(np.asarray(rows[c])[order] for c in ("key", "n", "n_target"))
 
@@ -83,11 +86,11 @@ class Model:
 def scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and their difference, ``score``.
 
-    ``target`` names the documents of the target domain by ``doc_id``; it must be small enough to broadcast.
+    ``target`` names the documents of the target domain by ``doc_id``.
     """
     named = target.select(F.col("doc_id").cast("long").alias("_id")).distinct().withColumn("chosen", F.lit(True))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    marked = texts.join(F.broadcast(named), F.col("doc_id") == F.col("_id"), "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
+    marked = texts.join(named, F.col("doc_id") == F.col("_id"), "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
     spark = docs.sparkSession
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

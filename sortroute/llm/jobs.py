@@ -24,8 +24,6 @@ TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-#: Labelled documents that stand for the target domain, at most.
-TARGET_DOCUMENTS = 20_000
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,11 +86,10 @@ def _of(kind: str) -> Callable[[Column], Column]:
 def score_domain_fit(spark: SparkSession, root: str) -> DataFrame:
     """How close each document is to those labelled good and harmless.
 
-    The target model learns from at most 20,000 of these, chosen by hash; the background model from all documents.
+    The target model learns from all of these, the background model from all documents.
     """
     good = table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    target = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
-    return scores(table(spark, root, "documents"), target)
+    return scores(table(spark, root, "documents"), good)
 
 
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:

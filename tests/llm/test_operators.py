@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sortroute.llm import archives, domain_fit, fingerprints, license_texts, licenses, mixing, packing, passages, private_data, quality, simhash
+from sortroute.llm import archives, domain_fit, fingerprints, jobs, license_texts, licenses, mixing, packing, passages, private_data, quality, simhash
 from sortroute.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, id string, length string, key string"
@@ -245,6 +245,16 @@ def test_domain_fit_on_held_out_documents(spark):
     assert max(r.score for r in rows if r.doc_id % 2) < min(r.score for r in rows if not r.doc_id % 2)
 
 
+def test_domain_fit_learns_from_all_labelled_documents(spark, tmp_path):
+    """The texts are made up; ``late`` stands only in the last of 20,100 good documents."""
+    n = 20_100
+    docs = spark.range(n).selectExpr("id as doc_id", f"if(id >= {n - 1}, repeat('late ', 50), 'word') as text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 as quality", "0 as toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = jobs.score_domain_fit(spark, str(tmp_path))
+    assert rows.where("abs(score) > 1e-9").count() == 0
+
+
 def test_target_terms_stay_known_in_a_large_corpus(spark, monkeypatch):
     """Words that the target has often enough count, however small their share of all words."""
     draw = random.Random(3)
