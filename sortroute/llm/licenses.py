@@ -33,11 +33,12 @@ def bigrams(words: Column) -> Column:
 
 
 def template_bigrams(docs: DataFrame) -> DataFrame:
-    """Each different bigram of each template: template, license, size (how many there are) and pair."""
+    """Each different bigram of each template: template, license, length (bigrams with repeats), size (without) and pair."""
     rows = [(n, name, text) for n, (name, text) in enumerate((name, text) for name, texts in TEMPLATES.items() for text in texts)]
     table = docs.sparkSession.createDataFrame(rows, "template int, license string, text string")
-    pairs = table.select("template", "license", F.array_distinct(bigrams(normal_words(F.col("text")))).alias("pairs"))
-    return pairs.select("template", "license", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+    pairs = table.select("template", "license", bigrams(normal_words(F.col("text"))).alias("pairs"))
+    different = pairs.select("template", "license", F.size("pairs").alias("length"), F.array_distinct("pairs").alias("pairs"))
+    return different.select("template", "license", "length", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
 
 
 def found_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -48,13 +49,14 @@ def found_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     pairs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("same"), bigrams(normal_words(F.col("text"))).alias("pairs"))
     each = pairs.select("doc_id", "same", F.size("pairs").alias("n"), F.posexplode("pairs").alias("at", "pair"))
     hits = each.join(F.broadcast(template_bigrams(docs)), "pair").where(F.col("n") >= F.col("size") * slack)
-    grouped = hits.groupBy("doc_id", "same", "n", "template", "license", "size").agg(F.array_sort(F.collect_set(F.struct("at", "pair"))).alias("hits"))
+    grouped = hits.groupBy("doc_id", "same", "n", "template", "license", "length", "size").agg(F.array_sort(F.collect_set(F.struct("at", "pair"))).alias("hits"))
     likely = grouped.where(F.size(F.array_distinct(F.col("hits")["pair"])) >= F.col("size") * slack)
 
     def compared(hit: Column, i: Column) -> Column:
-        within = F.filter(F.slice("hits", i + 1, F.col("size")), lambda other: other["at"] < hit["at"] + F.col("size"))
+        within = F.filter(F.slice("hits", i + 1, F.col("length")), lambda other: other["at"] < hit["at"] + F.col("length"))
         common = F.size(F.array_distinct(within["pair"]))
-        return F.struct((2.0 * common / (F.least("n", "size") + F.col("size"))).alias("dice"), (-hit["at"]).alias("back"))
+        others = F.least("n", "length") - F.size(within)
+        return F.struct((2.0 * common / (common + others + F.col("size"))).alias("dice"), (-hit["at"]).alias("back"))
 
     best = likely.withColumn("best", F.array_max(F.transform("hits", compared))).where(F.col("best.dice") >= threshold)
     here = Window.partitionBy("doc_id", "same", "best.back").orderBy(F.col("best.dice").desc(), F.col("size").desc(), "template")
