@@ -58,7 +58,7 @@ def prior_state(newest_rows: DataFrame, scans: DataFrame, index: DataFrame, run:
 
 def batch_rows_at(newest_rows: DataFrame, run: DataFrame) -> DataFrame:
     """Newest rows of the run's own batch: job_ref, serial_number, numeration, updated_at."""
-    return newest_rows.join(run.select("job_ref"), "job_ref").select(*SNAPSHOT_COLUMNS)
+    return newest_rows.where(F.col("job_ref") == run.select("job_ref").scalar()).select(*SNAPSHOT_COLUMNS)
 
 
 def scanned_at(scans: DataFrame, run: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def rows_with_cap(newest_rows: DataFrame, scans: DataFrame, index: DataFrame) ->
     """
     rows = run_rows(newest_rows, index)
     rows = rows.withColumn(
-        "next_ord", F.lead("ord").over(Window.partitionBy("serial_number").orderBy("ord"))
+        "next_ord", F.lead("ord").over(Window.partitionBy("serial_number").orderBy("job_ref"))
     ).withColumn("prior_end", F.coalesce(F.col("next_ord"), F.col("end_ord")))
     rows = locate(rows.withColumn("_exp", F.col("updated_at") + F.lit(EXPIRY)), "_exp", index, "cap_ord")
     rows = rows.withColumn("cap_ord", F.coalesce("cap_ord", F.lit(0)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sortroute import schemas
 from sortroute.operators.runs import run_index
-from sortroute.operators.updates import latest_in_batch, valid_updates
+from sortroute.operators.updates import latest_in_batch, rows_that_count, valid_updates
 from sortroute.plans import carried
 from sortroute.plans.carried import Run
 from sortroute.sources import sinks
@@ -88,7 +88,7 @@ class RunStore:
             self.spark.createDataFrame([], carried.STATE).write.mode("overwrite").parquet(self.path("parcel_state_0"))
             return None, 0
         ledger = read_table(self.spark, self.root, "batch_ledger")
-        newest_rows = latest_in_batch(valid_updates(read_table(self.spark, self.root, "parcel_updates"), ledger))
+        newest_rows = latest_in_batch(rows_that_count(read_table(self.spark, self.root, "parcel_updates"), ledger))
         winners = winning_entries(load_routing_maps(ledger))
         state, ended = carried.from_history(newest_rows, read_table(self.spark, self.root, "barcode_scans"), run_index(runs), winners)
         state.write.mode("overwrite").parquet(self.path("parcel_state_0"))

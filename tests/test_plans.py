@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 from pyspark.sql import DataFrame
 
 from sortroute.jobs import feed, lookups, pipeline, reports, routes, state, timing
+from sortroute.session import PARCEL_TASKS, ROWS_PER_TASK, by_parcel, fit_parcel_tasks
 
 
 def _jobs():
@@ -45,3 +47,28 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(updated_at), GreaterThanOrEqual(updated_at" in plan
     scans = lookups.stale_periods(spark, os.path.join(data_dir, "sf0.001"))
     assert "ReadSchema: struct<job_ref:bigint,run_at:timestamp>" in plan_text(scans)
+
+
+#: Jobs that follow parcels from run to run.
+FOLLOWING_PARCELS = [
+    state.replay_snapshot_history,
+]
+
+
+@pytest.mark.parametrize("job", FOLLOWING_PARCELS, ids=lambda j: j.__name__)
+def test_landed_rows_are_shuffled_by_parcel_only(spark, data_dir, job):
+    plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\(serial_number#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"Exchange hashpartitioning\(job_ref#\d+L, serial_number", plan)
+
+
+def test_tasks_grow_with_the_landed_rows(spark):
+    before = spark.conf.get(PARCEL_TASKS, None)
+    try:
+        fit_parcel_tasks(spark.range(20 * ROWS_PER_TASK + 1))
+        assert "hashpartitioning(serial_number#" in (plan := plan_text(by_parcel(spark.range(9).selectExpr("string(id) AS serial_number"))))
+        assert ", 21), REPARTITION_BY_NUM" in plan
+        fit_parcel_tasks(spark.range(1))
+        assert ", 8), REPARTITION_BY_NUM" in plan_text(by_parcel(spark.range(9).selectExpr("string(id) AS serial_number")))
+    finally:
+        spark.conf.unset(PARCEL_TASKS) if before is None else spark.conf.set(PARCEL_TASKS, before)
