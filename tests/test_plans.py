@@ -52,6 +52,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 #: Jobs that follow parcels from run to run.
 FOLLOWING_PARCELS = [
     state.replay_snapshot_history,
+    state.compact_snapshot_history,
 ]
 
 
