@@ -53,6 +53,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 FOLLOWING_PARCELS = [
     state.replay_snapshot_history,
     state.compact_snapshot_history,
+    routes.served_port_changes_daily,
 ]
 
 
