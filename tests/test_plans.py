@@ -55,6 +55,7 @@ FOLLOWING_PARCELS = [
     state.compact_snapshot_history,
     routes.served_port_changes_daily,
     routes.derive_route_history,
+    state.drop_superseded,
 ]
 
 
