@@ -56,6 +56,7 @@ FOLLOWING_PARCELS = [
     routes.served_port_changes_daily,
     routes.derive_route_history,
     state.drop_superseded,
+    routes.active_routes,
 ]
 
 
