@@ -10,6 +10,7 @@ from sortroute.jobs.inputs import Inputs
 from sortroute.operators.stays import dwell_times, stays
 from sortroute.operators.updates import DATA_COLUMNS
 from sortroute.plans import counts
+from sortroute.session import by_parcel
 from sortroute.sources import ledger as lg
 
 # Sketch precision for distinct parcel estimates: relative standard error.
@@ -192,7 +193,7 @@ def point_name_variants(spark: SparkSession, root: str) -> DataFrame:
 def parcel_journey(spark: SparkSession, root: str) -> DataFrame:
     """Per parcel: first and last report, distinct records, points and batches, last code."""
     i = Inputs(spark, root)
-    records = i.valid.select("serial_number", "updated_at", "logistics_point_id", "logistics_point_name").distinct()
+    records = by_parcel(i.rows.select("serial_number", "updated_at", "logistics_point_id", "logistics_point_name")).distinct()
     agg = records.groupBy("serial_number").agg(
         F.min("updated_at").alias("first_updated_at"),
         F.max("updated_at").alias("last_updated_at"),

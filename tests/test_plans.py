@@ -57,6 +57,7 @@ FOLLOWING_PARCELS = [
     routes.derive_route_history,
     state.drop_superseded,
     routes.active_routes,
+    reports.parcel_journey,
 ]
 
 
