@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortroute.operators.runs import run_index
-from sortroute.operators.updates import latest_in_batch, valid_updates
+from sortroute.operators.updates import latest_in_batch, rows_that_count, valid_updates
 from sortroute.plans import history
 from sortroute.plans.counts import snapshot_eviction_counts
 from sortroute.plans.store import RunStore, as_runs
@@ -158,8 +158,7 @@ def processed(
 ) -> RunResult:
     """What the runs ``added`` produce after all earlier ones."""
     landed = landed_valid(pages, ledger).join(added.select("job_ref"), "job_ref", "left_semi")
-    stored = valid_updates(updates, ledger)
-    newest_rows = latest_in_batch(stored.unionByName(landed))
+    newest_rows = latest_in_batch(rows_that_count(updates, ledger).unionByName(landed))
     all_runs = runs.select(*RUN_COLUMNS).unionByName(added)
     index = run_index(all_runs)
     since = index.join(added.select("job_ref"), "job_ref").agg(F.min("ord").alias("_since"))

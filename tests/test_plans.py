@@ -58,6 +58,7 @@ FOLLOWING_PARCELS = [
     state.drop_superseded,
     routes.active_routes,
     reports.parcel_journey,
+    pipeline.ingest_pending_in_turn,
 ]
 
 
