@@ -60,6 +60,7 @@ FOLLOWING_PARCELS = [
     reports.parcel_journey,
     pipeline.ingest_pending_in_turn,
     routes.route_validity_intervals,
+    state.merge_state,
 ]
 
 
