@@ -62,6 +62,7 @@ FOLLOWING_PARCELS = [
     routes.route_validity_intervals,
     state.merge_state,
     state.accumulate_snapshot,
+    routes.balance_port_load,
 ]
 
 
