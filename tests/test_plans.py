@@ -63,6 +63,7 @@ FOLLOWING_PARCELS = [
     state.merge_state,
     state.accumulate_snapshot,
     routes.balance_port_load,
+    routes.persistent_old_routes,
 ]
 
 
