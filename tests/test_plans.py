@@ -64,6 +64,7 @@ FOLLOWING_PARCELS = [
     state.accumulate_snapshot,
     routes.balance_port_load,
     routes.persistent_old_routes,
+    routes.port_load,
 ]
 
 
