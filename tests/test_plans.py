@@ -65,6 +65,7 @@ FOLLOWING_PARCELS = [
     routes.balance_port_load,
     routes.persistent_old_routes,
     routes.port_load,
+    lookups.ports_changed_after_scan,
 ]
 
 
