@@ -66,6 +66,7 @@ FOLLOWING_PARCELS = [
     routes.persistent_old_routes,
     routes.port_load,
     lookups.ports_changed_after_scan,
+    lookups.scan_to_route_latency,
 ]
 
 
