@@ -68,6 +68,7 @@ FOLLOWING_PARCELS = [
     lookups.ports_changed_after_scan,
     lookups.scan_to_route_latency,
     state.parcel_status_asof,
+    state.drop_scanned,
 ]
 
 
