@@ -90,7 +90,9 @@ def scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     """
     named = target.select(F.col("doc_id").cast("long").alias("_id")).distinct().withColumn("chosen", F.lit(True))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    marked = texts.join(named, F.col("doc_id") == F.col("_id"), "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
+    # Stored, as both counts read it: the texts are shuffled once. The ids grow with the corpus, so no task gets them all.
+    joined = texts.join(named.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
+    marked = stored(joined.select("text", F.coalesce("chosen", F.lit(False)).alias("chosen")), "marked-texts")
     spark = docs.sparkSession
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
