@@ -9,7 +9,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from sortroute import session
 from sortroute.jobs import feed, lookups, pipeline, reports, routes, state, timing
+from sortroute.jobs.inputs import Inputs
+from sortroute.plans import history
 from sortroute.session import PARCEL_TASKS, ROWS_PER_TASK, by_parcel, fit_parcel_tasks
 
 
@@ -49,10 +52,16 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<job_ref:bigint,run_at:timestamp>" in plan_text(scans)
 
 
+def compact_snapshot_history(spark, root):
+    """The table that the job of this name writes; its result is only read back from there."""
+    i = Inputs(spark, root)
+    return history.snapshot_stretches(i.newest_rows, i.scans, i.index)
+
+
 #: Jobs that follow parcels from run to run.
 FOLLOWING_PARCELS = [
     state.replay_snapshot_history,
-    state.compact_snapshot_history,
+    compact_snapshot_history,
     routes.served_port_changes_daily,
     routes.derive_route_history,
     state.drop_superseded,
@@ -90,3 +99,24 @@ def test_tasks_grow_with_the_landed_rows(spark):
         assert ", 8), REPARTITION_BY_NUM" in plan_text(by_parcel(spark.range(9).selectExpr("string(id) AS serial_number")))
     finally:
         spark.conf.unset(PARCEL_TASKS) if before is None else spark.conf.set(PARCEL_TASKS, before)
+
+
+@pytest.fixture
+def parcel_tasks(spark):
+    """Puts the number of parcel tasks back that other tests go by."""
+    before = spark.conf.get(PARCEL_TASKS, None)
+    yield
+    spark.conf.unset(PARCEL_TASKS) if before is None else spark.conf.set(PARCEL_TASKS, before)
+
+
+#: Jobs whose tasks must not hold the landed rows that they read.
+NOT_HOLDING_ROWS = [
+    routes.served_port_changes_daily,
+]
+
+
+@pytest.mark.parametrize("job", NOT_HOLDING_ROWS, ids=lambda j: j.__name__)
+def test_many_landed_rows_go_straight_to_disk(spark, data_dir, monkeypatch, parcel_tasks, job):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)) == {"200"}
