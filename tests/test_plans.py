@@ -114,6 +114,7 @@ NOT_HOLDING_ROWS = [
     routes.served_port_changes_daily,
     routes.route_validity_intervals,
     state.drop_superseded,
+    state.merge_state,
 ]
 
 
