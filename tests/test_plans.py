@@ -119,6 +119,7 @@ NOT_HOLDING_ROWS = [
     routes.active_routes,
     routes.balance_port_load,
     routes.persistent_old_routes,
+    routes.port_load,
 ]
 
 
