@@ -216,3 +216,11 @@ def test_lookup_statuses(spark):
     assert got == [(1, 7, "ok"), (2, None, "not_found"), (3, None, "not_found"), (4, None, "not_found")]
     stale = spark.createDataFrame([(True,)], "stale boolean")
     assert {r["status"] for r in lk.lookup_routes(req, routes, stale).collect()} == {"stale"}
+
+
+def test_a_row_never_held_back_is_one_range_with_its_own_run(spark):
+    columns = "job_ref long, serial_number string, numeration string, updated_at timestamp"
+    newest = spark.createDataFrame([(1, "free", "140", t(1)), (1, "scanned", "140", t(1))], columns)
+    index = run_index(runs(spark, [(1, t(2), 9), (2, t(3), 9), (3, t(12), 9)]))
+    ranges = history.snapshot_ranges(newest, scans(spark, [(1, "scanned", t(2, 12))]), index)
+    assert collect(ranges, "serial_number", "lo", "hi") == [("free", 1, 3), ("scanned", 1, 1), ("scanned", 3, 3)]
