@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import shutil
 import tempfile
 from datetime import timedelta
@@ -197,3 +198,12 @@ def test_streamed_windows_land_like_a_backfill(spark, data_dir, tmp_path):
     assert len(registered) == len({r.id for r in registered}) == i.table("backfill_windows").count()
     assert min(r.id for r in registered) > i.ledger.agg(F.max("id")).first()[0]
     assert _rows(rejected_windows(spark, out), ["reason", "bad_records"]) == _rows(whole.rejected, ["reason", "bad_records"])
+
+
+def test_hourly_volume_shuffles_rows_once_and_without_names(spark):
+    rows = [(2, 0, "a", 5, "140 - one", t(1)), (2, 0, "a", 5, "140 - one", t(1)), (2, 1, "a", 5, "140 - one", t(1)), (2, 2, "b", 5, "140 - one", t(1))]
+    volume = sj.volume_by_hour(updates(spark, rows).withColumn("hour_key", F.lit(7)))
+    assert collect(volume, "hour_key", "logistics_point_id", "updates", "parcels") == [(7, 5, 3, 2)]
+    plan = volume._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\(.*serial_number", plan)) == 1
+    assert "Exchange hashpartitioning(serial_number" in plan
