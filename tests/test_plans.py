@@ -131,3 +131,15 @@ def test_many_landed_rows_go_straight_to_disk(spark, data_dir, monkeypatch, parc
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
     assert set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)) == {"200"}
+
+
+#: Jobs on all landed rows that count.
+READING_ALL_ROWS = [
+    routes.derive_route_history,
+]
+
+
+@pytest.mark.parametrize("job", READING_ALL_ROWS, ids=lambda j: j.__name__)
+def test_null_checks_skip_file_parts_without_nulls(spark, data_dir, job):
+    plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "PushedFilters: [Or(Or(IsNull(serial_number),IsNull(logistics_point_id)),Or(IsNull(" in plan or "PushedFilters: [Or(Or(Or(IsNull(serial_number)" in plan
