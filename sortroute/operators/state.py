@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroute.functions.columns import later
 from sortroute.functions.zones import EXPIRY, SCAN_LOOKBACK
 from sortroute.operators.runs import locate
 from sortroute.plans.history import exclusion_lists, job_ref_of, run_rows
@@ -33,7 +34,7 @@ def prior_state(newest_rows: DataFrame, scans: DataFrame, index: DataFrame, run:
         F.max(F.struct("ord", "numeration", "updated_at", "at_ord")).alias("r")
     ).select("serial_number", "r.*")
     capped = locate(
-        latest.withColumn("_expires", F.col("updated_at") + F.lit(EXPIRY)), "_expires", index, "cap_ord"
+        latest.withColumn("_expires", later("updated_at", EXPIRY)), "_expires", index, "cap_ord"
     )
     probe = F.least(F.col("at_ord") - 1, F.coalesce("cap_ord", F.lit(0)))
     lists = exclusion_lists(scans, index)

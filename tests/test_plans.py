@@ -136,6 +136,7 @@ def test_many_landed_rows_go_straight_to_disk(spark, data_dir, monkeypatch, parc
 #: Jobs on all landed rows that count.
 READING_ALL_ROWS = [
     routes.derive_route_history,
+    state.drop_scanned,
 ]
 
 

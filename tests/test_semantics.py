@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from sortroute.functions.columns import routing_code, to_local_iso, to_utc
+from sortroute.functions.columns import hour_floor, later, routing_code, to_local_iso, to_utc
 from sortroute.operators import lookup as lk
 from sortroute.operators import state as st
 from sortroute.operators.runs import run_index
@@ -224,3 +224,10 @@ def test_a_row_never_held_back_is_one_range_with_its_own_run(spark):
     index = run_index(runs(spark, [(1, t(2), 9), (2, t(3), 9), (3, t(12), 9)]))
     ranges = history.snapshot_ranges(newest, scans(spark, [(1, "scanned", t(2, 12))]), index)
     assert collect(ranges, "serial_number", "lo", "hi") == [("free", 1, 3), ("scanned", 1, 1), ("scanned", 3, 3)]
+
+
+def test_hours_and_later_instants(spark):
+    at = spark.createDataFrame([(t(1, 5, 59, 59, 999_999),), (t(1, 6),), (datetime(1969, 12, 31, 22, 30, tzinfo=timezone.utc),), (None,)], "ts timestamp")
+    got = at.select(F.col("ts"), hour_floor("ts").alias("hour"), F.date_trunc("hour", "ts").alias("same"), later("ts", timedelta(days=21)).alias("later")).collect()
+    assert all(r.hour == r.same for r in got)
+    assert [r.later for r in got] == [r.ts and r.ts + timedelta(days=21) for r in got]
