@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroute.functions.columns import later
 from sortroute.functions.zones import EXPIRY
 from sortroute.operators.runs import locate
 from sortroute.plans.history import exclusion_lists, job_ref_of, run_rows
@@ -33,7 +34,7 @@ def rows_with_cap(newest_rows: DataFrame, scans: DataFrame, index: DataFrame) ->
     rows = rows.withColumn(
         "next_ord", F.lead("ord").over(Window.partitionBy("serial_number").orderBy("job_ref"))
     ).withColumn("prior_end", F.coalesce(F.col("next_ord"), F.col("end_ord")))
-    rows = locate(rows.withColumn("_exp", F.col("updated_at") + F.lit(EXPIRY)), "_exp", index, "cap_ord")
+    rows = locate(rows.withColumn("_exp", later("updated_at", EXPIRY)), "_exp", index, "cap_ord")
     rows = rows.withColumn("cap_ord", F.coalesce("cap_ord", F.lit(0)))
     lists = exclusion_lists(scans, index)
     return rows.join(lists, "serial_number", "left").withColumn(
