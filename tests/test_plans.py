@@ -133,6 +133,19 @@ def test_many_landed_rows_go_straight_to_disk(spark, data_dir, monkeypatch, parc
     assert set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)) == {"200"}
 
 
+#: Jobs that tell how long each parcel was served one port.
+SERVING_STRETCHES = [
+    routes.route_validity_intervals,
+]
+
+
+@pytest.mark.parametrize("job", SERVING_STRETCHES, ids=lambda j: j.__name__)
+def test_stretches_are_read_off_sorted_rows(spark, data_dir, job):
+    """A table of all stretches would stay in the task's memory."""
+    plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert not re.search(r"HashAggregate\(keys=\[serial_number#\d+, _grp#", plan)
+
+
 #: Jobs on all landed rows that count.
 READING_ALL_ROWS = [
     routes.derive_route_history,
