@@ -146,6 +146,19 @@ def test_stretches_are_read_off_sorted_rows(spark, data_dir, job):
     assert not re.search(r"HashAggregate\(keys=\[serial_number#\d+, _grp#", plan)
 
 
+#: Jobs that hold parcels back after a scan.
+HOLDING_BACK = [
+    state.drop_superseded,
+]
+
+
+@pytest.mark.parametrize("job", HOLDING_BACK, ids=lambda j: j.__name__)
+def test_scan_ranges_are_merged_off_sorted_rows(spark, data_dir, job):
+    """A table of all merged ranges would stay in the task's memory."""
+    plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert not re.search(r"HashAggregate\(keys=\[serial_number#\d+, _grp#", plan)
+
+
 #: Jobs on all landed rows that count.
 READING_ALL_ROWS = [
     routes.derive_route_history,

@@ -231,3 +231,10 @@ def test_hours_and_later_instants(spark):
     got = at.select(F.col("ts"), hour_floor("ts").alias("hour"), F.date_trunc("hour", "ts").alias("same"), later("ts", timedelta(days=21)).alias("later")).collect()
     assert all(r.hour == r.same for r in got)
     assert [r.later for r in got] == [r.ts and r.ts + timedelta(days=21) for r in got]
+
+
+def test_scan_ranges_that_touch_or_hold_each_other_are_merged(spark):
+    index = run_index(runs(spark, [(n, t(n), 9) for n in range(1, 29)]))
+    read = [(1, "P", t(2)), (2, "P", t(3)), (3, "P", t(11)), (4, "P", t(20)), (5, "Q", t(5))]
+    merged = history.merged_exclusions(scans(spark, read), index)
+    assert collect(merged, "serial_number", "first_ord", "last_ord") == [("P", 2, 18), ("P", 20, 27), ("Q", 5, 12)]
