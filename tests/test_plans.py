@@ -149,6 +149,7 @@ def test_stretches_are_read_off_sorted_rows(spark, data_dir, job):
 #: Jobs that hold parcels back after a scan.
 HOLDING_BACK = [
     state.drop_superseded,
+    state.merge_state,
 ]
 
 
