@@ -154,6 +154,7 @@ HOLDING_BACK = [
     routes.active_routes,
     routes.balance_port_load,
     routes.persistent_old_routes,
+    routes.port_load,
 ]
 
 
